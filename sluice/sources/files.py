@@ -37,6 +37,10 @@ def watch_text_lines(spark: SparkSession, pattern: str, max_files_per_trigger: i
                                        F.col("value").alias("line"))
 
 
+# Columns of Spark's binary-file source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
 def _whole_files(df: DataFrame) -> DataFrame:
     return df.select(F.col("path"), F.col("modificationTime").alias("modified_ts"), F.col("content"))
 
@@ -49,7 +53,7 @@ def read_whole_files(spark: SparkSession, pattern: str) -> DataFrame:
 def watch_whole_files(spark: SparkSession, pattern: str, max_files_per_trigger: int | None = None,
                       max_file_age: str | None = None) -> DataFrame:
     """Stream of each new file matching ``pattern``, read once at first sight."""
-    reader = spark.readStream.format("binaryFile")
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if max_file_age:
