@@ -38,6 +38,9 @@ SALE_FIELDS = ["store_id", "store_location", "product_id", "product_category"]
 SALE_NUMBERS = ["pieces", "buy_rate", "sell_price", "unix_ts"]
 SALE_COLUMNS = SALE_FIELDS + SALE_NUMBERS + ["event_ts", "profit"]
 
+# Largest epoch second a microsecond timestamp can hold.
+_MAX_EPOCH_SECONDS = 9_223_372_036_854
+
 
 def stripped_bytes(payload: Column | str) -> Column:
     """Payload bytes without ASCII white space at either end."""
@@ -49,14 +52,17 @@ def parse_sale_text(df: DataFrame, raw: str) -> DataFrame:
     """Classify the sale bytes in binary column ``raw``.
 
     Adds ``stripped`` (binary), ``is_header``, ``is_blank``, ``reason`` (null
-    for a valid sale) and the typed sale columns (null unless valid).  The
+    for a valid sale), the typed sale columns and ``profit``.  A sale whose
+    profit overflows 64 bits, or whose time no timestamp can hold, is a
+    ``bad_number``.  The
     parse runs once per row; see :func:`evaluate_once`.
     """
     cut = evaluate_once(df, {"_stripped": stripped_bytes(raw)})
     text = F.col("_stripped").cast("string")
+    cut = evaluate_once(cut, {"_text": F.when(F.is_valid_utf8(text), text)})
     cut = evaluate_once(cut, {
-        "_fields": split_fields(F.when(F.is_valid_utf8(text), text)),
-        "is_header": bytes_to_latin1("_stripped").startswith(SALES_HEADER_PREFIX),
+        "_fields": split_fields("_text"),
+        "is_header": F.coalesce(F.col("_text").startswith(SALES_HEADER_PREFIX), F.lit(False)),
         "is_blank": F.length("_stripped") == 0,
     })
     numbers = {name: parse_strict_long(field_at("_fields", 4 + i)) for i, name in enumerate(SALE_NUMBERS)}
@@ -64,21 +70,26 @@ def parse_sale_text(df: DataFrame, raw: str) -> DataFrame:
     numbers_ok = F.lit(True)
     for name in SALE_NUMBERS:
         numbers_ok = numbers_ok & F.col(f"_{name}").isNotNull()
+    # Profit and event time must be representable too (64-bit, microsecond timestamps).
+    profit = F.try_multiply(F.try_subtract("_sell_price", "_buy_rate"), "_pieces")
+    in_range = F.abs("_unix_ts") <= F.lit(_MAX_EPOCH_SECONDS)
+    cut = evaluate_once(cut, {"_profit": profit})
     reason = (F.when(F.col("_fields").isNull(), F.lit(INVALID_UTF8))
               .when(F.size("_fields") != 8, F.lit(FIELD_COUNT))
-              .when(~numbers_ok, F.lit(BAD_NUMBER)))
+              .when(~numbers_ok | F.col("_profit").isNull() | ~in_range, F.lit(BAD_NUMBER)))
     typed = [field_at("_fields", i).alias(SALE_FIELDS[i]) for i in range(4)]
     typed += [F.col(f"_{name}").alias(name) for name in SALE_NUMBERS]
     return cut.select(*df.columns, F.col("_stripped").alias("stripped"), "is_header", "is_blank",
-                      reason.alias("reason"), *typed)
+                      reason.alias("reason"), *typed, F.col("_profit").alias("profit"))
 
 
 def with_profit(df: DataFrame) -> DataFrame:
-    """Add ``event_ts`` (from unix_ts seconds) and exact ``profit``."""
-    return df.withColumns({
-        "event_ts": F.timestamp_seconds("unix_ts"),
-        "profit": (F.col("sell_price") - F.col("buy_rate")) * F.col("pieces"),
-    })
+    """Add ``event_ts`` (unix_ts as epoch seconds); ``profit`` comes from the parse.
+
+    Apply to valid rows only.
+    """
+    in_range = F.abs("unix_ts") <= F.lit(_MAX_EPOCH_SECONDS)
+    return df.withColumn("event_ts", F.when(in_range, F.timestamp_seconds("unix_ts")))
 
 
 def with_location(df: DataFrame, raw: str) -> DataFrame:

@@ -416,3 +416,151 @@ def approx_distinct_names_from_tables(spark: SparkSession, tables_dir: str) -> D
 
 def namesake_groups_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return namesake_groups(_records(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the raw table ``attendance_log``, stating what each report
+# returns; the test suite compares the reports with it.
+
+_FIELDS_SQL = r"""
+WITH fields AS (
+  SELECT string_split(regexp_replace(line, '\r$', ''), ',') AS f,
+         regexp_replace(line, '\r$', '') = 'employee_id,name,dept_id,dept,day' AS is_header
+  FROM attendance_log)
+"""
+
+_RECORDS_SQL = r"""
+WITH cut AS (
+  SELECT path, line_no, line, string_split(regexp_replace(line, '\r$', ''), ',') AS f
+  FROM attendance_log
+  WHERE regexp_replace(line, '\r$', '') <> 'employee_id,name,dept_id,dept,day'),
+typed AS (
+  SELECT *, len(f) AS n,
+         CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]+') THEN TRY_CAST(f[3] AS INTEGER) END AS dept_id,
+         CASE WHEN regexp_full_match(f[5], '[0-9]{1,2}-[0-9]{2}-[0-9]{4}')
+              THEN CAST(try_strptime(f[5], '%d-%m-%Y') AS DATE) END AS day
+  FROM cut),
+records AS (
+  SELECT path, line_no, line, f[1] AS employee_id, f[2] AS name, dept_id, f[4] AS dept, day
+  FROM typed WHERE n >= 5 AND dept_id IS NOT NULL AND day IS NOT NULL)
+"""
+
+ATTENDANCE_RECORDS_SQL = _RECORDS_SQL + """
+SELECT path, line_no, employee_id, name, dept_id, dept, day FROM records"""
+
+ATTENDANCE_QUARANTINE_SQL = _RECORDS_SQL + """
+SELECT path, line_no, line,
+       CASE WHEN n < 5 THEN 'too_few_fields' WHEN dept_id IS NULL THEN 'bad_dept_id' ELSE 'bad_day' END AS reason
+FROM typed WHERE n < 5 OR dept_id IS NULL OR day IS NULL"""
+
+DEPARTMENT_ROSTER_SQL = _FIELDS_SQL + """
+SELECT DISTINCT f[2] AS name FROM fields WHERE len(f) >= 4 AND f[4] = 'Accounts'"""
+
+FILTERED_EXPORT_SQL = _FIELDS_SQL + r"""
+SELECT '[''' || array_to_string(f, ''', ''') || ''']' AS record
+FROM fields
+WHERE len(f) >= 4 AND f[4] = 'Accounts' AND NOT regexp_matches(array_to_string(f, ','), '[''\\]')"""
+
+COLUMN_EXPORT_SQL = _FIELDS_SQL + """
+SELECT f[1] || ',' || f[2] || ',' || f[4] AS record FROM fields WHERE len(f) >= 4 AND NOT is_header"""
+
+DEPARTMENT_HEADCOUNT_SQL = _FIELDS_SQL + """
+SELECT f[4] AS dept, count(DISTINCT f[1]) AS employees, count(DISTINCT f[2]) AS names, count(*) AS rows
+FROM fields WHERE len(f) >= 4 AND NOT is_header GROUP BY 1"""
+
+ROWS_PER_NAME_SQL = _FIELDS_SQL + """
+SELECT f[2] AS name, count(*) AS rows FROM fields WHERE len(f) >= 4 AND f[4] = 'Accounts' GROUP BY 1"""
+
+ROWS_PER_DEPT_NAME_SQL = _FIELDS_SQL + """
+SELECT f[4] AS dept, f[2] AS name, f[4] || ',' || f[2] AS label, count(*) AS rows
+FROM fields WHERE len(f) >= 4 AND NOT is_header GROUP BY 1, 2"""
+
+DAILY_DEPARTMENT_PRESENCE_SQL = _RECORDS_SQL + """
+SELECT dept, day, count(DISTINCT employee_id) AS employees, count(*) AS lines FROM records GROUP BY 1, 2"""
+
+EMPLOYEE_ATTENDANCE_SPAN_SQL = _RECORDS_SQL + """
+SELECT employee_id, min(day) AS first_day, max(day) AS last_day, count(DISTINCT day) AS days_present,
+       count(*) AS lines, count(DISTINCT name) AS names, count(DISTINCT dept) AS depts
+FROM records GROUP BY 1"""
+
+ABSENCE_DAYS_SQL = _RECORDS_SQL + """,
+present AS (SELECT DISTINCT employee_id, day FROM records),
+spans AS (SELECT employee_id, min(day) AS first_day, max(day) AS last_day FROM present GROUP BY 1),
+calendar AS (
+  SELECT employee_id, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM spans)
+SELECT c.employee_id, c.day FROM calendar c
+WHERE dayofweek(c.day) BETWEEN 1 AND 5
+  AND NOT EXISTS (SELECT 1 FROM present p WHERE p.employee_id = c.employee_id AND p.day = c.day)"""
+
+LONGEST_ATTENDANCE_STREAK_SQL = _RECORDS_SQL + """,
+weekdays AS (SELECT DISTINCT employee_id, day FROM records WHERE dayofweek(day) BETWEEN 1 AND 5),
+indexed AS (
+  SELECT employee_id, day,
+         (CAST(day - DATE '1970-01-05' AS BIGINT) // 7) * 5 + CAST(day - DATE '1970-01-05' AS BIGINT) % 7 AS w
+  FROM weekdays),
+runs AS (SELECT employee_id, day, w - row_number() OVER (PARTITION BY employee_id ORDER BY w) AS g FROM indexed),
+streaks AS (
+  SELECT employee_id, count(*) AS streak_days, min(day) AS streak_start, max(day) AS streak_end
+  FROM runs GROUP BY employee_id, g),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY employee_id ORDER BY streak_days DESC, streak_start) AS rn
+  FROM streaks)
+SELECT employee_id, streak_days, streak_start, streak_end FROM ranked WHERE rn = 1"""
+
+NAMESAKES_WITHIN_DEPARTMENT_SQL = _RECORDS_SQL + """
+SELECT dept, name, count(DISTINCT employee_id) AS ids, list_sort(list(DISTINCT employee_id)) AS employee_ids,
+       count(*) AS lines
+FROM records GROUP BY 1, 2 HAVING count(DISTINCT employee_id) >= 2"""
+
+NAMES_ACROSS_DEPARTMENTS_SQL = _RECORDS_SQL + """
+SELECT name, list_sort(list(DISTINCT dept)) AS depts, count(DISTINCT dept) AS dept_count,
+       count(DISTINCT employee_id) AS ids
+FROM records GROUP BY 1 HAVING count(DISTINCT dept) >= 2"""
+
+EMPLOYEE_NAME_VARIANTS_SQL = _RECORDS_SQL + """
+SELECT employee_id, list_sort(list(DISTINCT name)) AS names, count(DISTINCT name) AS name_count,
+       count(*) AS lines
+FROM records GROUP BY 1 HAVING count(DISTINCT name) >= 2"""
+
+DEPT_CODE_CONFLICTS_SQL = _RECORDS_SQL + """,
+pairs AS (SELECT dept_id, dept, count(*) AS lines FROM records GROUP BY 1, 2)
+SELECT dept_id, dept, lines FROM pairs p
+WHERE (SELECT count(*) FROM pairs q WHERE q.dept_id = p.dept_id) > 1
+   OR (SELECT count(*) FROM pairs q WHERE q.dept = p.dept) > 1"""
+
+_FILED_SQL = """,
+filed AS (
+  SELECT *, CASE WHEN regexp_full_match(string_split(path, '/')[2], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                 THEN TRY_CAST(string_split(path, '/')[2] AS DATE) END AS file_day
+  FROM records)"""
+
+LATE_FILED_ATTENDANCE_SQL = _RECORDS_SQL + _FILED_SQL + """
+SELECT path, line_no, employee_id, day, file_day, CAST(file_day - day AS INTEGER) AS days_late
+FROM filed WHERE file_day > day"""
+
+DUPLICATE_CLOCK_INS_SQL = _RECORDS_SQL + """,
+per_line AS (SELECT employee_id, day, line, count(*) AS c FROM records GROUP BY 1, 2, 3),
+keyed AS (
+  SELECT employee_id, day, count(*) AS records, count(DISTINCT path) AS files
+  FROM records GROUP BY 1, 2 HAVING count(*) >= 2)
+SELECT k.employee_id, k.day, k.records,
+       CAST(coalesce((SELECT sum(c) FROM per_line p
+                      WHERE p.employee_id = k.employee_id AND p.day = k.day AND p.c >= 2), 0) AS BIGINT)
+         AS identical_lines,
+       k.files
+FROM keyed k"""
+
+WEEKLY_PRESENCE_ROLLUP_SQL = _RECORDS_SQL + """,
+weeks AS (
+  SELECT dept, employee_id, day, day - CAST((dayofweek(day) + 6) % 7 AS INTEGER) AS week_start FROM records)
+SELECT dept, week_start, count(DISTINCT {'e': employee_id, 'd': day}) AS person_days,
+       count(DISTINCT employee_id) AS employees
+FROM weeks GROUP BY ROLLUP (dept, week_start)"""
+
+PRESENCE_TABLE_SQL = _RECORDS_SQL + _FILED_SQL + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY employee_id, day
+                               ORDER BY file_day DESC NULLS LAST, path DESC, line_no DESC) AS rn
+  FROM filed)
+SELECT employee_id, day, name, dept_id, dept, path, line_no FROM ranked WHERE rn = 1"""

@@ -409,3 +409,171 @@ def approx_distinct_products_per_store_day_from_tables(spark: SparkSession, tabl
 
 def heavy_hitter_products_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return heavy_hitter_products(_sales(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the raw table ``sale_messages``, stating what each report
+# returns; the test suite compares the reports with it.
+
+_MESSAGES_SQL = r"""
+WITH messages AS (
+  SELECT message_id, any_value(publish_ts) AS publish_ts, any_value(payload) AS payload
+  FROM sale_messages GROUP BY message_id),
+decoded AS (
+  SELECT *, trim(try(decode(payload)), ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) AS t
+  FROM messages),
+split AS (
+  SELECT *, string_split(t, ',') AS f FROM decoded WHERE t IS NULL OR NOT starts_with(t, 'Store_id,')),
+numbered AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(f[5], ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(f[5]) AS BIGINT) END AS pieces,
+    CASE WHEN regexp_full_match(f[6], ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(f[6]) AS BIGINT) END AS buy_rate,
+    CASE WHEN regexp_full_match(f[7], ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(f[7]) AS BIGINT) END AS sell_price,
+    CASE WHEN regexp_full_match(f[8], ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(f[8]) AS BIGINT) END AS unix_ts
+  FROM split),
+checked AS (
+  SELECT *, t IS NOT NULL AND len(f) = 8 AND pieces IS NOT NULL AND buy_rate IS NOT NULL
+            AND sell_price IS NOT NULL AND unix_ts IS NOT NULL AS ok
+  FROM numbered),
+sales AS (
+  SELECT message_id, publish_ts, f[1] AS store_id, f[2] AS store_location, f[3] AS product_id,
+         f[4] AS product_category, pieces, buy_rate, sell_price, unix_ts, make_timestamp(1000000 * (unix_ts)) AS event_ts,
+         (sell_price - buy_rate) * pieces AS profit
+  FROM checked WHERE ok)
+"""
+
+PARSED_SALES_SQL = _MESSAGES_SQL + """
+SELECT * FROM sales"""
+
+SALE_QUARANTINE_SQL = _MESSAGES_SQL + """
+SELECT message_id, publish_ts, payload,
+       CASE WHEN t IS NULL THEN 'invalid_utf8' WHEN len(f) <> 8 THEN 'field_count' ELSE 'bad_number' END AS reason
+FROM checked WHERE NOT ok"""
+
+_CITY_SALES_SQL = _MESSAGES_SQL.replace(
+    "WHERE t IS NULL OR NOT starts_with(t, 'Store_id,')",
+    "WHERE f_city IN ('Mumbai', 'Bangalore')").replace(
+    "SELECT *, string_split(t, ',') AS f FROM decoded",
+    "SELECT *, string_split(t, ',') AS f, string_split(t, ',')[2] AS f_city FROM decoded")
+
+_SLIDING_SQL = _CITY_SALES_SQL + """,
+windows AS (
+  SELECT store_id, profit, unix_ts - ((unix_ts % 10) + 10) % 10 - unnest([0, 10, 20]) AS start FROM sales)
+SELECT store_id, make_timestamp(1000000 * (start)) AS window_start, make_timestamp(1000000 * (start + 30)) AS window_end,
+       CAST(sum(profit) AS BIGINT) AS profit
+FROM windows GROUP BY store_id, start"""
+
+SLIDING_STORE_PROFIT_SQL = _SLIDING_SQL
+
+STORE_PROFIT_MESSAGES_SQL = r"""
+SELECT store_id, window_start, window_end, encode('(''' || store_id || ''', ' || CAST(profit AS VARCHAR) || ')') AS message
+FROM (""" + _SLIDING_SQL + r""") w
+WHERE NOT regexp_matches(store_id, '[''\\]')"""
+
+STORE_PROFIT_TOTALS_SQL = _MESSAGES_SQL + """
+SELECT store_id, count(*) AS sales, CAST(sum(profit) AS BIGINT) AS profit, count_if(profit < 0) AS losses,
+       min(event_ts) AS first_event, max(event_ts) AS last_event
+FROM sales GROUP BY 1"""
+
+TUMBLING_STORE_PROFIT_SQL = _MESSAGES_SQL + """,
+slots AS (SELECT store_id, profit, unix_ts - ((unix_ts % 60) + 60) % 60 AS start FROM sales)
+SELECT store_id, make_timestamp(1000000 * (start)) AS window_start, make_timestamp(1000000 * (start + 60)) AS window_end,
+       count(*) AS sales, CAST(sum(profit) AS BIGINT) AS profit
+FROM slots GROUP BY store_id, start"""
+
+STORE_SALE_SESSIONS_SQL = _MESSAGES_SQL + """,
+ordered AS (
+  SELECT store_id, unix_ts, profit,
+         lag(unix_ts) OVER (PARTITION BY store_id ORDER BY unix_ts) AS previous
+  FROM sales),
+sessioned AS (
+  SELECT *, sum(CASE WHEN previous IS NULL OR unix_ts - previous >= 300 THEN 1 ELSE 0 END)
+            OVER (PARTITION BY store_id ORDER BY unix_ts ROWS UNBOUNDED PRECEDING) AS session
+  FROM ordered)
+SELECT store_id, make_timestamp(1000000 * (min(unix_ts))) AS session_start, make_timestamp(1000000 * (max(unix_ts) + 300)) AS session_end,
+       count(*) AS sales, CAST(sum(profit) AS BIGINT) AS profit
+FROM sessioned GROUP BY store_id, session"""
+
+DAILY_CITY_PROFIT_SQL = _MESSAGES_SQL + """
+SELECT store_location, DATE '1970-01-01' + CAST(floor(unix_ts / 86400) AS INTEGER) AS day, count(*) AS sales,
+       count(DISTINCT store_id) AS stores, CAST(sum(profit) AS BIGINT) AS profit
+FROM sales GROUP BY 1, 2"""
+
+CATEGORY_HOURLY_ROLLUP_SQL = _MESSAGES_SQL + """
+SELECT product_category, make_timestamp(1000000 * (unix_ts - ((unix_ts % 3600) + 3600) % 3600)) AS hour, count(*) AS sales,
+       CAST(sum(profit) AS BIGINT) AS profit
+FROM sales GROUP BY ROLLUP (product_category, hour)"""
+
+LOSS_MAKING_SALES_SQL = _MESSAGES_SQL + """
+SELECT message_id, store_id, product_id, event_ts, pieces, buy_rate, sell_price, profit
+FROM sales WHERE profit < 0"""
+
+TOP_PRODUCTS_PER_STORE_DAY_SQL = _MESSAGES_SQL + """,
+per_product AS (
+  SELECT store_id, DATE '1970-01-01' + CAST(floor(unix_ts / 86400) AS INTEGER) AS day, product_id,
+         CAST(sum(profit) AS BIGINT) AS profit, count(*) AS sales
+  FROM sales GROUP BY 1, 2, 3),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY store_id, day ORDER BY profit DESC, product_id) AS INTEGER) AS rank
+  FROM per_product)
+SELECT store_id, day, rank, product_id, profit, sales FROM ranked WHERE rank <= 3"""
+
+STORE_RUNNING_PROFIT_SQL = _MESSAGES_SQL + """
+SELECT message_id, store_id, event_ts, profit,
+       CAST(sum(profit) OVER (PARTITION BY store_id ORDER BY unix_ts, message_id ROWS UNBOUNDED PRECEDING)
+            AS BIGINT) AS running_profit
+FROM sales"""
+
+PROFIT_MOVING_AVERAGE_SQL = _MESSAGES_SQL + """,
+slots AS (
+  SELECT store_id, unix_ts - ((unix_ts % 300) + 300) % 300 AS slot, CAST(sum(profit) AS BIGINT) AS profit
+  FROM sales GROUP BY 1, 2)
+SELECT store_id, make_timestamp(1000000 * (slot)) AS slot_start, profit,
+       sum(profit) OVER (PARTITION BY store_id ORDER BY slot RANGE BETWEEN 600 PRECEDING AND CURRENT ROW) / 3.0
+         AS moving_avg
+FROM slots"""
+
+STORE_LOCATION_CONFLICTS_SQL = _MESSAGES_SQL + """,
+pairs AS (SELECT store_id, store_location, count(*) AS sales FROM sales GROUP BY 1, 2),
+stores AS (SELECT store_id, count(*) AS locations, sum(sales) AS total FROM pairs GROUP BY 1)
+SELECT p.store_id, p.store_location, p.sales, p.sales / s.total AS share
+FROM pairs p JOIN stores s USING (store_id) WHERE s.locations >= 2"""
+
+PRODUCT_CATEGORY_SPREAD_SQL = _MESSAGES_SQL + """,
+pairs AS (SELECT product_id, product_category, count(*) AS n FROM sales GROUP BY 1, 2),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY n DESC, product_category) AS rn,
+         count(*) OVER (PARTITION BY product_id) AS categories, sum(n) OVER (PARTITION BY product_id) AS sales
+  FROM pairs)
+SELECT product_id, categories, product_category AS top_category, n / sales AS top_share, CAST(sales AS BIGINT) AS sales
+FROM ranked WHERE rn = 1"""
+
+LATE_SALES_REPORT_SQL = _MESSAGES_SQL + """,
+marked AS (
+  SELECT *, max(unix_ts) OVER (ORDER BY publish_ts RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW
+                               EXCLUDE GROUP) AS mark
+  FROM sales)
+SELECT message_id, store_id, event_ts, publish_ts, make_timestamp(1000000 * (mark)) AS mark, mark - unix_ts AS lateness_s
+FROM marked WHERE unix_ts < mark"""
+
+PUBLISH_LAG_BY_STORE_SQL = _MESSAGES_SQL + """,
+lags AS (SELECT store_id, CAST(floor(epoch(publish_ts)) AS BIGINT) - unix_ts AS lag_s FROM sales)
+SELECT store_id, count(*) AS sales, max(lag_s) AS max_lag_s, count_if(lag_s > 60) AS over_minute,
+       count_if(lag_s > 3600) AS over_hour, count_if(lag_s < 0) AS ahead
+FROM lags GROUP BY 1"""
+
+CITY_PROFIT_SHARE_SQL = _MESSAGES_SQL + """,
+cities AS (SELECT store_location, count(*) AS sales, CAST(sum(profit) AS BIGINT) AS profit FROM sales GROUP BY 1)
+SELECT store_location, sales, profit, profit / nullif(sum(profit) OVER (), 0) AS share FROM cities"""
+
+HEAVY_HITTER_PRODUCTS_SQL = _MESSAGES_SQL + """,
+counts AS (SELECT product_id, count(*) AS sales_estimate FROM sales GROUP BY 1)
+SELECT product_id, sales_estimate FROM counts
+WHERE sales_estimate >= 0.01 * (SELECT count(*) FROM sales)"""
+
+MESSAGE_DEDUP_SQL = """
+SELECT message_id, any_value(publish_ts) AS publish_ts, any_value(payload) AS payload
+FROM sale_messages GROUP BY message_id"""
+
+TOPIC_RELAY_SQL = """
+SELECT message_id AS source_message_id, any_value(payload) AS payload FROM sale_messages GROUP BY message_id"""
