@@ -36,6 +36,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return star.where(F.col("u") != F.col("v")).distinct()
 
 
+def _same_edges(a: DataFrame, b: DataFrame) -> bool:
+    """True when two distinct edge sets are equal (one join, one job)."""
+    tagged_a = a.withColumn("_a", F.lit(True))
+    tagged_b = b.withColumn("_b", F.lit(True))
+    diff = tagged_a.join(tagged_b, ["u", "v"], "full_outer").where(F.col("_a").isNull() | F.col("_b").isNull())
+    return diff.limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Label every node of ``edges`` (string columns ``u``, ``v``) with the
     smallest node of its component.  Returns ``node, component``.
@@ -46,10 +54,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     nodes = edges.select(F.col("u").alias("node")).unionByName(edges.select(F.col("v").alias("node"))).distinct()
     for _ in range(max_rounds):
         following = _small_star(_large_star(current)).checkpoint()
-        changed = following.exceptAll(current).limit(1).count() + current.exceptAll(following).limit(1).count()
-        current = following
-        if changed == 0:
+        if _same_edges(current, following):
+            current = following
             break
+        current = following
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # At convergence every edge points from a node to its component's minimum.

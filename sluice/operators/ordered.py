@@ -89,7 +89,6 @@ def time_levels(epoch_seconds: Column, prefix: str = "_b") -> list[tuple[str, Co
 
 
 def micro_levels(epoch_micros: Column, prefix: str = "_b") -> list[tuple[str, Column]]:
-    """Hour, second and millisecond buckets of an epoch-microseconds column."""
+    """Hour and second buckets of an epoch-microseconds column."""
     return [(f"{prefix}_hour", F.floor(epoch_micros / 3_600_000_000)),
-            (f"{prefix}_second", F.floor(epoch_micros / 1_000_000)),
-            (f"{prefix}_milli", F.floor(epoch_micros / 1_000))]
+            (f"{prefix}_second", F.floor(epoch_micros / 1_000_000))]

@@ -37,6 +37,18 @@ PARSED_COLUMNS = ["message_id", "publish_ts"] + SALE_COLUMNS
 
 # ------------------------------------------------------------------ parsing
 
+def one_per_message(rows: DataFrame) -> DataFrame:
+    """Drop redelivered copies from rows derived from messages.
+
+    Deliveries of one message_id are byte-identical, so every row derived
+    from them is identical too and a plain ``distinct`` keeps one per
+    message_id.  It plans as a hash aggregate on the narrow derived row (with
+    a map-side pre-aggregation) instead of the sort-based aggregate that
+    "first value per id" needs for text columns.
+    """
+    return rows.distinct()
+
+
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Non-header messages with their sale columns and ``reason`` (null when valid).
 
@@ -54,7 +66,7 @@ def parsed_sales(messages: DataFrame) -> DataFrame:
     before :func:`deduplicate` to bound its state).
     """
     valid = classify_messages(messages).where(F.col("reason").isNull())
-    return with_profit(valid).select(*PARSED_COLUMNS).dropDuplicates(["message_id"])
+    return one_per_message(with_profit(valid).select(*PARSED_COLUMNS))
 
 
 def sale_quarantine(messages: DataFrame) -> DataFrame:
@@ -63,7 +75,7 @@ def sale_quarantine(messages: DataFrame) -> DataFrame:
     Columns: message_id, publish_ts, payload (as stored), reason.
     """
     bad = classify_messages(messages).where(F.col("reason").isNotNull())
-    return bad.select("message_id", "publish_ts", "payload", "reason").dropDuplicates(["message_id"])
+    return one_per_message(bad.select("message_id", "publish_ts", "payload", "reason"))
 
 
 def kept_city_sales(messages: DataFrame, cities: Sequence[str] = DEFAULT_CITIES) -> DataFrame:
@@ -93,7 +105,7 @@ def city_sale_quarantine(messages: DataFrame, cities: Sequence[str] = DEFAULT_CI
         F.when(~F.col("_valid"), F.lit(INVALID_UTF8)).otherwise(F.lit(FIELD_COUNT)).alias("reason"))
     late = (kept_city_sales(messages, cities).where(F.col("reason").isNotNull())
             .select("message_id", "publish_ts", "payload", "reason"))
-    return early.unionByName(late).dropDuplicates(["message_id"])
+    return one_per_message(early.unionByName(late))
 
 
 # ------------------------------------------------------------- window totals
@@ -105,7 +117,7 @@ def sliding_store_profit(messages: DataFrame, cities: Sequence[str] = DEFAULT_CI
     Columns: store_id, window_start, window_end, profit.  Each message_id
     counts once; every sale enters ``size / slide`` epoch-aligned windows.
     """
-    sales = city_sale_rows(messages, cities).dropDuplicates(["message_id"])
+    sales = one_per_message(city_sale_rows(messages, cities))
     return window_sum(sales, "event_ts", ["store_id"], "profit", size, slide)
 
 
@@ -235,7 +247,7 @@ def republished_payloads(messages: DataFrame) -> DataFrame:
     Columns: payload (stripped bytes), messages, first_publish, last_publish.
     """
     one_per_id = (messages.select("message_id", "publish_ts", stripped_bytes("payload").alias("payload"))
-                  .where(F.length("payload") > 0).dropDuplicates(["message_id"]))
+                  .where(F.length("payload") > 0).distinct())
     return (one_per_id.groupBy("payload")
             .agg(F.count(F.lit(1)).alias("messages"), F.min("publish_ts").alias("first_publish"),
                  F.max("publish_ts").alias("last_publish"))
@@ -247,7 +259,7 @@ def late_sales_report(sales: DataFrame) -> DataFrame:
 
     Columns: message_id, store_id, event_ts, publish_ts, mark, lateness_s.
     The running maximum over publish order is a distributed prefix scan over
-    hour, second and millisecond buckets of publish time.
+    hour and second buckets of publish time.
     """
     base = sales.select("message_id", "store_id", "event_ts", "publish_ts", "unix_ts",
                         F.unix_micros("publish_ts").alias("_pub"))
