@@ -117,8 +117,8 @@ def sliding_store_profit(messages: DataFrame, cities: Sequence[str] = DEFAULT_CI
     Columns: store_id, window_start, window_end, profit.  Each message_id
     counts once; every sale enters ``size / slide`` epoch-aligned windows.
     """
-    sales = one_per_message(city_sale_rows(messages, cities))
-    return window_sum(sales, "event_ts", ["store_id"], "profit", size, slide)
+    rows = city_sale_rows(messages, cities).select("message_id", "store_id", "event_ts", "profit")
+    return window_sum(one_per_message(rows), "event_ts", ["store_id"], "profit", size, slide)
 
 
 def store_profit_messages(totals: DataFrame) -> DataFrame:
