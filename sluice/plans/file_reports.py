@@ -194,6 +194,10 @@ def file_message_reconciliation_from_tables(spark: SparkSession, tables_dir: str
     return file_message_reconciliation(_files(spark, tables_dir), read_sale_messages(spark, tables_dir))
 
 
+def landed_sales_quarantine_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landed_sales_quarantine(_files(spark, tables_dir))
+
+
 def replay_to_topic_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay_lines(_files(spark, tables_dir))
 

@@ -294,6 +294,19 @@ def city_profit_share(sales: DataFrame) -> DataFrame:
                     F.when(F.col("_total") != 0, F.col("profit") / F.col("_total")).alias("share")))
 
 
+def implausible_event_times(sales: DataFrame, max_ahead_s: int = 3600) -> DataFrame:
+    """Sales stamped more than ``max_ahead_s`` after their own publish time.
+
+    Such times (typically milliseconds read as seconds) would push an
+    event-time watermark far into the future and close every window, so the
+    closing-window stream leaves them out; this report lists them.
+    Columns: message_id, store_id, publish_ts, unix_ts, ahead_s.
+    """
+    ahead = F.col("unix_ts") - F.unix_seconds("publish_ts")
+    return (sales.where(ahead > max_ahead_s)
+            .select("message_id", "store_id", "publish_ts", "unix_ts", ahead.alias("ahead_s")))
+
+
 # ----------------------------------------------------------- approximate results
 
 def approx_profit_quantiles(sales: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -419,6 +432,14 @@ def approx_distinct_products_per_store_day_from_tables(spark: SparkSession, tabl
     return approx_distinct_products_per_store_day(_sales(spark, tables_dir))
 
 
+def city_sale_quarantine_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return city_sale_quarantine(_messages(spark, tables_dir))
+
+
+def implausible_event_times_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return implausible_event_times(_sales(spark, tables_dir))
+
+
 def heavy_hitter_products_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return heavy_hitter_products(_sales(spark, tables_dir))
 
@@ -587,5 +608,9 @@ MESSAGE_DEDUP_SQL = """
 SELECT message_id, any_value(publish_ts) AS publish_ts, any_value(payload) AS payload
 FROM sale_messages GROUP BY message_id"""
 
+IMPLAUSIBLE_EVENT_TIMES_SQL = _MESSAGES_SQL + """
+SELECT message_id, store_id, publish_ts, unix_ts, unix_ts - CAST(floor(epoch(publish_ts)) AS BIGINT) AS ahead_s
+FROM sales WHERE unix_ts - CAST(floor(epoch(publish_ts)) AS BIGINT) > 3600"""
+
 TOPIC_RELAY_SQL = """
 SELECT message_id AS source_message_id, any_value(payload) AS payload FROM sale_messages GROUP BY message_id"""

@@ -66,3 +66,14 @@ def write_text_lines(df: DataFrame, column: str, output_dir: str, overwrite: boo
     writer = df.select(F.col(column).alias("value")).write
     writer = writer.mode("overwrite" if overwrite else "errorifexists")
     writer.text(output_dir)
+
+
+def read_data_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of each file at ``path`` except its first (a header), unparsed: ``line``.
+
+    Uses the CSV reader with a field separator that never occurs, so each
+    line stays one value; blank lines are skipped, as the CSV reader does.
+    """
+    return (spark.read.csv(path, schema="line string", header=True, sep="\x1f", quote="", escape="",
+                           ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+            .where(F.col("line").isNotNull()))

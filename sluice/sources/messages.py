@@ -98,3 +98,13 @@ def publish_stream(df: DataFrame, topic: Topic, checkpoint: str, trigger: dict |
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
+
+
+def payload_text(df: DataFrame) -> DataFrame:
+    """Messages with ``payload`` decoded as UTF-8 text (invalid bytes become U+FFFD)."""
+    return df.withColumn("payload", F.make_valid_utf8(F.col("payload").cast("string")))
+
+
+def payload_bytes(df: DataFrame) -> DataFrame:
+    """Messages whose text ``payload`` is encoded back to UTF-8 bytes."""
+    return df.withColumn("payload", F.encode(F.col("payload"), "UTF-8"))

@@ -138,7 +138,7 @@ def sliding_store_profit_stream(spark: SparkSession, source: Topic, sink: Topic,
     messages cannot advance it.  A sale stamped more than ``max_ahead_s``
     after its own publish time (e.g. milliseconds read as seconds) would move
     the watermark into the future and close every window, so it is left out
-    (see :func:`implausible_event_times`).  Sales later than ``lateness``
+    (see :func:`sluice.plans.sales_reports.implausible_event_times`).  Sales later than ``lateness``
     behind the highest event time seen are dropped, and so are redelivered
     copies.
     """
@@ -149,11 +149,6 @@ def sliding_store_profit_stream(spark: SparkSession, source: Topic, sink: Topic,
     return publish_stream(_rendered(totals), sink, checkpoint, _trigger(trigger))
 
 
-def implausible_event_times(sales: DataFrame, max_ahead_s: int = 3600) -> DataFrame:
-    """Sales whose event time lies more than ``max_ahead_s`` after their publish time."""
-    return sales.where(F.col("unix_ts") > F.unix_seconds("publish_ts") + max_ahead_s)
-
-
 def store_profit_totals_stream(spark: SparkSession, source: Topic, table_path: str, checkpoint: str,
                                sink: Topic | None = None, cities: Sequence[str] = DEFAULT_CITIES,
                                size: int = 30, slide: int = 10, trigger: dict | None = None,

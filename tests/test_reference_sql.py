@@ -56,6 +56,7 @@ SALES_CASES = [
     (S.publish_lag_by_store_from_tables, S.PUBLISH_LAG_BY_STORE_SQL),
     (S.city_profit_share_from_tables, S.CITY_PROFIT_SHARE_SQL),
     (S.heavy_hitter_products_from_tables, S.HEAVY_HITTER_PRODUCTS_SQL),
+    (S.implausible_event_times_from_tables, S.IMPLAUSIBLE_EVENT_TIMES_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
