@@ -72,6 +72,10 @@ def parser() -> argparse.ArgumentParser:
     p = sub.add_parser("attendance-to-table")
     _batch_common(p)
     p.add_argument("--table", required=True)
+    p = sub.add_parser("presence-upsert")
+    p.add_argument("--table", required=True)
+    p.add_argument("--file", required=True, help="one newly filed attendance file")
+    p.add_argument("--input-format", default="text", choices=["text", "parquet"])
     p = sub.add_parser("replay-to-topic")
     p.add_argument("--input-files", required=True)
     p.add_argument("--output-topic", required=True)
@@ -127,6 +131,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif job == "attendance-to-table":
         batch_jobs.attendance_to_table(spark, args.input, args.table, args.quarantine, args.input_format,
                                        args.overwrite)
+    elif job == "presence-upsert":
+        batch_jobs.presence_upsert(spark, args.table, args.file, args.input_format)
     elif job == "replay-to-topic":
         batch_jobs.replay_to_topic(spark, args.input_files, _topic(args, args.output_topic))
     else:

@@ -220,8 +220,14 @@ def dept_code_conflicts(records: DataFrame) -> DataFrame:
 
 
 def file_day_of(path_col):
-    """The yyyy-MM-dd date of the second path segment (``attendance/<day>/...``), else null."""
-    segment = F.get(F.split(path_col, "/", -1), 1)
+    """The yyyy-MM-dd filing date of an attendance file, else null.
+
+    Relative paths (``attendance/<day>/<file>``) carry it as the second
+    segment; absolute paths and URIs as the name of the file's folder.
+    """
+    parts = F.split(path_col, "/", -1)
+    absolute = path_col.startswith("/") | path_col.contains(":")
+    segment = F.when(absolute, F.get(parts, F.size(parts) - 2)).otherwise(F.get(parts, 1))
     return F.when(segment.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(segment, "yyyy-MM-dd"))
 
 

@@ -7,6 +7,8 @@ files, one record per line; an existing output folder is an error unless
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,9 @@ from sluice.plans import attendance_reports as reports
 from sluice.plans.file_reports import replay_lines
 from sluice.sources.files import read_text_lines, read_whole_files, write_text_lines
 from sluice.sources.messages import Topic, publish
+from sluice.streaming.sinks import ChangeLog
+
+PRESENCE_COLUMNS = ["employee_id", "day", "name", "dept_id", "dept", "path", "line_no"]
 
 
 def load_lines(spark: SparkSession, path: str, input_format: str = "text") -> DataFrame:
@@ -91,6 +96,27 @@ def attendance_to_table(spark: SparkSession, input_path: str, table_dir: str, qu
     _write(attendance_quarantine(lines), quarantine_dir, overwrite)
 
 
+def presence_upsert(spark: SparkSession, table_dir: str, file_path: str, input_format: str = "text") -> None:
+    """Merge the valid records of one newly filed attendance file into the presence table.
+
+    The table is a change log with one partition per applied file; reading
+    it (:func:`read_presence`) keeps, per (employee_id, day), the record of
+    the latest file in path-date order, then path, then line number.
+    Applying a file again rewrites only its own partition, so it changes
+    nothing.
+    """
+    lines = load_lines(spark, file_path, input_format)
+    if "line_no" not in lines.columns:
+        lines = lines.withColumn("line_no", F.lit(None).cast("bigint"))
+    records = attendance_records(lines).select(*PRESENCE_COLUMNS)
+    ChangeLog(table_dir, "applied_file").write(records, hashlib.sha1(file_path.encode()).hexdigest())
+
+
+def read_presence(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The presence table: one row per (employee_id, day)."""
+    return reports.presence_table(spark.read.parquet(table_dir).drop("applied_file"))
+
+
 def replay_to_topic(spark: SparkSession, files_pattern: str, topic: Topic) -> None:
     """Publish one message per data line of the export files matching ``files_pattern``."""
     lines = replay_lines(read_whole_files(spark, files_pattern))

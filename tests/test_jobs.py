@@ -47,3 +47,26 @@ def test_attendance_to_table(spark, workdir):
     assert spark.read.parquet(f"{workdir}/t").count() == 14
     assert spark.read.parquet(f"{workdir}/q").count() == len(ATTENDANCE_ODD) - 1 - 5
     assert A.DEFAULT_DEPT == "Accounts"
+
+
+def test_presence_upsert_applies_files_once(spark, workdir):
+    from sluice.plans.batch_jobs import read_presence
+    day1, day3 = f"{workdir}/attendance/2026-01-05", f"{workdir}/attendance/2026-01-07"
+    os.makedirs(day1)
+    os.makedirs(day3)
+    with open(f"{day1}/site_00_0.csv", "w") as out:
+        out.write("E1,Ann,10,Accounts,5-01-2026\nE2,Bob,20,HR,5-01-2026\n")
+    with open(f"{day3}/site_00_0.csv", "w") as out:
+        out.write("E1,Anne,10,Accounts,5-01-2026\n")  # a correction filed two days later
+    table = f"{workdir}/presence"
+    for path in (f"{day3}/site_00_0.csv", f"{day1}/site_00_0.csv", f"{day1}/site_00_0.csv"):
+        cli.main(["presence-upsert", "--table", table, "--file", path])
+    rows = sorted((r["employee_id"], r["name"]) for r in read_presence(spark, table).collect())
+    assert rows == [("E1", "Anne"), ("E2", "Bob")]
+    # The filing date comes from the date folder, not from the path's spelling.
+    from sluice.plans.attendance_reports import file_day_of
+    from pyspark.sql import functions as F
+    days = spark.createDataFrame([("file:/x/attendance/2026-01-07/a.csv",), ("attendance/2026-01-05/b.csv",),
+                                  ("/data/2026-01-09/c.csv",), ("attendance/x/c.csv",)], "p string")
+    got = [r["d"] for r in days.select(F.date_format(file_day_of(F.col("p")), "MM-dd").alias("d")).collect()]
+    assert got == ["01-07", "01-05", "01-09", None]
