@@ -13,13 +13,18 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every sluice job relies on: UTC session time and adaptive execution
-# (runtime partition coalescing and skew-join splitting).
+# Settings every sluice job relies on: UTC session time, adaptive execution
+# (runtime partition coalescing and skew-join splitting), and stream state in
+# RocksDB (kept on local disk rather than the JVM heap, checkpointed as change
+# logs), since de-duplication and window state grow with the stream.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
