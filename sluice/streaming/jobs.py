@@ -8,10 +8,9 @@ repeats input.  Outputs are exactly-once: the Parquet file sink commits each
 batch's files in its log, and ``foreachBatch`` outputs overwrite their own
 ``batch_id`` partition.
 
-Redelivered copies of a message carry the original's ``publish_ts``, so
-de-duplication keeps message ids for ``dedup_delay`` of publish time
-(a bounded state); a copy arriving later than that is already behind the
-watermark and is dropped as late.
+De-duplication keeps each message id for ``dedup_delay`` of processing time
+after it was first seen (a bounded state), whatever order messages arrive
+in; size it to the longest gap between a message and its redelivery.
 """
 
 from __future__ import annotations
@@ -38,8 +37,8 @@ from sluice.sources.files import watch_whole_files
 from sluice.sources.messages import Topic, publish_stream, subscribe
 from sluice.streaming.sinks import ChangeLog, UpsertTable
 
-# How long (in publish time) a message id is remembered for de-duplication.
-DEFAULT_DEDUP_DELAY = "1 hour"
+# How long (in processing time) a message id is remembered for de-duplication.
+DEFAULT_DEDUP_DELAY = "1 day"
 WINDOW_KEYS = ["store_id", "window_start"]
 
 
@@ -48,8 +47,16 @@ def _trigger(trigger: dict | None) -> dict:
 
 
 def deduplicate(messages: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """One row per message_id, remembering ids for ``delay`` of publish time."""
-    return messages.withWatermark("publish_ts", delay).dropDuplicatesWithinWatermark(["message_id"])
+    """One row per message_id, remembering each id for ``delay`` of processing time.
+
+    The watermark runs on the micro-batch time at which a row is seen, not on
+    any time in the data, so no row is ever late: first deliveries pass in
+    any arrival order, and a copy is recognised as long as it arrives within
+    ``delay`` of the first sighting of its id.  The state holds only the ids
+    seen during the last ``delay``.
+    """
+    seen = messages.withColumn("_seen_at", F.current_timestamp())
+    return seen.withWatermark("_seen_at", delay).dropDuplicatesWithinWatermark(["message_id"]).drop("_seen_at")
 
 
 def _start(df: DataFrame, checkpoint: str, trigger: dict | None, output_mode: str = "append",

@@ -21,10 +21,10 @@ NOW = {"availableNow": True}
 
 
 class Chunks:
-    """The sf0.001 message table cut into ``n`` files in row order, landed on request."""
+    """A message table cut into ``n`` files in row order, landed on request."""
 
-    def __init__(self, data_root: str, folder: str, n: int = 4):
-        table = pq.read_table(table_path(f"{data_root}/sf0.001", SALE_MESSAGES))
+    def __init__(self, data_root: str, folder: str, n: int = 4, tables: str = "sf0.001"):
+        table = pq.read_table(table_path(f"{data_root}/{tables}", SALE_MESSAGES))
         self.parts = [table.slice(i * table.num_rows // n, (i + 1) * table.num_rows // n - i * table.num_rows // n)
                       for i in range(n)]
         self.folder = folder
@@ -62,6 +62,20 @@ def _rows(df, cols):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
+def test_dedup_is_exact_in_any_arrival_order(spark, data_root, workdir):
+    """The odd table copy is not in publish order; nothing may be lost or doubled."""
+    shuffled = Chunks(data_root, f"{workdir}/topic", tables="odd")
+    out, table = Topic(f"{workdir}/dedup"), f"{workdir}/totals"
+    _twice(shuffled, lambda: jobs.message_dedup(spark, shuffled.topic, out, f"{workdir}/cp1", NOW,
+                                                max_files_per_trigger=1))
+    _twice(shuffled, lambda: jobs.store_profit_totals_stream(spark, shuffled.topic, table, f"{workdir}/cp2",
+                                                             trigger=NOW, max_files_per_trigger=1))
+    batch = spark.read.parquet(table_path(f"{data_root}/odd", SALE_MESSAGES))
+    got = read_topic(spark, out)
+    assert got.count() == got.select("message_id").distinct().count() == batch.select("message_id").distinct().count()
+    assert _rows(jobs.read_totals(spark, table), _window_cols()) == _rows(S.sliding_store_profit(batch), _window_cols())
+
+
 def _window_cols():
     return ["store_id", F.unix_seconds("window_start").alias("s"), "profit"]
 
