@@ -168,3 +168,12 @@ def test_folder_watch_reads_each_path_once(spark, workdir):
     first_versions = FR.first_versions(files.where(F.col("path").endswith(".csv")))
     want = FR.landed_store_profit(first_versions.withColumn("path", F.concat(F.lit("x/"), "path")))
     assert _rows(jobs.read_totals(spark, table), _window_cols()) == _rows(want, _window_cols())
+
+
+def test_sales_stream_into_a_catalog_table(spark, chunks, batch_messages, workdir):
+    name = "sales_stream_" + os.path.basename(workdir).replace("-", "_")
+    _twice(chunks, lambda: jobs.sales_to_table(spark, chunks.topic, name, f"{workdir}/q", f"{workdir}/cp", NOW,
+                                               max_files_per_trigger=1))
+    cols = ["message_id", "profit"]
+    assert _rows(jobs.read_table(spark, name), cols) == _rows(S.parsed_sales(batch_messages), cols)
+    spark.sql(f"DROP TABLE {name}")
