@@ -71,7 +71,9 @@ def prefix_scan(df: DataFrame, value: str, op: str, partition_by: Sequence[str],
                      .select(*parent, names[depth], _combine(op, F.col("_offset"), F.col("_within")).alias("_offset")))
         offsets = level
 
-    joined = rows.join(offsets, on=keys + names, how="inner")
+    # The finest bucket determines the coarser ones, so the join needs only it;
+    # input already hash-partitioned by (keys, finest bucket) is not shuffled again.
+    joined = rows.join(offsets.drop(*names[:-1]), on=keys + names[-1:], how="inner")
     bucket = Window.partitionBy(*keys, *names).orderBy(*order_by)
     if inclusive:
         frame = bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -83,12 +85,22 @@ def prefix_scan(df: DataFrame, value: str, op: str, partition_by: Sequence[str],
     return result.drop("_offset", *names)
 
 
+# Bucket of a null ordering value: sorts first, like nulls in ascending order.
+_NULL_BUCKET = -(2 ** 63)
+
+
+def _bucket(expr: Column) -> Column:
+    # Non-nullable buckets: joins on them infer no extra null filters, so both
+    # branches of a scan over one input keep identical plans and share its shuffle.
+    return F.coalesce(expr.cast("long"), F.lit(_NULL_BUCKET))
+
+
 def time_levels(epoch_seconds: Column, prefix: str = "_b") -> list[tuple[str, Column]]:
     """Hour and second buckets of an epoch-seconds column."""
-    return [(f"{prefix}_hour", F.floor(epoch_seconds / 3600)), (f"{prefix}_second", epoch_seconds)]
+    return [(f"{prefix}_hour", _bucket(F.floor(epoch_seconds / 3600))), (f"{prefix}_second", _bucket(epoch_seconds))]
 
 
 def micro_levels(epoch_micros: Column, prefix: str = "_b") -> list[tuple[str, Column]]:
     """Hour and second buckets of an epoch-microseconds column."""
-    return [(f"{prefix}_hour", F.floor(epoch_micros / 3_600_000_000)),
-            (f"{prefix}_second", F.floor(epoch_micros / 1_000_000))]
+    return [(f"{prefix}_hour", _bucket(F.floor(epoch_micros / 3_600_000_000))),
+            (f"{prefix}_second", _bucket(F.floor(epoch_micros / 1_000_000)))]

@@ -62,11 +62,13 @@ def parsed_sales(messages: DataFrame) -> DataFrame:
 
     Columns: message_id, publish_ts, store_id, store_location, product_id,
     product_category, pieces, buy_rate, sell_price, unix_ts, event_ts, profit.
-    Works on batch and streaming input alike (a stream needs a watermark
-    before :func:`deduplicate` to bound its state).
     """
-    valid = classify_messages(messages).where(F.col("reason").isNull())
-    return one_per_message(with_profit(valid).select(*PARSED_COLUMNS))
+    valid = with_profit(classify_messages(messages).where(F.col("reason").isNull())).select(*PARSED_COLUMNS)
+    # Valid sales have no nulls; stating it keeps null checks that joins would
+    # infer from being pushed into one branch only, so plans that read the
+    # sales twice still share one exchange.
+    valid = valid.where(F.col("store_id").isNotNull() & F.col("unix_ts").isNotNull())
+    return one_per_message(valid)
 
 
 def sale_quarantine(messages: DataFrame) -> DataFrame:
