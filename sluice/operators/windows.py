@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.operators.ordered import prefix_scan
+from sluice.operators.ordered import prefix_scan, time_levels
 
 
 def _seconds(duration: int | str) -> int:
@@ -48,19 +48,32 @@ def sessions(df: DataFrame, keys: Sequence[str], epoch_seconds: str, gap: int,
     """Activity sessions per key: a new session starts at the first row and
     wherever the next time is at least ``gap`` seconds after the previous one.
 
-    Rows are first reduced to one "tick" per key and second; the previous
-    tick and the running session number come from distributed prefix scans,
-    so a key holding most rows is never gathered in one task.  Result: keys,
-    ``session_first``, ``session_last`` (epoch seconds), ``rows`` and a sum of
-    each column in ``sums``.
+    Rows are first reduced to one "tick" per key and second.  A tick starts a
+    session exactly when its key has no tick in the ``gap - 1`` seconds
+    before it, which a range window per (key, time block) answers; ticks near
+    the end of a block are also sent to the next block, so no look-back
+    crosses a partition.  Session numbers are then a distributed running
+    count of starts, so a key holding most rows is never gathered in one
+    task.  Result: keys, ``session_first``, ``session_last`` (epoch seconds),
+    ``rows`` and a sum of each column in ``sums``.
     """
+    block = max(3600, gap)
+    t = F.col(epoch_seconds)
     ticks = df.groupBy(*keys, epoch_seconds).agg(F.count(F.lit(1)).alias("rows"),
                                                  *[F.sum(c).alias(c) for c in sums])
-    hour = [("_s_hour", F.floor(F.col(epoch_seconds) / 3600))]
-    ticks = prefix_scan(ticks, epoch_seconds, "max", keys, hour, [epoch_seconds], "_previous", inclusive=False)
-    starts = F.when(F.col("_previous").isNull() | (F.col(epoch_seconds) - F.col("_previous") >= gap), 1).otherwise(0)
-    ticks = ticks.withColumn("_start", starts.cast("long"))
-    ticks = prefix_scan(ticks, "_start", "sum", keys, hour, [epoch_seconds], "_session", inclusive=True)
+    own = F.floor(t / block)
+    # Each tick serves its own block and, when it lies within ``gap`` of the
+    # block's end, the look-back of the next block.
+    spread = ticks.select(*keys, epoch_seconds, "rows", *sums, F.explode(F.when(
+        t - own * block >= block - gap, F.array(own, own + 1)).otherwise(F.array(own))).alias("_block"),
+        own.alias("_own"))
+    recent = (F.count(F.lit(1)).over(Window.partitionBy(*keys, "_block").orderBy(t)
+                                     .rangeBetween(-(gap - 1), -1)))
+    starts = (spread.withColumn("_recent", recent).where(F.col("_block") == F.col("_own"))
+              .select(*keys, epoch_seconds, "rows", *sums,
+                      F.when(F.col("_recent") == 0, 1).otherwise(0).cast("long").alias("_start")))
+    hour = time_levels(t, prefix="_s")[:1]
+    ticks = prefix_scan(starts, "_start", "sum", keys, hour, [epoch_seconds], "_session", inclusive=True)
     return (ticks.groupBy(*keys, "_session")
             .agg(F.min(epoch_seconds).alias("session_first"), F.max(epoch_seconds).alias("session_last"),
                  F.sum("rows").alias("rows"), *[F.sum(c).alias(c) for c in sums])
