@@ -116,6 +116,11 @@ def repair_utf8(c: Column | str) -> Column:
     return F.make_valid_utf8(_col(c).cast("string"))
 
 
+def append_field(fields: Column | str, value: Column | str) -> Column:
+    """A split record with ``value`` rendered as text and added as the last field."""
+    return F.array_append(_col(fields), _col(value).cast("string"))
+
+
 def render_pair(key: Column | str, value: Column | str) -> Column:
     """Text of a (text, integer) pair in Python tuple notation: ``('STR_1', 207)``."""
     return F.format_string("('%s', %d)", _col(key), _col(value))

@@ -49,9 +49,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     smallest node of its component.  Returns ``node, component``.
     """
     checkpoint_root(edges.sparkSession)
-    current = edges.select(F.col("u").cast("string"), F.col("v").cast("string")) \
-        .where(F.col("u") != F.col("v")).distinct().checkpoint()
-    nodes = edges.select(F.col("u").alias("node")).unionByName(edges.select(F.col("v").alias("node"))).distinct()
+    initial = edges.select(F.col("u").cast("string"), F.col("v").cast("string")).distinct().checkpoint()
+    current = initial.where(F.col("u") != F.col("v"))
+    nodes = initial.select(F.col("u").alias("node")).unionByName(initial.select(F.col("v").alias("node"))).distinct()
     for _ in range(max_rounds):
         following = _small_star(_large_star(current)).checkpoint()
         if _same_edges(current, following):

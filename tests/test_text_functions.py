@@ -119,3 +119,8 @@ def test_evaluate_once_keeps_every_row(spark):
     df = spark.range(10).withColumn("v", F.col("id").cast("string"))
     out = T.evaluate_once(df, {"w": F.concat("v", F.lit("!")), "n": F.length("v")})
     assert out.count() == 10 and out.columns == ["id", "v", "w", "n"]
+
+
+def test_append_field(spark):
+    df = spark.createDataFrame([(["STR_1", "x"], -7)], "f array<string>, n bigint")
+    assert df.select(T.append_field("f", "n").alias("r")).first()["r"] == ["STR_1", "x", "-7"]
