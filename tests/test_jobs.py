@@ -70,3 +70,28 @@ def test_presence_upsert_applies_files_once(spark, workdir):
                                   ("/data/2026-01-09/c.csv",), ("attendance/x/c.csv",)], "p string")
     got = [r["d"] for r in days.select(F.date_format(file_day_of(F.col("p")), "MM-dd").alias("d")).collect()]
     assert got == ["01-07", "01-05", "01-09", None]
+
+
+def test_stream_commands_with_available_now(spark, workdir):
+    import datetime as dt
+
+    from sluice.sources.messages import read_topic
+    from sluice.streaming.jobs import read_totals
+    from tests.fixtures import SALES_SMALL
+    rows = [(str(i), dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc), bytearray(line.encode()))
+            for i, line in enumerate(SALES_SMALL)]
+    spark.createDataFrame(rows, "message_id string, publish_ts timestamp, payload binary") \
+        .write.parquet(f"{workdir}/topic/part=0")
+    source = f"{workdir}/topic/part=*"
+    cli.main(["store-profit-stream-totals", "--input-subscription", source, "--table", f"{workdir}/totals",
+              "--output-topic", f"{workdir}/out", "--quarantine", f"{workdir}/bad", "--checkpoint", f"{workdir}/cp",
+              "--available-now"])
+    cli.main(["topic-relay", "--input-subscription", source, "--output-topic", f"{workdir}/relay",
+              "--checkpoint", f"{workdir}/cp2", "--available-now"])
+    assert read_totals(spark, f"{workdir}/totals").count() == 14
+    assert read_topic(spark, _topic(f"{workdir}/relay")).count() == len(SALES_SMALL)
+
+
+def _topic(path):
+    from sluice.sources.messages import Topic
+    return Topic(path)

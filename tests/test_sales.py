@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sluice.plans import sales_reports as S
@@ -93,3 +95,13 @@ def test_sessions_split_at_exact_gap(spark):
     got = sorted((r["start"], r["end"], r["sales"]) for r in S.store_sale_sessions(S.parsed_sales(msgs)).select(
         F.unix_seconds("session_start").alias("start"), F.unix_seconds("session_end").alias("end"), "sales").collect())
     assert got == [(1000, 1599, 2), (1599, 1900, 2), (2200, 2500, 2)]
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.permutations(list(range(len(SALES_SMALL)))), st.integers(min_value=1, max_value=5))
+def test_batch_windows_ignore_row_order_and_partitioning(spark, order, parts):
+    lines = [SALES_SMALL[i].encode() for i in order]
+    msgs = messages(spark, lines).repartition(parts)
+    got = sorted((r["store_id"], r["s"] - BASE, r["profit"]) for r in S.sliding_store_profit(msgs)
+                 .select("store_id", F.unix_seconds("window_start").alias("s"), "profit").collect())
+    assert got == sorted(SALES_SMALL_WINDOWS)
