@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Default limit on the rows of a broadcast side (narrow key tables only).
-BROADCAST_ROW_LIMIT = 2_000_000
+# Default limit on the rows of a broadcast side: narrow key tables only, e.g.
+# 200,000 (path, timestamp) rows are about 15 MB.
+BROADCAST_ROW_LIMIT = 200_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
