@@ -93,3 +93,16 @@ def test_store_totals_combine_before_the_shuffle(spark, data_root):
     plan = _plan(S.store_profit_totals(sales))
     assert "partial_sum" in plan and "partial_count" in plan
     assert F is not None
+
+
+def test_broadcast_only_below_the_row_limit(spark):
+    from sluice.operators.joins import broadcast_if_small
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    keys = spark.range(5).withColumnRenamed("id", "k")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # only the checked hint may broadcast
+    try:
+        assert "BroadcastHashJoin" in _plan(big.join(broadcast_if_small(keys, max_rows=10), "k", "left_semi"))
+        assert "BroadcastHashJoin" not in _plan(big.join(broadcast_if_small(keys, max_rows=4), "k", "left_semi"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
