@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators.attendance import attendance_quarantine, attendance_records, short_line_quarantine
 from sluice.plans import attendance_reports as A
-from tests.fixtures import ATTENDANCE_ODD, ATTENDANCE_SMALL, attendance_lines
+from tests.samples import ATTENDANCE_ODD, ATTENDANCE_SMALL, attendance_lines
 
 
 def _set(df, *cols):

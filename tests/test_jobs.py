@@ -6,7 +6,7 @@ import os
 
 from sluice import cli
 from sluice.plans import attendance_reports as A
-from tests.fixtures import ATTENDANCE_ODD, ATTENDANCE_SMALL
+from tests.samples import ATTENDANCE_ODD, ATTENDANCE_SMALL
 
 
 def _write_log(folder: str) -> str:
@@ -77,7 +77,7 @@ def test_stream_commands_with_available_now(spark, workdir):
 
     from sluice.sources.messages import read_topic
     from sluice.streaming.jobs import read_totals
-    from tests.fixtures import SALES_SMALL
+    from tests.samples import SALES_SMALL
     rows = [(str(i), dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc), bytearray(line.encode()))
             for i, line in enumerate(SALES_SMALL)]
     spark.createDataFrame(rows, "message_id string, publish_ts timestamp, payload binary") \

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sluice.plans import sales_reports as S
-from tests.fixtures import SALES_SMALL, SALES_SMALL_WINDOWS, messages
+from tests.samples import SALES_SMALL, SALES_SMALL_WINDOWS, messages
 
 BASE = 1_700_000_000
 

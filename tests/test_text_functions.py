@@ -47,7 +47,7 @@ def test_parse_dmy_date(spark, value, expected):
 
 
 def _python_lines(data: bytes) -> list[bytes]:
-    """Reference cutter: LF, CR or CRLF end a line; BOM dropped; no empty last line."""
+    """Plain-Python cutter: LF, CR or CRLF end a line; BOM dropped; no empty last line."""
     if data.startswith(b"\xef\xbb\xbf"):
         data = data[3:]
     lines, current, i = [], bytearray(), 0
@@ -74,7 +74,7 @@ CONTENTS = [
 
 
 @pytest.mark.parametrize("content", CONTENTS)
-def test_cut_lines_matches_reference(spark, content):
+def test_cut_lines_matches_python(spark, content):
     df = spark.createDataFrame([(bytearray(content),)], "c binary")
     got = df.select(F.transform(T.cut_lines(T.bytes_to_latin1("c")), T.latin1_to_bytes).alias("r")).first()["r"]
     assert [bytes(x) for x in got] == _python_lines(content)
