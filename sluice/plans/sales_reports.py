@@ -286,14 +286,14 @@ def publish_lag_by_store(sales: DataFrame) -> DataFrame:
 def city_profit_share(sales: DataFrame) -> DataFrame:
     """Sales and profit per store_location and its share of the total profit.
 
-    The total is a window over the per-city table (one row per location).
+    The total is a scalar subquery over the per-city table: a global sum
+    combined per partition, evaluated once.
     """
     cities = sales.groupBy("store_location").agg(F.count(F.lit(1)).alias("sales"),
                                                  F.sum("profit").alias("profit"))
-    total = F.sum("profit").over(Window.partitionBy())
-    return (cities.withColumn("_total", total)
-            .select("store_location", "sales", "profit",
-                    F.when(F.col("_total") != 0, F.col("profit") / F.col("_total")).alias("share")))
+    total = cities.agg(F.sum("profit")).scalar()
+    return cities.select("store_location", "sales", "profit",
+                         F.when(total != 0, F.col("profit") / total).alias("share"))
 
 
 def implausible_event_times(sales: DataFrame, max_ahead_s: int = 3600) -> DataFrame:
@@ -331,13 +331,11 @@ def heavy_hitter_products(sales: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counts are combined per partition before the shuffle, so the per-product
     table is exact and as small as a sketch would be; the threshold uses the
-    total over that table.
+    total of that table as a scalar subquery.
     """
     counts = sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("sales_estimate"))
-    total = F.sum("sales_estimate").over(Window.partitionBy())
-    return (counts.withColumn("_n", total)
-            .where(F.col("sales_estimate") >= F.lit(share) * F.col("_n"))
-            .select("product_id", "sales_estimate"))
+    total = counts.agg(F.sum("sales_estimate")).scalar()
+    return counts.where(F.col("sales_estimate") >= F.lit(share) * total).select("product_id", "sales_estimate")
 
 
 # ------------------------------------------------------------ table entry points
