@@ -8,8 +8,6 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import functions as F
-
 from sluice.plans import attendance_reports as A
 from sluice.plans import file_reports as FR
 from sluice.plans import sales_reports as S
@@ -92,7 +90,6 @@ def test_store_totals_combine_before_the_shuffle(spark, data_root):
     sales = S.parsed_sales(_read(spark, data_root, SALE_MESSAGES, ["message_id", "publish_ts", "payload"]))
     plan = _plan(S.store_profit_totals(sales))
     assert "partial_sum" in plan and "partial_count" in plan
-    assert F is not None
 
 
 def test_broadcast_only_below_the_row_limit(spark):
