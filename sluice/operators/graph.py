@@ -36,12 +36,18 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return star.where(F.col("u") != F.col("v")).distinct()
 
 
-def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    """True when two distinct edge sets are equal (one join, one job)."""
-    tagged_a = a.withColumn("_a", F.lit(True))
-    tagged_b = b.withColumn("_b", F.lit(True))
-    diff = tagged_a.join(tagged_b, ["u", "v"], "full_outer").where(F.col("_a").isNull() | F.col("_b").isNull())
-    return diff.limit(1).count() == 0
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every node has at most one target and no target is also a source.
+
+    Small-star output points every edge from a larger to a smaller node, so
+    such an edge set is a forest of stars whose roots are their components'
+    minima: the labelling is final.
+    """
+    forked = edges.groupBy("u").agg(F.count_distinct("v").alias("_d")).where(F.col("_d") > 1)
+    if forked.limit(1).count():
+        return False
+    targets = edges.select(F.col("v").alias("u")).distinct()
+    return edges.select("u").join(targets, "u", "left_semi").limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
@@ -53,11 +59,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     current = initial.where(F.col("u") != F.col("v"))
     nodes = initial.select(F.col("u").alias("node")).unionByName(initial.select(F.col("v").alias("node"))).distinct()
     for _ in range(max_rounds):
-        following = _small_star(_large_star(current)).checkpoint()
-        if _same_edges(current, following):
-            current = following
+        current = _small_star(_large_star(current)).checkpoint()
+        if _is_star_forest(current):
             break
-        current = following
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # At convergence every edge points from a node to its component's minimum.

@@ -300,18 +300,20 @@ def namesake_groups(records: DataFrame) -> DataFrame:
     """Identity clusters: ids linked through shared names, transitively.
 
     Columns: employee_id, group_id (smallest id of the cluster), group_ids,
-    group_names.  Ids and names are graph nodes, tagged so that ids sort
-    before names and the cluster minimum is always an id.
+    group_names.  Each name first links its ids to the smallest of them, so
+    the components are found over ids only, on a graph of small stars.
     """
-    edges = records.select(F.concat(F.lit("0"), "employee_id").alias("u"),
-                           F.concat(F.lit("1"), "name").alias("v")).distinct()
-    labels = connected_components(edges)
-    kind = F.substring("node", 1, 1)
-    sizes = labels.groupBy("component").agg(F.count(F.when(kind == "0", 1)).alias("group_ids"),
-                                            F.count(F.when(kind == "1", 1)).alias("group_names"))
-    return (labels.where(kind == "0").join(sizes, "component")
-            .select(F.expr("substring(node, 2)").alias("employee_id"),
-                    F.expr("substring(component, 2)").alias("group_id"), "group_ids", "group_names"))
+    pairs = records.select("employee_id", "name").distinct()
+    anchors = pairs.groupBy("name").agg(F.min("employee_id").alias("anchor"))
+    linked = pairs.join(anchors, "name")
+    edges = linked.select(F.col("employee_id").alias("u"), F.col("anchor").alias("v"))
+    labels = connected_components(edges).select(F.col("node").alias("employee_id"),
+                                                F.col("component").alias("group_id"))
+    names = (anchors.join(labels.withColumnRenamed("employee_id", "anchor"), "anchor")
+             .groupBy("group_id").agg(F.count(F.lit(1)).alias("group_names")))
+    ids = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_ids"))
+    return (labels.join(ids, "group_id").join(names, "group_id")
+            .select("employee_id", "group_id", "group_ids", "group_names"))
 
 
 # ------------------------------------------------------------ table entry points
