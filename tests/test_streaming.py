@@ -177,3 +177,15 @@ def test_sales_stream_into_a_catalog_table(spark, chunks, batch_messages, workdi
     cols = ["message_id", "profit"]
     assert _rows(jobs.read_table(spark, name), cols) == _rows(S.parsed_sales(batch_messages), cols)
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_upsert_table_compaction_keeps_the_latest_rows(spark, workdir):
+    from sluice.streaming.sinks import UpsertTable
+    table = UpsertTable(f"{workdir}/upsert", ["k"])
+    table.write(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v bigint"), 0)
+    table.write(spark.createDataFrame([("a", 5)], "k string, v bigint"), 1)
+    before = sorted(tuple(r) for r in table.read(spark).collect())
+    table.compact(spark, 1)
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == before == [("a", 5), ("b", 2)]
+    table.write(spark.createDataFrame([("b", 7)], "k string, v bigint"), 2)
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == [("a", 5), ("b", 7)]
