@@ -165,6 +165,8 @@ def test_folder_watch_reads_each_path_once(spark, workdir):
                                   "path string, modified_ts timestamp, content binary")
     assert sorted(bytes(r["payload"]) for r in read_topic(spark, sink).collect()) == \
         sorted(bytes(r["payload"]) for r in FR.files_to_messages(files).collect())
+    reasons = sorted(r["reason"] for r in spark.read.parquet(f"{workdir}/q").collect())
+    assert reasons == ["bad_number", "field_count", "invalid_utf8"]
     first_versions = FR.first_versions(files.where(F.col("path").endswith(".csv")))
     want = FR.landed_store_profit(first_versions.withColumn("path", F.concat(F.lit("x/"), "path")))
     assert _rows(jobs.read_totals(spark, table), _window_cols()) == _rows(want, _window_cols())
