@@ -172,12 +172,13 @@ def store_profit_totals_stream(spark: SparkSession, source: Topic, table_path: s
     table = UpsertTable(table_path, WINDOW_KEYS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        if sink is None:
+            table.write(batch, batch_id)
+            return
+        batch.persist()  # two outputs from one micro-batch
         table.write(batch, batch_id)
-        if sink is not None:
-            rendered = _rendered(batch).withColumn("message_id", F.concat_ws(
-                "|", "message_id", F.lit(str(batch_id))))
-            ChangeLog(sink.location).write(rendered, batch_id)
+        rendered = _rendered(batch).withColumn("message_id", F.concat_ws("|", "message_id", F.lit(str(batch_id))))
+        ChangeLog(sink.location).write(rendered, batch_id)
         batch.unpersist()
 
     return _start(totals, checkpoint, trigger, output_mode="update", fn=write)
