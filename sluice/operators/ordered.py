@@ -71,8 +71,7 @@ def prefix_scan(df: DataFrame, value: str, op: str, partition_by: Sequence[str],
                      .select(*parent, names[depth], _combine(op, F.col("_offset"), F.col("_within")).alias("_offset")))
         offsets = level
 
-    # The finest bucket determines the coarser ones, so the join needs only it;
-    # input already hash-partitioned by (keys, finest bucket) is not shuffled again.
+    # The finest bucket determines the coarser ones, so the join needs only it.
     joined = rows.join(offsets.drop(*names[:-1]), on=keys + names[-1:], how="inner")
     bucket = Window.partitionBy(*keys, *names).orderBy(*order_by)
     if inclusive:
