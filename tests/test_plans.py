@@ -103,3 +103,12 @@ def test_broadcast_only_below_the_row_limit(spark):
         assert "BroadcastHashJoin" not in _plan(big.join(broadcast_if_small(keys, max_rows=4), "k", "left_semi"))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_spread_only_touches_scans_with_too_few_partitions(spark):
+    from sluice.sources.tables import spread
+    many = spark.range(0, 1000, 1, 16)
+    assert spread(many, 8) is many
+    few = spark.range(0, 1000, 1, 1)
+    spread_few = spread(few, 8)
+    assert spread_few.rdd.getNumPartitions() == 8 and spread_few.count() == 1000
