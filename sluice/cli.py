@@ -18,6 +18,7 @@ from sluice.plans import batch_jobs
 from sluice.session import build_session
 from sluice.sources.messages import Topic
 from sluice.streaming import jobs
+from sluice.streaming.sinks import UpsertTable
 
 
 def _topic(args: argparse.Namespace, location: str) -> Topic:
@@ -76,6 +77,9 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--table", required=True)
     p.add_argument("--file", required=True, help="one newly filed attendance file")
     p.add_argument("--input-format", default="text", choices=["text", "parquet"])
+    p = sub.add_parser("compact-table", help="fold an upsert table's change log into one snapshot")
+    p.add_argument("--table", required=True)
+    p.add_argument("--keys", default="store_id,window_start")
     p = sub.add_parser("replay-to-topic")
     p.add_argument("--input-files", required=True)
     p.add_argument("--output-topic", required=True)
@@ -133,6 +137,8 @@ def main(argv: Sequence[str] | None = None) -> None:
                                        args.overwrite)
     elif job == "presence-upsert":
         batch_jobs.presence_upsert(spark, args.table, args.file, args.input_format)
+    elif job == "compact-table":
+        UpsertTable(args.table, args.keys.split(",")).compact(spark)
     elif job == "replay-to-topic":
         batch_jobs.replay_to_topic(spark, args.input_files, _topic(args, args.output_topic))
     else:

@@ -89,6 +89,9 @@ def test_stream_commands_with_available_now(spark, workdir):
     cli.main(["topic-relay", "--input-subscription", source, "--output-topic", f"{workdir}/relay",
               "--checkpoint", f"{workdir}/cp2", "--available-now"])
     assert read_totals(spark, f"{workdir}/totals").count() == 14
+    before = sorted(tuple(r) for r in read_totals(spark, f"{workdir}/totals").collect())
+    cli.main(["compact-table", "--table", f"{workdir}/totals"])
+    assert sorted(tuple(r) for r in read_totals(spark, f"{workdir}/totals").collect()) == before
     assert read_topic(spark, _topic(f"{workdir}/relay")).count() == len(SALES_SMALL)
 
 
