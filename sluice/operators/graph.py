@@ -50,20 +50,20 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return edges.select("u").join(targets, "u", "left_semi").limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Label every node of ``edges`` (string columns ``u``, ``v``) with the
-    smallest node of its component.  Returns ``node, component``.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every node of ``edges`` (columns ``u``, ``v`` of one ordered type) with
+    the smallest node of its component.  Returns ``node, component``.
+
+    Every round that is not the last merges stars, so the loop ends.
     """
     checkpoint_root(edges.sparkSession)
-    initial = edges.select(F.col("u").cast("string"), F.col("v").cast("string")).distinct().checkpoint()
+    initial = edges.select("u", "v").distinct().checkpoint()
     current = initial.where(F.col("u") != F.col("v"))
     nodes = initial.select(F.col("u").alias("node")).unionByName(initial.select(F.col("v").alias("node"))).distinct()
-    for _ in range(max_rounds):
+    while True:
         current = _small_star(_large_star(current)).checkpoint()
         if _is_star_forest(current):
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # At convergence every edge points from a node to its component's minimum.
     pointers = current.groupBy("u").agg(F.min("v").alias("component"))
     return (nodes.join(pointers, nodes["node"] == pointers["u"], "left")
