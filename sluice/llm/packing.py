@@ -10,9 +10,11 @@ capacities.  A shard leaves at most a few sequences partly empty.
 
 from __future__ import annotations
 
+import base64
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sluice.llm.texts import RollingHash, Texts, documents, mix, text_slices
+from sluice.llm.texts import SLICE_BYTES, RollingHash, Texts, documents, mix, text_slices
 from sluice.session import checkpoint_root
 from sluice.sources.tables import read_table
 
@@ -29,6 +31,8 @@ CAPACITY = 2048
 END_OF_TEXT = 0
 SHARD_PIECES = 50_000
 TOKENIZER_FILE = "byte_bpe_50k.json"
+# How byte-level BPE splits text before it merges bytes.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def default_tokenizer() -> str:
@@ -57,14 +61,25 @@ def _chunk_starts(texts: Texts) -> np.ndarray:
 class ChunkTokenizer:
     """Token ids of whole texts, encoding each different chunk of text once.
 
-    Chunks are words with their leading space.  ``limit`` bounds the chunks
-    remembered; beyond it the memory starts anew.
+    Chunks are words with their leading space.  Most hold no other white space
+    and are encoded together from the vocabulary's rank file, if it lies beside
+    the tokenizer's; their ids part where a token starts with a space.  ``limit``
+    bounds the chunks remembered; beyond it the memory starts anew.
     """
 
     def __init__(self, path: str, limit: int = 1_000_000):
         from tokenizers import Tokenizer
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
+        self._ranked = None
+        ranks = os.path.splitext(path)[0] + ".tiktoken"
+        if os.path.exists(ranks):
+            import tiktoken
+            with open(ranks, "rb") as lines:
+                tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+            self._ranked = tiktoken.Encoding("chunks", pat_str=SPLIT_PATTERN, mergeable_ranks=tokens, special_tokens={})
+            self._after_space = np.zeros(max(tokens.values()) + 1, dtype=bool)
+            self._after_space[[rank for token, rank in tokens.items() if token[:1] == b" "]] = True
         self._limit = limit
         self._forget()
 
@@ -73,12 +88,27 @@ class ChunkTokenizer:
         self._offsets = np.zeros(1, np.int64)
         self._ids = np.zeros(0, np.uint32)
 
-    def _learn(self, hashes: list[int], chunks: list[str]) -> None:
-        encoded = [e.ids for e in self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
-        self._slots.update(zip(hashes, range(len(self._slots), len(self._slots) + len(hashes)), strict=True))
-        ends = self._offsets[-1] + np.cumsum([len(ids) for ids in encoded], dtype=np.int64)
-        self._offsets = np.concatenate([self._offsets, ends])
-        self._ids = np.concatenate([self._ids, *(np.asarray(ids, np.uint32) for ids in encoded)])
+    def _add(self, hashes: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> None:
+        self._slots.update(zip(hashes.tolist(), range(len(self._slots), len(self._slots) + len(hashes)), strict=True))
+        self._offsets = np.concatenate([self._offsets, self._offsets[-1] + np.cumsum(lengths, dtype=np.int64)])
+        self._ids = np.concatenate([self._ids, ids.astype(np.uint32)])
+
+    def _learn(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        spaces = np.concatenate([[0], np.cumsum(data <= 32)])
+        plain = (data[starts] == 32) & (spaces[ends] - spaces[starts] == 1) & (ends - starts > 1) & (self._ranked is not None)
+        special = np.flatnonzero((data[:-1] == ord("<")) & (data[1:] == ord("|")))
+        plain &= np.searchsorted(special, starts) == np.searchsorted(special, ends)
+        raw = data.tobytes()
+        if plain.any():
+            joined = b"".join([raw[a:b] for a, b in zip(starts[plain].tolist(), ends[plain].tolist(), strict=True)])
+            ids = np.array(self._ranked.encode_ordinary(joined.decode("utf-8", "replace")), np.int64)
+            first = np.flatnonzero(self._after_space[ids])
+            self._add(hashes[plain], ids, np.diff(np.append(first, len(ids))))
+        odd = np.flatnonzero(~plain)
+        if len(odd):
+            chunks = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[odd].tolist(), ends[odd].tolist(), strict=True)]
+            encoded = [e.ids for e in self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+            self._add(hashes[odd], np.fromiter(chain.from_iterable(encoded), np.int64), np.array([len(ids) for ids in encoded]))
 
     def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in order, and the number per text."""
@@ -91,10 +121,9 @@ class ChunkTokenizer:
         hashes = mix(RollingHash(texts.data)(starts, ends) + (ends - starts).astype(np.uint64))
         different, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         keys = different.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self._slots]
-        if new:
-            raw = texts.data.tobytes()
-            self._learn([keys[i] for i in new], [raw[starts[k]:ends[k]].decode("utf-8", "replace") for k in first[new].tolist()])
+        new = first[[key not in self._slots for key in keys]]
+        if len(new):
+            self._learn(texts.data, hashes[new], starts[new], ends[new])
         slots = np.fromiter((self._slots[key] for key in keys), np.int64, len(keys))[which]
         lengths = self._offsets[slots + 1] - self._offsets[slots]
         before = np.cumsum(lengths) - lengths
@@ -115,7 +144,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = ChunkTokenizer(path)
-        for rows, texts in text_slices(batches):
+        for rows, texts in text_slices(batches, limit=2 * SLICE_BYTES):
             ids, counts = encode(texts)
             out: dict[str, list] = {name: [] for name in ("row", "piece", "start", "length", "ids_crc32", "token_ids")}
             for row, own in enumerate(np.split(ids, np.cumsum(counts)[:-1])):
