@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm.texts import documents
 from sluice.operators.joins import broadcast_if_small
-from sluice.session import DEFAULT_CONF, scratch_path
+from sluice.session import DEFAULT_CONF, scratch_path, session_settings, tidy_phases
 from sluice.sources.tables import read_table
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -62,14 +62,10 @@ def track_copies(marks: DataFrame, changes: str, checkpoint: str, trigger: dict
 
     def save(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")
-    spark = marks.sparkSession
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, DEFAULT_CONF[STATE_STORE])  # on disk, not in the heap
-    try:
+    on_disk = {STATE_STORE: DEFAULT_CONF[STATE_STORE]}
+    with session_settings(marks.sparkSession, on_disk):
         return (states.writeStream.outputMode("update").foreachBatch(save)
                 .option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "10 seconds"})).start())
-    finally:
-        spark.conf.set(STATE_STORE, before)
 
 
 def current_groups(spark: SparkSession, changes: str) -> DataFrame:
@@ -116,14 +112,20 @@ def _grouped(marks: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row for each different text, all columns kept."""
-    kept = exact_groups(docs).where("kept").select("doc_id", "group_size").checkpoint()
-    rows = docs.join(broadcast_if_small(kept.select("doc_id").distinct()), "doc_id", "left_semi").select(*docs.columns)
-    repeated = kept.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if not repeated.limit(1).count():
+    """``docs`` with one row for each different text, all columns kept.
+
+    Rows without ``doc_id`` cannot be told apart, so all of them stay.
+    """
+    with tidy_phases(docs.sparkSession):
+        groups = exact_groups(docs).where("doc_id is not null")
+        dropped = groups.where("not kept").select("doc_id").distinct().checkpoint()
+        repeated = groups.where("kept and group_size > 1").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+        again = repeated.limit(1).count() > 0
+    rows = docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(*docs.columns)
+    if not again:
         return rows
-    again = rows.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
-    return rows.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(again)
+    once = rows.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return rows.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
 
 
 def exact_duplicates_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:

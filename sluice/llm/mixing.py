@@ -15,17 +15,17 @@ steps and a lost task is simply repeated.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sluice.llm.quality_classifier import training_labels
 from sluice.llm.sparse import SparseRows, adagrad, labelled_rows
-from sluice.llm.texts import Texts, bag_of_words, documents, find_words, segment_sums, text_slices
-from sluice.operators.joins import broadcast_if_small
+from sluice.llm.texts import Texts, bag_of_words, choose_rows, documents, find_words, lists_of, mix, segment_sums, text_slices
 from sluice.session import checkpoint_root
 from sluice.sources.tables import read_table
 
@@ -35,9 +35,11 @@ LOW_QUALITY = "low quality"
 TARGETS = {"en": 0.45, "fr": 0.2, "de": 0.2, "es": 0.13, LOW_QUALITY: 0.02}
 STEPS = 40
 CLOSENESS = 0.002
+# How often one document is repeated at most.
+MOST = 4.0
 
 
-def word_features(rows: pa.RecordBatch, texts: Texts) -> SparseRows:
+def word_features(_: pa.RecordBatch | None, texts: Texts) -> SparseRows:
     """Hashed words with damped counts, each text scaled to length one."""
     buckets, occurrences, different = bag_of_words(texts, WORD_BUCKETS)
     value = np.log1p(occurrences)
@@ -69,15 +71,9 @@ class DomainClassifier:
         return _softmax(rows.dot(self._weights) + self._bias)
 
 
-def domain_shares(docs: DataFrame, model: DomainClassifier) -> DataFrame:
-    """``doc_id, tokens, shares``: white-space words and the probability of each domain, for every row."""
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches):
-            shares = model(word_features(rows, texts))
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": rows.column("doc_id"), "tokens": pa.array(find_words(texts).counts.astype(np.int64)),
-                "shares": pa.FixedSizeListArray.from_arrays(pa.array(shares.ravel()), shares.shape[1]).cast(pa.list_(pa.float64()))})
-    return documents(docs).mapInArrow(read, "doc_id long, tokens long, shares array<double>")
+def _share_columns(texts: Texts, shares: np.ndarray) -> dict[str, pa.Array]:
+    return {"tokens": pa.array(find_words(texts).counts.astype(np.int64)),
+            "shares": lists_of(shares.ravel(), np.full(len(texts), shares.shape[1]))}
 
 
 def _rates(shares: np.ndarray, errors: list[np.ndarray], closeness: float, most: float) -> tuple[np.ndarray, np.ndarray]:
@@ -94,24 +90,22 @@ def _matrix(batch: pa.RecordBatch, domains: int) -> np.ndarray:
     return batch.column("shares").flatten().to_numpy(zero_copy_only=False).reshape(-1, domains)
 
 
-def fit_rates(shares: DataFrame, targets: list[float], steps: int = STEPS, closeness: float = CLOSENESS,
-              most: float = 4.0) -> DataFrame:
-    """Add ``rate`` to rows of ``tokens, shares``.
+def fit_errors(shares: DataFrame, targets: list[float], steps: int = STEPS, closeness: float = CLOSENESS,
+               most: float = MOST) -> list[np.ndarray]:
+    """Run the descent over rows of ``tokens, shares`` and return each step's error per domain.
 
-    ``targets`` are shares of the input's tokens, in the order of ``shares``.
-    ``most`` bounds how often one document is repeated.
+    ``targets`` are parts of the input's tokens, in the order of ``shares``.
     """
     total = shares.agg(F.sum("tokens")).first()[0] or 0
     wanted, errors = np.asarray(targets, float), []
     names = [f"d{k}" for k in range(len(wanted))]
-
     for _ in range(steps if total else 0):
         past = list(errors)
 
         def sums(batches: Iterator[pa.RecordBatch], past: list[np.ndarray] = past) -> Iterator[pa.RecordBatch]:
             added = np.zeros(len(wanted))
             for batch in batches:
-                p = _matrix(batch, len(wanted))
+                p = batch.column("shares").flatten().to_numpy(zero_copy_only=False).reshape(-1, len(wanted))
                 added += (batch.column("tokens").to_numpy() * _rates(p, past, closeness, most)[1]) @ p
             yield pa.RecordBatch.from_pydict({name: pa.array([value]) for name, value in zip(names, added, strict=True)})
         expected = (shares.mapInArrow(sums, ", ".join(f"{name} double" for name in names))
@@ -119,36 +113,63 @@ def fit_rates(shares: DataFrame, targets: list[float], steps: int = STEPS, close
         errors.append(np.array(expected, float) / total - wanted)
         if np.abs(errors[-1]).max() < 1e-5:
             break
+    return errors
 
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rate, _ = _rates(_matrix(batch, len(wanted)), errors, closeness, most)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rate)], names=[*batch.schema.names, "rate"])
-    return shares.mapInArrow(finish, StructType(list(shares.schema)).add("rate", "double"))
 
+@dataclass
+class Mix:
+    """A fitted mix: it rates any document from its text alone."""
 
-def mix_documents(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS) -> DataFrame:
-    """``doc_id, tokens, shares, rate, copies`` for every row of ``docs``.
+    model: DomainClassifier
+    errors: list[np.ndarray]
+    closeness: float = CLOSENESS
+    most: float = MOST
 
-    ``labels`` has ``doc_id`` and the domain name as ``label``; names outside
-    ``targets`` are not used.  ``copies`` rounds the rate to a whole number, up
-    as often as its fraction says, by a hash of the id.  Null and empty texts
-    have no tokens: they follow the domains' base rates and change no total.
+    def rate(self, ids: pa.Array, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Domain shares, rate, and whole copies: the rate rounded up as often as its fraction says, by a hash of the id."""
+        shares = self.model(word_features(None, texts))
+        rate, _ = _rates(shares, self.errors, self.closeness, self.most)
+        keys = pc.fill_null(ids, 0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+        chance = (mix(keys + np.uint64(1)) >> np.uint64(11)) / 2.0**53
+        return shares, rate, (np.floor(rate) + (chance < rate % 1)).astype(np.int32)
+
+
+def fit_mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS) -> Mix:
+    """Learn domains from ``labels`` (``doc_id`` and the domain's name as ``label``), then fit rates over all ``docs``.
+
+    Names outside ``targets`` are not used.
     """
     checkpoint_root(docs.sparkSession)
     domains = list(targets)
-    rows, names = labelled_rows(documents(docs), labels.where(F.col("label").isin(domains)), word_features)
-    shares = domain_shares(docs, DomainClassifier(rows, names, domains)).checkpoint()
-    chance = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("copies")), F.lit(1 << 20)) / F.lit(1 << 20)
-    return (fit_rates(shares, [targets[d] for d in domains])
-            .withColumn("copies", (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("long")).cast("int")))
+    docs = documents(docs)
+    rows, names = labelled_rows(docs, labels.where(F.col("label").isin(domains)), word_features)
+    model = DomainClassifier(rows, names, domains)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in text_slices(batches):
+            yield pa.RecordBatch.from_pydict(_share_columns(texts, model(word_features(None, texts))))
+    shares = docs.mapInArrow(read, "tokens long, shares array<double>").checkpoint()
+    return Mix(model, fit_errors(shares, [targets[d] for d in domains]))
+
+
+def mixed_rates(docs: DataFrame, fitted: Mix) -> DataFrame:
+    """``doc_id, tokens, shares, rate, copies`` for every row of ``docs``.
+
+    Null and empty texts have no tokens: they follow the domains' base rates and change no total.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in text_slices(batches):
+            shares, rate, copies = fitted.rate(rows.column("doc_id"), texts)
+            yield pa.RecordBatch.from_pydict({"doc_id": rows.column("doc_id"), **_share_columns(texts, shares),
+                                              "rate": pa.array(rate), "copies": pa.array(copies)})
+    return documents(docs).mapInArrow(read, "doc_id long, tokens long, shares array<double>, rate double, copies int")
 
 
-def apply_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """``docs`` with each row as often as its ``copies`` say; rows at zero go."""
-    copies = mix.where("doc_id is not null").groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    return (docs.join(broadcast_if_small(copies), "doc_id")
-            .withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))
+def apply_mix(docs: DataFrame, fitted: Mix) -> DataFrame:
+    """``docs`` with each row as often as its copies say, all columns kept; rows at zero go."""
+    def repeat(rows: pa.RecordBatch, texts: Texts) -> np.ndarray:
+        return np.repeat(np.arange(len(texts)), fitted.rate(rows.column("doc_id"), texts)[2])
+    return choose_rows(docs, repeat)
 
 
 def domain_labels(docs: DataFrame, quality: DataFrame) -> DataFrame:
@@ -160,5 +181,5 @@ def domain_labels(docs: DataFrame, quality: DataFrame) -> DataFrame:
 def mixed_documents_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often to use each document so that domains reach their target shares of all tokens."""
     docs = read_table(spark, base_dir, "documents")
-    mix = mix_documents(docs, domain_labels(docs, training_labels(spark, base_dir, "quality")))
-    return mix.select("doc_id", "tokens", F.map_from_arrays(F.array(*map(F.lit, TARGETS)), "shares").alias("domains"), "rate", "copies")
+    fitted = fit_mix(docs, domain_labels(docs, training_labels(spark, base_dir, "quality")))
+    return mixed_rates(docs, fitted).select("doc_id", "tokens", F.map_from_arrays(F.array(*map(F.lit, TARGETS)), "shares").alias("domains"), "rate", "copies")

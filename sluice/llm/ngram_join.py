@@ -4,9 +4,10 @@ Two documents link when the Jaccard similarity of their sets of word n-grams
 reaches a threshold; documents reachable through links form one component.
 The join is exact and runs in three steps:
 
-1. *Lonely documents go early.*  A document that shares too few n-grams with
-   any different set cannot link.  One grouped aggregate over a fixed fraction
-   of the n-gram space (the same for every document) proves that for most.
+1. *Lonely documents go early.*  A document with too many n-grams that no other
+   set holds cannot link.  One grouped aggregate over a fixed fraction of the
+   n-gram space (the same for every document) proves that for most, and one
+   over the whole sets of the rest for more.
 2. *Blocks.*  The n-grams of the others are ordered from rare to frequent.
    Linked sets must meet in a short prefix of that order, so connected
    components over prefixes give blocks that no link leaves.
@@ -34,7 +35,7 @@ from pyspark.sql import functions as F
 from sluice.llm.texts import LOWER, RollingHash, documents, find_words, lists_of, mix, text_slices
 from sluice.operators.graph import connected_components
 from sluice.operators.joins import broadcast_if_small
-from sluice.session import checkpoint_root
+from sluice.session import checkpoint_root, tidy_phases
 from sluice.sources.tables import read_table
 
 NGRAM = 5
@@ -218,6 +219,18 @@ def link_sets(stored: list[np.ndarray], probes: list[np.ndarray] | None = None,
     return links
 
 
+def _sociable(sets: DataFrame, grams: DataFrame, threshold: Fraction) -> DataFrame:
+    """The rows of ``sets`` (``id, size``) that may link, judged by any fixed part of the n-gram space.
+
+    A set that links has at most ``(1 - threshold) * size`` n-grams that its
+    partner lacks, so one with more that no other set holds at all is alone.
+    """
+    own = (grams.groupBy("gram").agg(F.min("id").alias("id"), F.max("id").alias("other")).where("id = other")
+           .groupBy("id").agg(F.count(F.lit(1)).alias("own")))
+    spare = threshold.denominator - threshold.numerator
+    return sets.join(own, "id", "left").where(F.coalesce("own", F.lit(0)) * threshold.denominator <= F.col("size") * spare)
+
+
 def _join_shards(rows: DataFrame, keys: list[str], threshold: Fraction) -> DataFrame:
     """Links within each group of ``keys``: among its stored sets, or between them and its probes if it has any."""
     numerator, denominator = threshold.numerator, threshold.denominator
@@ -296,21 +309,22 @@ def ngram_components(docs: DataFrame, n: int = NGRAM, threshold: Fraction = THRE
     """
     checkpoint_root(docs.sparkSession)
     docs = documents(docs).where("doc_id is not null")
-    members = _sketches(docs, n, None).checkpoint()
-    classes = members.where("n_shingles > 0").groupBy("key", "key2").agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("size"))
-    probe = _sketches(docs, n, share).select("key", F.explode("grams").alias("gram"))
-    own = (probe.groupBy("gram").agg(F.min("key").alias("key"), F.max("key").alias("other")).where("key = other")
-           .groupBy("key").agg(F.count(F.lit(1)).alias("own")))
-    far = threshold.denominator - threshold.numerator
-    candidates = (classes.join(own, "key", "left")
-                  .where(F.coalesce("own", F.lit(0)) * threshold.denominator <= F.col("size") * far)
-                  .select(F.col("first").alias("doc_id"), F.col("key").alias("id")).checkpoint())
-    sets = (_sets(docs.join(broadcast_if_small(candidates.select("doc_id")), "doc_id", "left_semi"), n)
-            .join(candidates, "id", "left_semi").groupBy("id").agg(F.first("grams").alias("grams")).checkpoint())
-    linked = connected_components(_links(sets, threshold)).select(F.col("node").alias("key"), "component")
-    classes = classes.join(linked, "key", "left").withColumn("component", F.coalesce("component", "key"))
-    smallest = classes.groupBy("component").agg(F.min("first").alias("component_id"))
-    labels = classes.join(smallest, "component").select("key", "key2", "component_id")
+    with tidy_phases(docs.sparkSession):
+        members = _sketches(docs, n, None).checkpoint()
+        classes = (members.where("n_shingles > 0").groupBy("key", "key2")
+                   .agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("size")))
+        probe = _sketches(docs, n, share).select(F.col("key").alias("id"), F.explode("grams").alias("gram"))
+        candidates = (_sociable(classes.withColumn("id", F.col("key")), probe, threshold)
+                      .select(F.col("first").alias("doc_id"), "id").checkpoint())
+        sets = (_sets(docs.join(broadcast_if_small(candidates.select("doc_id")), "doc_id", "left_semi"), n)
+                .join(candidates, "id", "left_semi").groupBy("id").agg(F.first("grams").alias("grams")).checkpoint())
+        sizes = sets.select("id", F.size("grams").alias("size"))
+        close = _sociable(sizes, sets.select("id", F.explode("grams").alias("gram")), threshold).select("id").checkpoint()
+        sets = sets.join(broadcast_if_small(close), "id", "left_semi").checkpoint()
+        linked = connected_components(_links(sets, threshold)).select(F.col("node").alias("key"), "component")
+        classes = classes.join(linked, "key", "left").withColumn("component", F.coalesce("component", "key"))
+        smallest = classes.groupBy("component").agg(F.min("first").alias("component_id"))
+        labels = classes.join(smallest, "component").select("key", "key2", "component_id").checkpoint()
     return (members.join(labels, ["key", "key2"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 

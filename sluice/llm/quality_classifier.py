@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.sparse import SparseRows, adagrad, labelled_rows, sigmoid
-from sluice.llm.texts import Texts, bag_of_words, documents, find_words, segment_sums, text_slices
+from sluice.llm.texts import Texts, bag_of_words, choose_rows, documents, find_words, segment_sums, text_slices
 from sluice.sources.tables import read_table
 
 WORD_BUCKETS = 1 << 14
@@ -103,9 +103,12 @@ class FactorisationMachine:
         return sigmoid(self._margin(rows, rows.dot(self.vectors)))
 
 
-def _rows(docs: DataFrame, more: dict[str, Column] | None = None) -> DataFrame:
-    length = F.col("n_chars").cast("double") if "n_chars" in docs.columns else F.lit(None).cast("double")
-    return documents(docs, n_chars=length, **(more or {}))
+def _recorded_length(docs: DataFrame) -> Column:
+    return F.col("n_chars").cast("double") if "n_chars" in docs.columns else F.lit(None).cast("double")
+
+
+def _rows(docs: DataFrame) -> DataFrame:
+    return documents(docs, n_chars=_recorded_length(docs))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> FactorisationMachine:
@@ -116,15 +119,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> FactorisationMachine:
 
 def accepted(docs: DataFrame, model: FactorisationMachine, threshold: float = ACCEPT) -> DataFrame:
     """The rows of ``docs`` that score at least ``threshold``, with all their columns."""
-    schema = docs.schema
-    own = [f"_own{i}" for i in range(len(schema))]
-    rows = _rows(docs, {name: F.col(field.name) for name, field in zip(own, schema, strict=True)})
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches):
-            good = rows.filter(pa.array(model.score(quality_features(rows, texts)) >= threshold))
-            yield pa.RecordBatch.from_arrays([good.column(name) for name in own], names=[field.name for field in schema])
-    return rows.mapInArrow(choose, schema)
+    def good(rows: pa.RecordBatch, texts: Texts) -> np.ndarray:
+        return np.flatnonzero(model.score(quality_features(rows, texts)) >= threshold)
+    return choose_rows(docs, good, n_chars=_recorded_length(docs))
 
 
 def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:

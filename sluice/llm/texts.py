@@ -9,7 +9,7 @@ costs two look-ups whatever its length.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -141,6 +141,22 @@ def documents(df: DataFrame, **more: Column) -> DataFrame:
                      *(value.alias(name) for name, value in more.items()))
 
 
+def choose_rows(df: DataFrame, choose: Callable[[pa.RecordBatch, Texts], np.ndarray], **more: Column) -> DataFrame:
+    """The rows of ``df`` whose numbers ``choose`` returns for each batch, any number of times, with all their columns.
+
+    ``choose`` reads ``doc_id``, ``text`` and the columns in ``more``.
+    """
+    schema = df.schema
+    own = [f"_own{i}" for i in range(len(schema))]
+    rows = documents(df, **more, **{name: df[field.name] for name, field in zip(own, schema, strict=True)})
+
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in text_slices(batches):
+            chosen = batch.take(pa.array(choose(batch, texts), pa.int64()))
+            yield pa.RecordBatch.from_arrays([chosen.column(name) for name in own], names=[field.name for field in schema])
+    return rows.mapInArrow(take, schema)
+
+
 def bag_of_words(texts: Texts, buckets: int, separators: np.ndarray = NOT_LETTERS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashed lower-case words of each text: bucket, occurrences, and the number of distinct buckets per text."""
     words = find_words(texts, separators)
