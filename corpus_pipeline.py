@@ -36,7 +36,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or left out so that domains reach their target shares of tokens."""
     labels = mixing.domain_labels(docs, quality_classifier.training_labels(spark, sf_dir, "quality"))
-    return mixing.apply_mix(docs, mixing.mix_documents(docs, labels))
+    return mixing.apply_mix(docs, mixing.fit_mix(docs, labels))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
