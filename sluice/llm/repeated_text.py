@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm.texts import SLICE_BYTES, RollingHash, Texts, documents, lists_of, mix, text_slices
 from sluice.operators.joins import broadcast_if_small
-from sluice.session import checkpoint_root, tidy_phases
+from sluice.session import checkpoint_root, scratch_path, tidy_phases
 from sluice.sources.tables import read_table
 
 LENGTH = 50
@@ -82,11 +82,12 @@ def settle(runs: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], np.ndarr
 
 
 def _anchored_runs(docs: DataFrame, buckets: int) -> DataFrame:
-    """Runs by bucket of their anchor.  Those settled within a slice of documents are in bucket -1 and travel no further."""
+    """Runs dealt by their anchor.  Those settled within a slice of documents go by document instead, marked by a negative offset."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches, limit=2 * SLICE_BYTES):
             runs, covered = settle(find_runs(texts, rows.column("doc_id").to_numpy()))
-            bucket = np.where(covered, -1, (runs["anchor"].view(np.uint64) >> np.uint64(20)) % np.uint64(buckets))
+            runs["offset"] = np.where(covered, -1, runs["offset"])
+            bucket = np.where(covered, mix(runs["doc"]), runs["anchor"].view(np.uint64) >> np.uint64(20)) % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
             named, counts = np.unique(bucket[order], return_counts=True)
             kinds = {"anchor": np.int64, "run": np.int64, "doc": np.int64}
@@ -102,17 +103,22 @@ def _flat(table: pa.Table, names: list[str]) -> dict[str, np.ndarray]:
 
 def _settle_bucket(table: pa.Table) -> pa.Table:
     """Covered runs of one bucket, with a null anchor, and the different runs that share an anchor with another document's."""
-    runs, covered = settle(_flat(table, _RUN))
+    runs = _flat(table, _RUN)
+    done = runs["offset"] < 0
+    settled = {name: values[done] for name, values in runs.items()}
+    runs, covered = settle({name: values[~done] for name, values in runs.items()})
     anchor = runs["anchor"]
-    _, which, = np.unique(anchor, return_inverse=True)
+    _, which = np.unique(anchor, return_inverse=True)
     low = np.full(which.max(initial=-1) + 1, np.iinfo(np.int64).max)
     high = np.full(len(low), np.iinfo(np.int64).min)
     np.minimum.at(low, which, runs["doc"])
     np.maximum.at(high, which, np.where(covered, np.iinfo(np.int64).min, runs["doc"]))
     asked = ~covered & (low < high)[which]
     kept = covered | asked
-    return pa.table({"doc": runs["doc"][kept], "start": runs["start"][kept].astype(np.int32), "size": runs["size"][kept].astype(np.int32),
-                     "anchor": pa.array(anchor[kept], mask=covered[kept]), "offset": runs["offset"][kept].astype(np.int32)})
+    out = {name: np.concatenate([settled[name], values[kept]]) for name, values in runs.items()}
+    known = np.concatenate([np.ones(int(done.sum()), dtype=bool), covered[kept]])
+    return pa.table({"doc": out["doc"], "start": out["start"].astype(np.int32), "size": out["size"].astype(np.int32),
+                     "anchor": pa.array(out["anchor"], mask=known), "offset": out["offset"].astype(np.int32)})
 
 
 class SuffixOrder:
@@ -224,20 +230,44 @@ def _run_texts(docs: DataFrame, asked: DataFrame, buckets: int) -> DataFrame:
             .mapInArrow(cut, "bucket int, doc long, start int, size int, offset int, anchor long, content binary"))
 
 
+def _merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the spans of each document that overlap or touch."""
+    for batch in batches:
+        spans = batch.column("spans")
+        counts = pa.compute.list_value_length(spans).to_numpy(zero_copy_only=False).astype(np.int64)
+        flat = spans.flatten()
+        row = np.repeat(np.arange(len(batch)), counts)
+        # Rows are laid end to end, far enough apart that spans of two never touch.
+        shift = row * (np.int64(1) << 32)
+        start = flat.field("start").to_numpy() + shift
+        end = start + flat.field("size").to_numpy()
+        order = np.argsort(start, kind="stable")
+        start, reach = start[order], np.maximum.accumulate(end[order])
+        new = np.ones(len(start), dtype=bool)
+        new[1:] = start[1:] > reach[:-1]
+        first = np.flatnonzero(new)
+        last = np.append(first[1:], len(start)) - 1
+        own = start[first] >> 32
+        merged = pa.StructArray.from_arrays(
+            [pa.array((start[first] & 0xFFFFFFFF).astype(np.int32)), pa.array((reach[last] - start[first]).astype(np.int32))], names=["start", "size"])
+        offsets = np.concatenate([[0], np.cumsum(np.bincount(own, minlength=len(batch)))]).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets), merged)], names=["doc_id", "spans"])
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id, spans``: covered stretches (``start``, ``size`` in bytes, may overlap) of each document that has any."""
+    """``doc_id, spans``: stretches to remove (``start``, ``size`` in bytes) of each document that has any."""
     spark = docs.sparkSession
     checkpoint_root(spark)
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = documents(docs).where("doc_id is not null")
     with tidy_phases(spark):
-        runs = _anchored_runs(docs, buckets).checkpoint()
-        local = (runs.where("bucket = -1").select(F.explode(F.arrays_zip("doc", "start", "size")).alias("s")).select("s.*")
-                 .withColumn("anchor", F.lit(None).cast("long")).withColumn("offset", F.lit(0)))
-        found = runs.where("bucket >= 0").groupBy("bucket").applyInArrow(_settle_bucket, _FOUND).checkpoint()
-        sorted_ = (_run_texts(docs, found.where("anchor is not null"), buckets).groupBy("bucket").applyInArrow(_sort_bucket, _FOUND))
-        covered = local.unionByName(found.where("anchor is null")).unionByName(sorted_)
-        return (covered.groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(F.struct("start", "size")).alias("spans")).checkpoint())
+        settled = scratch_path(spark, "repeated-text")
+        _anchored_runs(docs, buckets).groupBy("bucket").applyInArrow(_settle_bucket, _FOUND).write.parquet(settled)
+        found = spark.read.parquet(settled)
+        compared = _run_texts(docs, found.where("anchor is not null"), buckets).groupBy("bucket").applyInArrow(_sort_bucket, _FOUND)
+        spans = (found.where("anchor is null").unionByName(compared).groupBy(F.col("doc").alias("doc_id"))
+                 .agg(F.collect_list(F.struct("start", "size")).alias("spans")))
+        return spans.mapInArrow(_merge_spans, "doc_id long, spans array<struct<start: int, size: int>>").checkpoint()
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
