@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from sluice.plans import batch_jobs
 from sluice.session import build_session
+from sluice.sources.files import ANY_AGE
 from sluice.sources.messages import Topic
 from sluice.streaming import jobs
 from sluice.streaming.sinks import UpsertTable
@@ -108,12 +109,12 @@ def parser() -> argparse.ArgumentParser:
     p = sub.add_parser("files-to-topic")
     _stream_common(p, "--file-pattern")
     p.add_argument("--output-topic", required=True)
-    p.add_argument("--max-file-age")
+    p.add_argument("--max-file-age", default=ANY_AGE)
     p = sub.add_parser("stream-file-store-profit")
     _stream_common(p, "--file-pattern")
     p.add_argument("--table", required=True)
     p.add_argument("--quarantine", required=True)
-    p.add_argument("--max-file-age")
+    p.add_argument("--max-file-age", default=ANY_AGE)
     return top
 
 

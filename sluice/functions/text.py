@@ -23,10 +23,10 @@ ASCII_SPACE = " \t\n\r\x0b\x0c"
 _BOM_LATIN1 = "ï»¿"
 
 # A 64-bit integer as text: optional surrounding spaces, optional sign, digits.
-_LONG_TEXT = r"^ *[+-]?[0-9]+ *$"
+_LONG_TEXT = r"^ *[+-]?[0-9]+ *\z"
 
 # A calendar date written d-MM-yyyy: one- or two-digit day, two-digit month, four-digit year.
-_DMY_TEXT = r"^[0-9]{1,2}-[0-9]{2}-[0-9]{4}$"
+_DMY_TEXT = r"^[0-9]{1,2}-[0-9]{2}-[0-9]{4}\z"
 
 
 def _col(c: Column | str) -> Column:

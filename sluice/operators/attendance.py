@@ -33,7 +33,7 @@ BAD_DAY = "bad_day"
 
 RECORD_COLUMNS = ["path", "line_no", "employee_id", "name", "dept_id", "dept", "day"]
 
-_DEPT_ID_TEXT = r"^[+-]?[0-9]+$"
+_DEPT_ID_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def split_attendance(lines: DataFrame) -> DataFrame:

@@ -81,13 +81,13 @@ def sale_quarantine(messages: DataFrame) -> DataFrame:
 
 
 def kept_city_sales(messages: DataFrame, cities: Sequence[str] = DEFAULT_CITIES) -> DataFrame:
-    """Messages whose second field is one of ``cities``, classified (not de-duplicated).
+    """Messages whose second field is one of ``cities``, classified (not de-duplicated), without header lines.
 
     Other cities are never validated, as the city test runs first.
     """
     located = with_location(messages, "payload")
     kept = located.where(F.col("location").isin(list(cities))).select(*messages.columns)
-    return parse_sale_text(kept, "payload")
+    return parse_sale_text(kept, "payload").where(~F.col("is_header"))
 
 
 def city_sale_rows(messages: DataFrame, cities: Sequence[str] = DEFAULT_CITIES) -> DataFrame:

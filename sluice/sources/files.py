@@ -21,21 +21,8 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
                                         F.col("value").alias("line"))
 
 
-def watch_text_lines(spark: SparkSession, pattern: str, max_files_per_trigger: int | None = None,
-                     max_file_age: str | None = None) -> DataFrame:
-    """Stream of the lines of each new file matching ``pattern``: ``path, line``.
-
-    Each file is read once; the set of files already read lives in the query
-    checkpoint, so a restart neither re-reads nor skips files.
-    """
-    reader = spark.readStream.format("text")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if max_file_age:
-        reader = reader.option("maxFileAge", max_file_age)
-    return reader.load(pattern).select(F.col("_metadata.file_path").alias("path"),
-                                       F.col("value").alias("line"))
-
+# A file is new until it has been read, however old its time stamp is.
+ANY_AGE = "36500d"
 
 # Columns of Spark's binary-file source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -51,13 +38,16 @@ def read_whole_files(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def watch_whole_files(spark: SparkSession, pattern: str, max_files_per_trigger: int | None = None,
-                      max_file_age: str | None = None) -> DataFrame:
-    """Stream of each new file matching ``pattern``, read once at first sight."""
+                      max_file_age: str = ANY_AGE) -> DataFrame:
+    """Stream of each new file matching ``pattern``, read once at first sight.
+
+    ``max_file_age`` leaves out files that are this much older than the newest
+    one seen, and lets the checkpoint forget their names.
+    """
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if max_file_age:
-        reader = reader.option("maxFileAge", max_file_age)
+    reader = reader.option("maxFileAge", max_file_age)
     return _whole_files(reader.load(pattern))
 
 
@@ -66,14 +56,3 @@ def write_text_lines(df: DataFrame, column: str, output_dir: str, overwrite: boo
     writer = df.select(F.col(column).alias("value")).write
     writer = writer.mode("overwrite" if overwrite else "errorifexists")
     writer.text(output_dir)
-
-
-def read_data_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of each file at ``path`` except its first (a header), unparsed: ``line``.
-
-    Uses the CSV reader with a field separator that never occurs, so each
-    line stays one value; blank lines are skipped, as the CSV reader does.
-    """
-    return (spark.read.csv(path, schema="line string", header=True, sep="\x1f", quote="", escape="",
-                           ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-            .where(F.col("line").isNotNull()))

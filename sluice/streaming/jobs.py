@@ -8,9 +8,9 @@ repeats input.  Outputs are exactly-once: the Parquet file sink commits each
 batch's files in its log, and ``foreachBatch`` outputs overwrite their own
 ``batch_id`` partition.
 
-De-duplication keeps each message id for ``dedup_delay`` of processing time
-after it was first seen (a bounded state), whatever order messages arrive
-in; size it to the longest gap between a message and its redelivery.
+De-duplication remembers every message id, on disk, so a copy is recognised
+after any pause and in any order.  ``dedup_delay`` bounds that memory for
+brokers that promise no redelivery beyond it.
 """
 
 from __future__ import annotations
@@ -33,12 +33,10 @@ from sluice.plans.sales_reports import (
     classify_messages,
     kept_city_sales,
 )
-from sluice.sources.files import watch_whole_files
-from sluice.sources.messages import Topic, publish_stream, subscribe
+from sluice.sources.files import ANY_AGE, watch_whole_files
+from sluice.sources.messages import Topic, publish, publish_stream, subscribe
 from sluice.streaming.sinks import ChangeLog, UpsertTable
 
-# How long (in processing time) a message id is remembered for de-duplication.
-DEFAULT_DEDUP_DELAY = "1 day"
 WINDOW_KEYS = ["store_id", "window_start"]
 
 
@@ -46,15 +44,15 @@ def _trigger(trigger: dict | None) -> dict:
     return trigger or {"processingTime": "10 seconds"}
 
 
-def deduplicate(messages: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """One row per message_id, remembering each id for ``delay`` of processing time.
+def deduplicate(messages: DataFrame, delay: str | None = None) -> DataFrame:
+    """One row per message_id, in any arrival order.
 
-    The watermark runs on the micro-batch time at which a row is seen, not on
-    any time in the data, so no row is ever late: first deliveries pass in
-    any arrival order, and a copy is recognised as long as it arrives within
-    ``delay`` of the first sighting of its id.  The state holds only the ids
-    seen during the last ``delay``.
+    Ids are remembered for good, or for ``delay`` of processing time after the
+    first sighting.  A job that stops for longer than ``delay`` forgets ids
+    whose copies may still wait in its backlog.
     """
+    if delay is None:
+        return messages.dropDuplicates(["message_id"])
     seen = messages.withColumn("_seen_at", F.current_timestamp())
     return seen.withWatermark("_seen_at", delay).dropDuplicatesWithinWatermark(["message_id"]).drop("_seen_at")
 
@@ -73,7 +71,7 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict | None, output_mode: st
 # ---------------------------------------------------------------- message jobs
 
 def message_dedup(spark: SparkSession, source: Topic, sink: Topic, checkpoint: str,
-                  trigger: dict | None = None, dedup_delay: str = DEFAULT_DEDUP_DELAY,
+                  trigger: dict | None = None, dedup_delay: str | None = None,
                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Pass each message of ``source`` to ``sink`` once, payload unchanged."""
     once = deduplicate(subscribe(spark, source, max_files_per_trigger), dedup_delay)
@@ -81,14 +79,14 @@ def message_dedup(spark: SparkSession, source: Topic, sink: Topic, checkpoint: s
 
 
 def topic_relay(spark: SparkSession, source: Topic, sink: Topic, checkpoint: str,
-                trigger: dict | None = None, dedup_delay: str = DEFAULT_DEDUP_DELAY,
+                trigger: dict | None = None, dedup_delay: str | None = None,
                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Relay every message once; the output message id is the source message id."""
     return message_dedup(spark, source, sink, checkpoint, trigger, dedup_delay, max_files_per_trigger)
 
 
 def sales_to_table(spark: SparkSession, source: Topic, table_path: str, quarantine_path: str,
-                   checkpoint: str, trigger: dict | None = None, dedup_delay: str = DEFAULT_DEDUP_DELAY,
+                   checkpoint: str, trigger: dict | None = None, dedup_delay: str | None = None,
                    max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append each valid sale once to ``table_path``; bad messages go to ``quarantine_path``."""
     classified = classify_messages(subscribe(spark, source, max_files_per_trigger))
@@ -146,20 +144,24 @@ def sliding_store_profit_stream(spark: SparkSession, source: Topic, sink: Topic,
     after its own publish time (e.g. milliseconds read as seconds) would move
     the watermark into the future and close every window, so it is left out
     (see :func:`sluice.plans.sales_reports.implausible_event_times`).  Sales later than ``lateness``
-    behind the highest event time seen are dropped, and so are redelivered
-    copies.
+    behind the end of a window are missing from it alone; windows that are still
+    open get them.  Redelivered copies count once.
     """
     sales = city_sales_stream(subscribe(spark, source, max_files_per_trigger), cities)
     sales = sales.where(F.col("unix_ts") <= F.unix_seconds("publish_ts") + max_ahead_s)
-    once = sales.withWatermark("event_ts", lateness).dropDuplicatesWithinWatermark(["message_id"])
-    totals = _windowed(once, size, slide)
+    # Copies fall into the same windows, so each window removes its own.
+    window = F.window("event_ts", f"{size} seconds", f"{slide} seconds")
+    once = (sales.withWatermark("event_ts", lateness).groupBy(window.alias("window"), "store_id", "message_id")
+            .agg(F.max("profit").alias("profit")))
+    totals = (once.groupBy("window", "store_id").agg(F.sum("profit").alias("profit"))
+              .select("store_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "profit"))
     return publish_stream(_rendered(totals), sink, checkpoint, _trigger(trigger))
 
 
 def store_profit_totals_stream(spark: SparkSession, source: Topic, table_path: str, checkpoint: str,
                                sink: Topic | None = None, cities: Sequence[str] = DEFAULT_CITIES,
                                size: int = 30, slide: int = 10, trigger: dict | None = None,
-                               dedup_delay: str = DEFAULT_DEDUP_DELAY,
+                               dedup_delay: str | None = None,
                                max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running window totals that drop no late sale, upserted into ``table_path``.
 
@@ -178,7 +180,10 @@ def store_profit_totals_stream(spark: SparkSession, source: Topic, table_path: s
         batch.persist()  # two outputs from one micro-batch
         table.write(batch, batch_id)
         rendered = _rendered(batch).withColumn("message_id", F.concat_ws("|", "message_id", F.lit(str(batch_id))))
-        ChangeLog(sink.location).write(rendered, batch_id)
+        if sink.format == "parquet":
+            ChangeLog(sink.location).write(rendered, batch_id)  # a replayed batch replaces its own messages
+        else:
+            publish(rendered, sink)
         batch.unpersist()
 
     return _start(totals, checkpoint, trigger, output_mode="update", fn=write)
@@ -186,7 +191,7 @@ def store_profit_totals_stream(spark: SparkSession, source: Topic, table_path: s
 
 def city_quarantine_stream(spark: SparkSession, source: Topic, quarantine_path: str, checkpoint: str,
                            cities: Sequence[str] = DEFAULT_CITIES, trigger: dict | None = None,
-                           dedup_delay: str = DEFAULT_DEDUP_DELAY,
+                           dedup_delay: str | None = None,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append the bad messages of the city window jobs to ``quarantine_path``, once each.
 
@@ -218,7 +223,7 @@ def early_store_profit(spark: SparkSession, source: Topic, table_path: str, chec
 
 def store_profit_increments(spark: SparkSession, source: Topic, log_path: str, checkpoint: str,
                             cities: Sequence[str] = DEFAULT_CITIES, size: int = 30, slide: int = 10,
-                            trigger: dict | None = None, dedup_delay: str = DEFAULT_DEDUP_DELAY,
+                            trigger: dict | None = None, dedup_delay: str | None = None,
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Per micro-batch and window, the profit of the sales that arrived in that batch.
 
@@ -246,7 +251,7 @@ COUNT_OUTPUT = "store_id string, window_start long, window_end long, profit long
 def count_triggered_profit(spark: SparkSession, source: Topic, sink_path: str, checkpoint: str,
                            n: int = 2, cities: Sequence[str] = DEFAULT_CITIES, size: int = 30,
                            slide: int = 10, trigger: dict | None = None,
-                           dedup_delay: str = DEFAULT_DEDUP_DELAY,
+                           dedup_delay: str | None = None,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Emit a window's running profit once ``n`` new sales have arrived for it.
 
@@ -282,7 +287,7 @@ def count_triggered_profit(spark: SparkSession, source: Topic, sink_path: str, c
 
 def files_to_topic(spark: SparkSession, folder_pattern: str, sink: Topic, checkpoint: str,
                    poll: str = "600 seconds", trigger: dict | None = None,
-                   max_files_per_trigger: int | None = None, max_file_age: str | None = None) -> StreamingQuery:
+                   max_files_per_trigger: int | None = None, max_file_age: str = ANY_AGE) -> StreamingQuery:
     """Publish every line of each new file matching ``folder_pattern`` as one message.
 
     Files are polled every ``poll``; each path is read once, at first sight,
@@ -299,7 +304,7 @@ def stream_file_store_profit(spark: SparkSession, folder_pattern: str, table_pat
                              quarantine_path: str, checkpoint: str, cities: Sequence[str] = DEFAULT_CITIES,
                              size: int = 30, slide: int = 10, trigger: dict | None = None,
                              max_files_per_trigger: int | None = None,
-                             max_file_age: str | None = None) -> list[StreamingQuery]:
+                             max_file_age: str = ANY_AGE) -> list[StreamingQuery]:
     """Window totals over newly landed export files, each file counted once.
 
     Returns two queries: the totals upserted into ``table_path`` and the bad

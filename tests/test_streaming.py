@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sluice.plans import file_reports as FR
 from sluice.plans import sales_reports as S
-from sluice.sources.messages import Topic, read_topic
+from sluice.sources.messages import MESSAGE_SCHEMA, Topic, read_topic
 from sluice.sources.tables import SALE_MESSAGES, table_path
 from sluice.streaming import jobs
 from tests.test_files import FILES
@@ -156,9 +157,8 @@ def test_folder_watch_reads_each_path_once(spark, workdir):
     laters = [f for f in FILES if f not in firsts]
     for batch in (firsts, laters):
         _land_files(root, batch)
-        for q in [jobs.files_to_topic(spark, pattern, sink, f"{workdir}/cp1", trigger=NOW, max_file_age="3650d")] + \
-                jobs.stream_file_store_profit(spark, pattern, table, f"{workdir}/q", f"{workdir}/cp2", trigger=NOW,
-                                              max_file_age="3650d"):
+        for q in [jobs.files_to_topic(spark, pattern, sink, f"{workdir}/cp1", trigger=NOW)] + \
+                jobs.stream_file_store_profit(spark, pattern, table, f"{workdir}/q", f"{workdir}/cp2", trigger=NOW):
             q.awaitTermination()
             assert q.exception() is None
     files = spark.createDataFrame([(p, t, bytearray(c)) for p, t, c in FILES],
@@ -191,3 +191,49 @@ def test_upsert_table_compaction_keeps_the_latest_rows(spark, workdir):
     assert sorted(tuple(r) for r in table.read(spark).collect()) == before == [("a", 5), ("b", 2)]
     table.write(spark.createDataFrame([("b", 7)], "k string, v bigint"), 2)
     assert sorted(tuple(r) for r in table.read(spark).collect()) == [("a", 5), ("b", 7)]
+
+
+def _message(number: int, store: str, profit: int, event: int) -> tuple:
+    # Made-up sale: one piece bought at 10.
+    payload = f"{store},Mumbai,PR_1,toys,1,10,{10 + profit},{event}".encode()
+    return str(number), dt.datetime.fromtimestamp(event, dt.timezone.utc), bytearray(payload)
+
+
+def _deliver(spark, folder: str, rows: list[tuple]) -> None:
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_closing_windows_keep_on_time_sales(spark, workdir):
+    """With no lateness allowed, only windows that have ended miss a sale, and a copy counts once."""
+    start = 1_770_000_000
+    source, out = Topic(f"{workdir}/in"), Topic(f"{workdir}/out")
+    deliveries = [[_message(1, "STR_1", 5, start + 20)], [_message(2, "STR_1", 7, start + 12), _message(1, "STR_1", 5, start + 20)],
+                  [_message(3, "STR_1", 1, start + 1000)], [_message(4, "STR_1", 1, start + 2000)]]
+    for rows in deliveries:
+        _deliver(spark, source.location, rows)
+        jobs.sliding_store_profit_stream(spark, source, out, f"{workdir}/cp", trigger=NOW).awaitTermination()
+    got = {r.message_id.split("|")[1]: bytes(r.payload).decode() for r in read_topic(spark, out).collect()}
+    both = [text for text in got.values() if text == "('STR_1', 12)"]
+    assert len(both) == 2, got  # windows from 0 and 10 s hold both sales; the one from 20 s holds the first
+
+
+def test_copies_after_a_long_pause_count_once(spark, workdir):
+    source, out = Topic(f"{workdir}/in"), Topic(f"{workdir}/out")
+    for _ in range(3):
+        _deliver(spark, source.location, [_message(1, "STR_1", 5, 1_770_000_000)])
+        jobs.message_dedup(spark, source, out, f"{workdir}/cp", NOW).awaitTermination()
+        time.sleep(1)
+    assert read_topic(spark, out).count() == 1
+
+
+def test_old_files_are_published_once(spark, workdir):
+    """A file may land with a time stamp far older than the newest one."""
+    out = Topic(f"{workdir}/out")
+    for name, age_days in (("new.csv", 0), ("old.csv", 400)):
+        os.makedirs(f"{workdir}/in", exist_ok=True)
+        with open(f"{workdir}/in/{name}", "w") as file:
+            file.write("a\nb\n")
+        stamp = time.time() - age_days * 86_400
+        os.utime(f"{workdir}/in/{name}", (stamp, stamp))
+        jobs.files_to_topic(spark, f"{workdir}/in/*.csv", out, f"{workdir}/cp", trigger=NOW).awaitTermination()
+    assert read_topic(spark, out).count() == 4

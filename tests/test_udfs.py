@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from sluice.operators.udfs import COUNT, Combiner, combine_per_key, flat_map_records, keep_where, map_values
-from sluice.sources.files import read_data_lines
 from sluice.sources.messages import payload_bytes, payload_text
 
 
@@ -35,11 +34,3 @@ def test_payload_views(spark):
     text = payload_text(df)
     assert text.first()["payload"] == "ok�"
     assert bytes(payload_bytes(text).first()["payload"]) == "ok�".encode()
-
-
-def test_read_data_lines_skips_each_header(spark, workdir):
-    for i in range(2):
-        with open(f"{workdir}/f{i}.csv", "w") as out:
-            out.write("Store_id, Store_location\nSTR_1,Mumbai,\"q\"\n\n STR_2 ,Pune\n")
-    assert sorted(r["line"] for r in read_data_lines(spark, workdir).collect()) == \
-        [" STR_2 ,Pune", " STR_2 ,Pune", 'STR_1,Mumbai,"q"', 'STR_1,Mumbai,"q"']
