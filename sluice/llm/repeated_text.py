@@ -127,6 +127,10 @@ class SuffixOrder:
     def __init__(self, data: np.ndarray, length: int = LENGTH):
         self._data, self._length, self._hash = data, length, RollingHash(data)
 
+    def prefixes(self, suffixes: np.ndarray) -> np.ndarray:
+        """Hash of what is compared of each suffix."""
+        return mix(self._hash(suffixes, suffixes + self._length))
+
     def extension(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Common bytes of the suffixes at ``a`` and ``b``, by binary search over prefix hashes."""
         low, high = np.zeros(len(a), np.int64), np.full(len(a), self._length)
@@ -181,10 +185,14 @@ def shared_windows(data: np.ndarray, start: np.ndarray, size: np.ndarray, offset
     place = np.arange(len(run)) - np.repeat(np.cumsum(windows) - windows, windows)
     # Equal windows have the same anchor at the same distance.
     group = mix(anchor[run].view(np.uint64) + (offset[run] - place).astype(np.uint64))
+    # A window whose hash is alone in its group equals no other and need not be sorted.
+    found = SuffixOrder(data)
+    _, which, times = np.unique(group + found.prefixes(start[run] + place), return_inverse=True, return_counts=True)
+    again = times[which] > 1
+    run, place, group = run[again], place[again], group[again]
     by_doc = np.lexsort((doc[run], group))
     run, place, group = run[by_doc], place[by_doc], group[by_doc]
     suffixes = start[run] + place
-    found = SuffixOrder(data)
     order = found.sort(suffixes, group)
     run, place, group, suffixes = run[order], place[order], group[order], suffixes[order]
     same = np.zeros(len(run), dtype=bool)
