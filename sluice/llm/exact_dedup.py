@@ -26,7 +26,9 @@ from sluice.operators.joins import broadcast_if_small
 from sluice.session import DEFAULT_CONF, scratch_path, session_settings, tidy_phases
 from sluice.sources.tables import read_table
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# State in RocksDB rather than the heap; files grow as needed, since there may be many small stores.
+ON_DISK = {key: value for key, value in DEFAULT_CONF.items() if ".stateStore." in key} | {
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
 Digest = Callable[[bytes], bytes]
 
 
@@ -62,8 +64,7 @@ def track_copies(marks: DataFrame, changes: str, checkpoint: str, trigger: dict
 
     def save(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")
-    on_disk = {STATE_STORE: DEFAULT_CONF[STATE_STORE]}
-    with session_settings(marks.sparkSession, on_disk):
+    with session_settings(marks.sparkSession, ON_DISK):
         return (states.writeStream.outputMode("update").foreachBatch(save)
                 .option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "10 seconds"})).start())
 
