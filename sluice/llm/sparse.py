@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,10 @@ class SparseRows:
     value: np.ndarray
     counts: np.ndarray
 
-    def __post_init__(self) -> None:
-        self.row = np.repeat(np.arange(len(self.counts)), self.counts)
+    @cached_property
+    def row(self) -> np.ndarray:
+        """The row number of each feature."""
+        return np.repeat(np.arange(len(self.counts)), self.counts)
 
     def __len__(self) -> int:
         return len(self.counts)
@@ -72,10 +75,14 @@ def labelled_rows(docs: DataFrame, labels: DataFrame, features: Features,
     table = (docs.join(F.broadcast(sample), "doc_id")
              .mapInArrow(read, f"doc_id long, label {label}, index array<int>, value array<float>").toArrow())
     table = table.take(pa.compute.sort_indices(table, [("doc_id", "ascending")])) if len(table) else table
-    index, value = table["index"].combine_chunks(), table["value"].combine_chunks()
-    counts = pa.compute.list_value_length(index).to_numpy(zero_copy_only=False).astype(np.int64)
-    return (SparseRows(index.flatten().to_numpy(), value.flatten().to_numpy(), counts),
-            np.array(table["label"].to_pylist()))
+    counts = pa.compute.list_value_length(table["index"]).to_numpy().astype(np.int64)
+    index, value = (np.concatenate([np.zeros(0, kind), *(part.flatten().to_numpy() for part in table[name].chunks)])
+                    for name, kind in (("index", np.int32), ("value", np.float32)))
+    marks = np.array(table["label"].to_pylist())
+    # Arrow keeps freed memory for later use; the driver needs it elsewhere.
+    del table
+    pa.default_memory_pool().release_unused()
+    return SparseRows(index, value, counts), marks
 
 
 def adagrad(parameters: list[np.ndarray], gradients: Callable[[np.ndarray], list[np.ndarray]], rows: int,
