@@ -73,20 +73,30 @@ class Combiner:
 def combine_per_key(df: DataFrame, key: str, value: str, combiner: Combiner, out: str) -> DataFrame:
     """Combine ``value`` per ``key`` with a user :class:`Combiner`.
 
-    Stage one folds each Arrow batch of each partition into one accumulator per
-    key, so a hot key is split over every partition holding it; stage two
-    merges the accumulators of a key (at most one per batch) after the shuffle.
+    Stage one folds each partition into one accumulator per key, so a hot key
+    is split over every partition holding it; stage two merges the
+    accumulators of a key (at most one per partition) after the shuffle.
     """
     partial_schema = f"{key} string, _acc {combiner.result_type}"
     # Plain callables only: the closures below are shipped to Python workers.
     partial_fn, merge_fn, extract_fn = combiner.partial, combiner.merge, combiner.extract
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        done, waiting = None, []
         for batch in batches:
             if batch.empty:
                 continue
-            folded = batch.groupby(key, sort=False, dropna=False)[value].agg(partial_fn)
-            yield pd.DataFrame({key: folded.index, "_acc": folded.to_numpy()})
+            waiting.append(batch.groupby(key, sort=False, dropna=False)[value].agg(partial_fn))
+            # Merging only once as much has come in as was merged before keeps the work linear.
+            if done is None or sum(map(len, waiting)) >= len(done):
+                done, waiting = merged([done, *waiting]), []
+        if done is not None:
+            done = merged([done, *waiting])
+            yield pd.DataFrame({key: done.index, "_acc": done.to_numpy()})
+
+    def merged(parts: list[pd.Series | None]) -> pd.Series:
+        parts = [part for part in parts if part is not None]
+        return parts[0] if len(parts) == 1 else pd.concat(parts).groupby(level=0, sort=False, dropna=False).agg(merge_fn)
 
     @F.pandas_udf(combiner.result_type)
     def merge(accs: pd.Series) -> Any:

@@ -291,6 +291,24 @@ def merge_presence(current: DataFrame | None, new_records: DataFrame) -> DataFra
     return presence_table(incoming if current is None else current.unionByName(incoming))
 
 
+def employee_history(presence: DataFrame) -> DataFrame:
+    """Versions of each employee's name and department, from one row per employee and day.
+
+    A version starts at the first day and wherever name, dept_id or dept
+    differs from the previous recorded day.  Columns: employee_id, valid_from,
+    valid_to (null for the last version), name, dept_id, dept, days.
+    """
+    by_day = Window.partitionBy("employee_id").orderBy("day")
+    version = F.struct("name", "dept_id", "dept")
+    marked = presence.withColumn("_starts", (~version.eqNullSafe(F.lag(version).over(by_day))).cast("int"))
+    versions = (marked.withColumn("_version", F.sum("_starts").over(by_day))
+                .groupBy("employee_id", "_version", "name", "dept_id", "dept")
+                .agg(F.min("day").alias("valid_from"), F.count(F.lit(1)).alias("days")))
+    following = F.lead("valid_from").over(Window.partitionBy("employee_id").orderBy("valid_from"))
+    return versions.select("employee_id", "valid_from", F.date_sub(following, 1).alias("valid_to"),
+                           "name", "dept_id", "dept", "days")
+
+
 def approx_distinct_names(records: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct names per dept. Columns: dept, names_estimate."""
     return records.groupBy("dept").agg(F.approx_count_distinct("name", rsd).alias("names_estimate"))
@@ -312,7 +330,8 @@ def namesake_groups(records: DataFrame) -> DataFrame:
     names = (anchors.join(labels.withColumnRenamed("employee_id", "anchor"), "anchor")
              .groupBy("group_id").agg(F.count(F.lit(1)).alias("group_names")))
     ids = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_ids"))
-    return (labels.join(ids, "group_id").join(names, "group_id")
+    # The two small tables meet first, so a large cluster's ids pass one join only.
+    return (labels.join(ids.join(names, "group_id"), "group_id")
             .select("employee_id", "group_id", "group_ids", "group_names"))
 
 
@@ -418,6 +437,10 @@ def presence_table_from_tables(spark: SparkSession, tables_dir: str) -> DataFram
     return presence_table(_records(spark, tables_dir))
 
 
+def employee_history_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return employee_history(presence_table_from_tables(spark, tables_dir))
+
+
 def approx_distinct_names_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_distinct_names(_records(spark, tables_dir))
 
@@ -572,3 +595,19 @@ ranked AS (
                                ORDER BY file_day DESC NULLS LAST, path DESC, line_no DESC) AS rn
   FROM filed)
 SELECT employee_id, day, name, dept_id, dept, path, line_no FROM ranked WHERE rn = 1"""
+
+EMPLOYEE_HISTORY_SQL = f"""
+WITH presence AS ({PRESENCE_TABLE_SQL}),
+marked AS (
+  SELECT *, row_number() OVER days = 1 OR name IS DISTINCT FROM lag(name) OVER days
+         OR dept_id IS DISTINCT FROM lag(dept_id) OVER days OR dept IS DISTINCT FROM lag(dept) OVER days AS starts
+  FROM presence WINDOW days AS (PARTITION BY employee_id ORDER BY day)),
+numbered AS (
+  SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY employee_id ORDER BY day) AS version FROM marked),
+versions AS (
+  SELECT employee_id, min(day) AS valid_from, name, dept_id, dept, count(*) AS days
+  FROM numbered GROUP BY employee_id, version, name, dept_id, dept)
+SELECT employee_id, valid_from,
+       CAST(lead(valid_from) OVER (PARTITION BY employee_id ORDER BY valid_from) - 1 AS DATE) AS valid_to,
+       name, dept_id, dept, days
+FROM versions"""

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from sluice.operators.attendance import attendance_quarantine, attendance_records, short_line_quarantine
 from sluice.plans import attendance_reports as reports
-from sluice.plans.file_reports import replay_lines
+from sluice.plans.file_reports import missing_sales, replay_lines
 from sluice.sources.files import read_text_lines, read_whole_files, write_text_lines
-from sluice.sources.messages import Topic, publish
+from sluice.sources.messages import Topic, publish, read_topic
 from sluice.streaming.sinks import ChangeLog
 
 PRESENCE_COLUMNS = ["employee_id", "day", "name", "dept_id", "dept", "path", "line_no"]
@@ -121,3 +121,8 @@ def replay_to_topic(spark: SparkSession, files_pattern: str, topic: Topic) -> No
     """Publish one message per data line of the export files matching ``files_pattern``."""
     lines = replay_lines(read_whole_files(spark, files_pattern))
     publish(lines.withColumn("message_id", F.concat_ws(":", "path", F.col("line_no").cast("string"))), topic)
+
+
+def backfill_missing_sales(spark: SparkSession, files_pattern: str, received: Topic, topic: Topic) -> None:
+    """Publish to ``topic`` the sales of the export files that ``received`` lacks, one message per missing copy."""
+    publish(missing_sales(read_whole_files(spark, files_pattern), read_topic(spark, received)), topic)

@@ -151,6 +151,24 @@ def file_message_reconciliation(files: DataFrame, messages: DataFrame) -> DataFr
     return both.where(F.col("file_count") != F.col("message_count"))
 
 
+def missing_sales(files: DataFrame, messages: DataFrame) -> DataFrame:
+    """Messages for the sales that the export files hold more often than the topic.
+
+    One row per missing copy: ``message_id`` and ``payload``, the sale's eight
+    values joined by commas.  Copies are numbered on from those received, so a
+    later run never reuses an id.
+    """
+    missing = file_message_reconciliation(files, messages).where(F.col("file_count") > F.col("message_count"))
+    text = F.encode(F.concat_ws(",", *[F.col(c).cast("string") for c in SALE_IDENTITY]), "UTF-8")
+    # Two steps of at most a thousand copies each time: no array grows with the number of copies.
+    block = F.explode(F.sequence("message_count", F.col("file_count") - 1, F.lit(1000).cast("bigint"))).alias("_first")
+    blocks = missing.select(text.alias("payload"), "file_count", block)
+    last = F.least(F.col("file_count") - 1, F.col("_first") + 999)
+    copies = blocks.select("payload", F.explode(F.sequence("_first", last)).alias("_copy"))
+    return copies.select(F.concat_ws(":", F.sha2("payload", 256), F.col("_copy").cast("string")).alias("message_id"),
+                         "payload")
+
+
 def replay_lines(files: DataFrame) -> DataFrame:
     """Backfill messages from the current exports: every line but each file's first.
 
@@ -194,6 +212,10 @@ def file_message_reconciliation_from_tables(spark: SparkSession, tables_dir: str
     return file_message_reconciliation(_files(spark, tables_dir), read_sale_messages(spark, tables_dir))
 
 
+def missing_sales_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return missing_sales(_files(spark, tables_dir), read_sale_messages(spark, tables_dir)).select("payload")
+
+
 def landed_sales_quarantine_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed_sales_quarantine(_files(spark, tables_dir))
 

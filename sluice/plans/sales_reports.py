@@ -12,7 +12,7 @@ totals and by :mod:`sluice.operators.ordered` for order-dependent results.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ from sluice.operators.sales import (
     with_location,
     with_profit,
 )
+from sluice.operators.udfs import keep_where, map_values
 from sluice.operators.windows import moving_slot_average, sessions, window_sum
 from sluice.sources.tables import read_sale_messages
 
@@ -57,18 +58,20 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     return parse_sale_text(messages, "payload").where(~F.col("is_header"))
 
 
-def parsed_sales(messages: DataFrame) -> DataFrame:
+def parsed_sales(messages: DataFrame, columns: Sequence[str] = PARSED_COLUMNS) -> DataFrame:
     """Valid sales, one row per message_id, with event_ts and profit.
 
     Columns: message_id, publish_ts, store_id, store_location, product_id,
     product_category, pieces, buy_rate, sell_price, unix_ts, event_ts, profit.
+    A report names the ``columns`` it reads, so that only these and
+    message_id pass through the de-duplicating shuffle.
     """
-    valid = with_profit(classify_messages(messages).where(F.col("reason").isNull())).select(*PARSED_COLUMNS)
+    valid = with_profit(classify_messages(messages).where(F.col("reason").isNull()))
     # Valid sales have no nulls; stating it keeps null checks that joins would
     # infer from being pushed into one branch only, so plans that read the
     # sales twice still share one exchange.
     valid = valid.where(F.col("store_id").isNotNull() & F.col("unix_ts").isNotNull())
-    return one_per_message(valid)
+    return one_per_message(valid.select("message_id", *[c for c in columns if c != "message_id"]))
 
 
 def sale_quarantine(messages: DataFrame) -> DataFrame:
@@ -110,6 +113,32 @@ def city_sale_quarantine(messages: DataFrame, cities: Sequence[str] = DEFAULT_CI
     return one_per_message(early.unionByName(late))
 
 
+def in_default_cities(record: Sequence[str]) -> bool:
+    """Whether a sale's text fields name one of the default cities."""
+    return record[1] in DEFAULT_CITIES
+
+
+def append_profit(record: Sequence[str]) -> list[str]:
+    """A sale's text fields with its profit as a last field."""
+    return [*record, str((int(record[6]) - int(record[5])) * int(record[4]))]
+
+
+def enriched_sales(messages: DataFrame, keep: Callable[[Sequence[str]], bool] = in_default_cities,
+                   change: Callable[[Sequence[str]], Sequence[str]] = append_profit) -> DataFrame:
+    """Valid sales filtered and changed by the caller's own functions on their text fields.
+
+    Each message_id counts once.  Columns: message_id, record (the fields
+    after ``change``, joined by commas).  Bad messages are listed by
+    :func:`city_sale_quarantine`.
+    """
+    # Spark may run the caller's filter before its own, so bad messages show it a null.
+    text = F.when(F.col("reason").isNull(), F.col("stripped").cast("string"))
+    valid = classify_messages(messages).select("message_id", text.alias("record")).where(F.col("record").isNotNull())
+    changed = map_values(lambda text: ",".join(change(text.split(","))), "string")
+    return (keep_where(one_per_message(valid), lambda text: text is not None and keep(text.split(",")), "record")
+            .select("message_id", changed(F.col("record")).alias("record")))
+
+
 # ------------------------------------------------------------- window totals
 
 def sliding_store_profit(messages: DataFrame, cities: Sequence[str] = DEFAULT_CITIES,
@@ -123,6 +152,26 @@ def sliding_store_profit(messages: DataFrame, cities: Sequence[str] = DEFAULT_CI
     return window_sum(one_per_message(rows), "event_ts", ["store_id"], "profit", size, slide)
 
 
+def window_late_profit(messages: DataFrame, cities: Sequence[str] = DEFAULT_CITIES,
+                       size: int = 30, slide: int = 10) -> DataFrame:
+    """How much of each window's profit was published only at or after the window's end.
+
+    It shows what a closing-window stream would miss at a given lateness.
+    Windows are those of :func:`sliding_store_profit`.  Columns: store_id,
+    window_start, window_end, sales, profit, late_sales, late_profit, last_publish.
+    """
+    rows = city_sale_rows(messages, cities).select("message_id", "publish_ts", "store_id", "event_ts", "profit")
+    placed = one_per_message(rows).withColumn("window", F.window("event_ts", f"{size} seconds", f"{slide} seconds"))
+    late = F.col("publish_ts") >= F.col("window.end")
+    return (placed.groupBy("store_id", "window")
+            .agg(F.count(F.lit(1)).alias("sales"), F.sum("profit").alias("profit"),
+                 F.count_if(late).alias("late_sales"),
+                 F.sum(F.when(late, F.col("profit")).otherwise(0)).alias("late_profit"),
+                 F.max("publish_ts").alias("last_publish"))
+            .select("store_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                    "sales", "profit", "late_sales", "late_profit", "last_publish"))
+
+
 def store_profit_messages(totals: DataFrame) -> DataFrame:
     """Render window totals as output messages, e.g. ``('STR_1', 207)``.
 
@@ -344,8 +393,8 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_sale_messages(spark, tables_dir)
 
 
-def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parsed_sales(_messages(spark, tables_dir))
+def _sales(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    return parsed_sales(_messages(spark, tables_dir), columns or PARSED_COLUMNS)
 
 
 def parsed_sales_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -360,52 +409,61 @@ def sliding_store_profit_from_tables(spark: SparkSession, tables_dir: str) -> Da
     return sliding_store_profit(_messages(spark, tables_dir))
 
 
+def enriched_sales_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enriched_sales(_messages(spark, tables_dir))
+
+
+def window_late_profit_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return window_late_profit(_messages(spark, tables_dir))
+
+
 def store_profit_messages_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_profit_messages(sliding_store_profit(_messages(spark, tables_dir)))
 
 
 def store_profit_totals_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return store_profit_totals(_sales(spark, tables_dir))
+    return store_profit_totals(_sales(spark, tables_dir, "store_id", "event_ts", "profit"))
 
 
 def tumbling_store_profit_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tumbling_store_profit(_sales(spark, tables_dir))
+    return tumbling_store_profit(_sales(spark, tables_dir, "store_id", "event_ts", "profit"))
 
 
 def store_sale_sessions_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return store_sale_sessions(_sales(spark, tables_dir))
+    return store_sale_sessions(_sales(spark, tables_dir, "store_id", "unix_ts", "profit"))
 
 
 def daily_city_profit_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily_city_profit(_sales(spark, tables_dir))
+    return daily_city_profit(_sales(spark, tables_dir, "store_id", "store_location", "unix_ts", "profit"))
 
 
 def category_hourly_rollup_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return category_hourly_rollup(_sales(spark, tables_dir))
+    return category_hourly_rollup(_sales(spark, tables_dir, "product_category", "unix_ts", "profit"))
 
 
 def loss_making_sales_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return loss_making_sales(_sales(spark, tables_dir))
+    return loss_making_sales(
+        _sales(spark, tables_dir, "store_id", "product_id", "event_ts", "pieces", "buy_rate", "sell_price", "profit"))
 
 
 def top_products_per_store_day_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return top_products_per_store_day(_sales(spark, tables_dir))
+    return top_products_per_store_day(_sales(spark, tables_dir, "store_id", "product_id", "unix_ts", "profit"))
 
 
 def store_running_profit_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return store_running_profit(_sales(spark, tables_dir))
+    return store_running_profit(_sales(spark, tables_dir, "store_id", "event_ts", "unix_ts", "profit"))
 
 
 def profit_moving_average_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profit_moving_average(_sales(spark, tables_dir))
+    return profit_moving_average(_sales(spark, tables_dir, "store_id", "unix_ts", "profit"))
 
 
 def store_location_conflicts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return store_location_conflicts(_sales(spark, tables_dir))
+    return store_location_conflicts(_sales(spark, tables_dir, "store_id", "store_location"))
 
 
 def product_category_spread_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return product_category_spread(_sales(spark, tables_dir))
+    return product_category_spread(_sales(spark, tables_dir, "product_id", "product_category"))
 
 
 def republished_payloads_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -413,23 +471,23 @@ def republished_payloads_from_tables(spark: SparkSession, tables_dir: str) -> Da
 
 
 def late_sales_report_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return late_sales_report(_sales(spark, tables_dir))
+    return late_sales_report(_sales(spark, tables_dir, "store_id", "event_ts", "publish_ts", "unix_ts"))
 
 
 def publish_lag_by_store_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return publish_lag_by_store(_sales(spark, tables_dir))
+    return publish_lag_by_store(_sales(spark, tables_dir, "store_id", "publish_ts", "unix_ts"))
 
 
 def city_profit_share_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return city_profit_share(_sales(spark, tables_dir))
+    return city_profit_share(_sales(spark, tables_dir, "store_location", "profit"))
 
 
 def approx_profit_quantiles_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx_profit_quantiles(_sales(spark, tables_dir))
+    return approx_profit_quantiles(_sales(spark, tables_dir, "store_id", "profit"))
 
 
 def approx_distinct_products_per_store_day_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx_distinct_products_per_store_day(_sales(spark, tables_dir))
+    return approx_distinct_products_per_store_day(_sales(spark, tables_dir, "store_id", "product_id", "unix_ts"))
 
 
 def city_sale_quarantine_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -437,11 +495,11 @@ def city_sale_quarantine_from_tables(spark: SparkSession, tables_dir: str) -> Da
 
 
 def implausible_event_times_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return implausible_event_times(_sales(spark, tables_dir))
+    return implausible_event_times(_sales(spark, tables_dir, "store_id", "publish_ts", "unix_ts"))
 
 
 def heavy_hitter_products_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return heavy_hitter_products(_sales(spark, tables_dir))
+    return heavy_hitter_products(_sales(spark, tables_dir, "product_id"))
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -489,6 +547,10 @@ _CITY_SALES_SQL = _MESSAGES_SQL.replace(
     "SELECT *, string_split(t, ',') AS f FROM decoded",
     "SELECT *, string_split(t, ',') AS f, string_split(t, ',')[2] AS f_city FROM decoded")
 
+ENRICHED_SALES_SQL = _CITY_SALES_SQL + """
+SELECT message_id, array_to_string(f, ',') || ',' || CAST((sell_price - buy_rate) * pieces AS VARCHAR) AS record
+FROM checked WHERE ok"""
+
 _SLIDING_SQL = _CITY_SALES_SQL + """,
 windows AS (
   SELECT store_id, profit, unix_ts - ((unix_ts % 10) + 10) % 10 - unnest([0, 10, 20]) AS start FROM sales)
@@ -498,6 +560,15 @@ FROM windows GROUP BY store_id, start"""
 
 SLIDING_STORE_PROFIT_SQL = _SLIDING_SQL
 
+WINDOW_LATE_PROFIT_SQL = _CITY_SALES_SQL + """,
+windows AS (
+  SELECT *, unix_ts - ((unix_ts % 10) + 10) % 10 - unnest([0, 10, 20]) AS start FROM sales),
+marked AS (SELECT *, epoch_us(publish_ts) >= 1000000 * (start + 30) AS late FROM windows)
+SELECT store_id, make_timestamp(1000000 * (start)) AS window_start, make_timestamp(1000000 * (start + 30)) AS window_end,
+       count(*) AS sales, CAST(sum(profit) AS BIGINT) AS profit, CAST(count_if(late) AS BIGINT) AS late_sales,
+       CAST(sum(CASE WHEN late THEN profit ELSE 0 END) AS BIGINT) AS late_profit, max(publish_ts) AS last_publish
+FROM marked GROUP BY store_id, start"""
+
 STORE_PROFIT_MESSAGES_SQL = r"""
 SELECT store_id, window_start, window_end, encode('(''' || store_id || ''', ' || CAST(profit AS VARCHAR) || ')') AS message
 FROM (""" + _SLIDING_SQL + r""") w

@@ -85,6 +85,29 @@ def test_reconciliation_counts_both_sides(spark):
     assert parsed_sales(messages).count() == 2
 
 
+def test_missing_sales_fill_the_topic_once(spark):
+    files = _files(spark)
+    published = dt.datetime(2026, 2, 2, tzinfo=UTC)
+    schema = "message_id string, publish_ts timestamp, payload binary"
+    received = [("1", published, bytearray(b"STR_1,Mumbai,PR_1,Toys,+2,10,15,1770000000"))]
+    sent = FR.missing_sales(files, spark.createDataFrame(received, schema)).collect()
+    assert sorted(bytes(r["payload"]) for r in sent) == [
+        b"STR_1,Mumbai,PR_1,Toys,2,10,15,1770000000", b"STR_3,Bangalore,PR_9,Books,1,5,9,1770000005",
+        b"STR_3,Bangalore,PR_9,Books,2,5,9,1770000006"]
+    received += [(r["message_id"], published, r["payload"]) for r in sent]
+    assert FR.missing_sales(files, spark.createDataFrame(received, schema)).count() == 0
+
+
+def test_many_missing_copies_of_one_sale_get_their_own_ids(spark):
+    # Made-up export: one sale line repeated more often than one block of copies holds.
+    content = bytearray(b"STR_1,Mumbai,PR_1,Toys,2,10,15,1770000000\n" * 2500)
+    files = spark.createDataFrame([("a.csv", dt.datetime(2026, 2, 2, tzinfo=UTC), content)],
+                                  "path string, modified_ts timestamp, content binary")
+    none = spark.createDataFrame([], "message_id string, publish_ts timestamp, payload binary")
+    sent = FR.missing_sales(files, none)
+    assert sent.count() == sent.select("message_id").distinct().count() == 2500
+
+
 def test_landed_sales_on_real_tables_match_python(spark, data_root):
     files = FR.read_landing_files(spark, f"{data_root}/sf0.01")
     current = {}

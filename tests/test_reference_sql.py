@@ -34,6 +34,7 @@ ATTENDANCE_CASES = [
     (A.duplicate_clock_ins_from_tables, A.DUPLICATE_CLOCK_INS_SQL),
     (A.weekly_presence_rollup_from_tables, A.WEEKLY_PRESENCE_ROLLUP_SQL),
     (A.presence_table_from_tables, A.PRESENCE_TABLE_SQL),
+    (A.employee_history_from_tables, A.EMPLOYEE_HISTORY_SQL),
 ]
 
 SALES_CASES = [
@@ -41,6 +42,8 @@ SALES_CASES = [
     (S.sale_quarantine_from_tables, S.SALE_QUARANTINE_SQL),
     (S.sliding_store_profit_from_tables, S.SLIDING_STORE_PROFIT_SQL),
     (S.store_profit_messages_from_tables, S.STORE_PROFIT_MESSAGES_SQL),
+    (S.enriched_sales_from_tables, S.ENRICHED_SALES_SQL),
+    (S.window_late_profit_from_tables, S.WINDOW_LATE_PROFIT_SQL),
     (S.store_profit_totals_from_tables, S.STORE_PROFIT_TOTALS_SQL),
     (S.tumbling_store_profit_from_tables, S.TUMBLING_STORE_PROFIT_SQL),
     (S.store_sale_sessions_from_tables, S.STORE_SALE_SESSIONS_SQL),
