@@ -187,10 +187,16 @@ def test_upsert_table_compaction_keeps_the_latest_rows(spark, workdir):
     table.write(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v bigint"), 0)
     table.write(spark.createDataFrame([("a", 5)], "k string, v bigint"), 1)
     before = sorted(tuple(r) for r in table.read(spark).collect())
-    table.compact(spark, 1)
+    table.compact(spark)
     assert sorted(tuple(r) for r in table.read(spark).collect()) == before == [("a", 5), ("b", 2)]
+    # A stopped stream writes its last batch again: the snapshot stays whole.
+    table.write(spark.createDataFrame([("a", 5)], "k string, v bigint"), 1)
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == before
     table.write(spark.createDataFrame([("b", 7)], "k string, v bigint"), 2)
     assert sorted(tuple(r) for r in table.read(spark).collect()) == [("a", 5), ("b", 7)]
+    table.compact(spark)
+    table.compact(spark)
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == [("a", 5), ("b", 7)]
 
 
 def _message(number: int, store: str, profit: int, event: int) -> tuple:
