@@ -43,11 +43,12 @@ def _is_star_forest(edges: DataFrame) -> bool:
     such an edge set is a forest of stars whose roots are their components'
     minima: the labelling is final.
     """
-    forked = edges.groupBy("u").agg(F.count_distinct("v").alias("_d")).where(F.col("_d") > 1)
-    if forked.limit(1).count():
-        return False
-    targets = edges.select(F.col("v").alias("u")).distinct()
-    return edges.select("u").join(targets, "u", "left_semi").limit(1).count() == 0
+    nodes = (edges.select(F.col("u").alias("node"), F.lit(1).alias("source"))
+             .unionByName(edges.select(F.col("v").alias("node"), F.lit(0).alias("source"))))
+    # The edges are distinct, so a node's rows as a source count its targets.
+    unsettled = (nodes.groupBy("node").agg(F.sum("source").alias("targets"), F.min("source").alias("only_source"))
+                 .where("targets > 1 or (targets = 1 and only_source = 0)"))
+    return unsettled.limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
