@@ -15,6 +15,7 @@ import argparse
 from collections.abc import Sequence
 
 from sluice.plans import batch_jobs
+from sluice.plans.sales_reports import DEFAULT_CITIES
 from sluice.session import build_session
 from sluice.sources.files import ANY_AGE
 from sluice.sources.messages import Topic
@@ -53,6 +54,16 @@ def _stream_common(p: argparse.ArgumentParser, source: str = "--input-subscripti
     p.add_argument("--max-files-per-trigger", type=int)
 
 
+def _window_options(p: argparse.ArgumentParser) -> None:
+    p.add_argument("--cities", default=",".join(DEFAULT_CITIES), help="store cities to keep, comma-separated")
+    p.add_argument("--window", type=int, default=30, help="window length in seconds")
+    p.add_argument("--slide", type=int, default=10, help="seconds between window starts")
+
+
+def _windows(args: argparse.Namespace) -> dict:
+    return {"cities": args.cities.split(","), "size": args.window, "slide": args.slide}
+
+
 def parser() -> argparse.ArgumentParser:
     top = argparse.ArgumentParser(prog="sluice", description=__doc__.split("\n\n")[0])
     top.add_argument("--master", help="Spark master URL (default: from the environment)")
@@ -85,10 +96,23 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--input-files", required=True)
     p.add_argument("--output-topic", required=True)
 
-    for name in ("message-dedup", "topic-relay", "sliding-store-profit-stream"):
+    p = sub.add_parser("publish-store-profit", help="window profits over a whole topic, published once")
+    p.add_argument("--input-topic", required=True)
+    p.add_argument("--output-topic", required=True)
+    p.add_argument("--quarantine", required=True, help="folder for totals that cannot be rendered")
+    p.add_argument("--overwrite", action="store_true")
+    _window_options(p)
+
+    for name in ("message-dedup", "topic-relay"):
         p = sub.add_parser(name)
         _stream_common(p)
         p.add_argument("--output-topic", required=True)
+    p = sub.add_parser("sliding-store-profit-stream")
+    _stream_common(p)
+    _window_options(p)
+    p.add_argument("--output-topic", required=True)
+    p.add_argument("--quarantine", required=True, help="folder for totals that cannot be rendered")
+    p.add_argument("--lateness", default="0 seconds", help="how long a window stays open after its end")
     p = sub.add_parser("sales-to-table")
     _stream_common(p)
     p.add_argument("--table", required=True)
@@ -97,13 +121,17 @@ def parser() -> argparse.ArgumentParser:
         p = sub.add_parser(name)
         _stream_common(p)
         p.add_argument("--table", required=True)
+        _window_options(p)
         p.add_argument("--output-topic")
         p.add_argument("--quarantine")
+        p.add_argument("--unrenderable", help="folder for totals that cannot be rendered as messages")
     p = sub.add_parser("store-profit-increments")
     _stream_common(p)
+    _window_options(p)
     p.add_argument("--output", required=True)
     p = sub.add_parser("count-triggered-profit")
     _stream_common(p)
+    _window_options(p)
     p.add_argument("--output", required=True)
     p.add_argument("--count", type=int, default=2)
     p = sub.add_parser("files-to-topic")
@@ -115,6 +143,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--table", required=True)
     p.add_argument("--quarantine", required=True)
     p.add_argument("--max-file-age", default=ANY_AGE)
+    _window_options(p)
     return top
 
 
@@ -142,6 +171,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         UpsertTable(args.table, args.keys.split(",")).compact(spark)
     elif job == "replay-to-topic":
         batch_jobs.replay_to_topic(spark, args.input_files, _topic(args, args.output_topic))
+    elif job == "publish-store-profit":
+        batch_jobs.publish_store_profit(spark, _topic(args, args.input_topic), _topic(args, args.output_topic), args.quarantine,
+                                        overwrite=args.overwrite, **_windows(args))
     else:
         _wait(_start_stream(spark, args))
 
@@ -155,7 +187,8 @@ def _start_stream(spark, args):
                    _trigger(args, "10 seconds"), **common)
     if job == "sliding-store-profit-stream":
         return jobs.sliding_store_profit_stream(spark, _topic(args, source), _topic(args, args.output_topic),
-                                                args.checkpoint, trigger=_trigger(args, "10 seconds"), **common)
+                                                args.checkpoint, lateness=args.lateness, trigger=_trigger(args, "10 seconds"),
+                                                quarantine_path=args.quarantine, **_windows(args), **common)
     if job == "sales-to-table":
         return jobs.sales_to_table(spark, _topic(args, source), args.table, args.quarantine, args.checkpoint,
                                    _trigger(args, "10 seconds"), **common)
@@ -163,24 +196,25 @@ def _start_stream(spark, args):
         sink = _topic(args, args.output_topic) if args.output_topic else None
         default = "60 seconds" if job == "early-store-profit" else "10 seconds"
         queries = [jobs.store_profit_totals_stream(spark, _topic(args, source), args.table, f"{args.checkpoint}/totals",
-                                                   sink=sink, trigger=_trigger(args, default), **common)]
+                                                   sink=sink, trigger=_trigger(args, default),
+                                                   unrenderable_path=args.unrenderable, **_windows(args), **common)]
         if args.quarantine:
             queries.append(jobs.city_quarantine_stream(spark, _topic(args, source), args.quarantine,
-                                                       f"{args.checkpoint}/quarantine",
+                                                       f"{args.checkpoint}/quarantine", cities=args.cities.split(","),
                                                        trigger=_trigger(args, default), **common))
         return queries
     if job == "store-profit-increments":
         return jobs.store_profit_increments(spark, _topic(args, source), args.output, args.checkpoint,
-                                            trigger=_trigger(args, "10 seconds"), **common)
+                                            trigger=_trigger(args, "10 seconds"), **_windows(args), **common)
     if job == "count-triggered-profit":
         return jobs.count_triggered_profit(spark, _topic(args, source), args.output, args.checkpoint, n=args.count,
-                                           trigger=_trigger(args, "10 seconds"), **common)
+                                           trigger=_trigger(args, "10 seconds"), **_windows(args), **common)
     if job == "files-to-topic":
         return jobs.files_to_topic(spark, source, _topic(args, args.output_topic), args.checkpoint,
                                    trigger=_trigger(args, "600 seconds"), max_file_age=args.max_file_age, **common)
     return jobs.stream_file_store_profit(spark, source, args.table, args.quarantine, args.checkpoint,
                                          trigger=_trigger(args, "600 seconds"), max_file_age=args.max_file_age,
-                                         **common)
+                                         **_windows(args), **common)
 
 
 if __name__ == "__main__":

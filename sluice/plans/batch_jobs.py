@@ -1,13 +1,13 @@
 """Batch jobs: read an input, build a report, write it and its quarantine.
 
-Each job reads its input once.  Text outputs are folders of sharded text
-files, one record per line; an existing output folder is an error unless
-``overwrite`` is set.
+Text outputs are folders of sharded text files, one record per line; an
+existing output folder is an error unless ``overwrite`` is set.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -15,19 +15,23 @@ from pyspark.sql import functions as F
 
 from sluice.operators.attendance import attendance_quarantine, attendance_records, short_line_quarantine
 from sluice.plans import attendance_reports as reports
+from sluice.plans import sales_reports as sales
 from sluice.plans.file_reports import missing_sales, replay_lines
-from sluice.sources.files import read_text_lines, read_whole_files, write_text_lines
+from sluice.sources.files import read_numbered_lines, read_text_lines, read_whole_files, write_text_lines
 from sluice.sources.messages import Topic, publish, read_topic
 from sluice.streaming.sinks import ChangeLog
 
 PRESENCE_COLUMNS = ["employee_id", "day", "name", "dept_id", "dept", "path", "line_no"]
 
 
-def load_lines(spark: SparkSession, path: str, input_format: str = "text") -> DataFrame:
-    """Attendance lines from text files, or from a Parquet table of (path, line_no, line)."""
+def load_lines(spark: SparkSession, path: str, input_format: str = "text", numbered: bool = False) -> DataFrame:
+    """Attendance lines from text files, or from a Parquet table of (path, line_no, line).
+
+    Text lines carry their line number if ``numbered``, which takes a second pass over the files.
+    """
     if input_format == "parquet":
         return spark.read.parquet(path).select("path", "line_no", "line")
-    return read_text_lines(spark, path)
+    return read_numbered_lines(spark, path) if numbered else read_text_lines(spark, path)
 
 
 def _write(df: DataFrame, output_dir: str, overwrite: bool) -> None:
@@ -89,9 +93,7 @@ def department_report(spark: SparkSession, input_path: str, roster_dir: str, hea
 def attendance_to_table(spark: SparkSession, input_path: str, table_dir: str, quarantine_dir: str,
                         input_format: str = "text", overwrite: bool = False) -> None:
     """Parse the log into typed presence records; bad lines go to the quarantine."""
-    lines = load_lines(spark, input_path, input_format)
-    if "line_no" not in lines.columns:
-        lines = lines.withColumn("line_no", F.lit(None).cast("bigint"))
+    lines = load_lines(spark, input_path, input_format, numbered=True)
     _write(attendance_records(lines), table_dir, overwrite)
     _write(attendance_quarantine(lines), quarantine_dir, overwrite)
 
@@ -105,9 +107,7 @@ def presence_upsert(spark: SparkSession, table_dir: str, file_path: str, input_f
     Applying a file again rewrites only its own partition, so it changes
     nothing.
     """
-    lines = load_lines(spark, file_path, input_format)
-    if "line_no" not in lines.columns:
-        lines = lines.withColumn("line_no", F.lit(None).cast("bigint"))
+    lines = load_lines(spark, file_path, input_format, numbered=True)
     records = attendance_records(lines).select(*PRESENCE_COLUMNS)
     ChangeLog(table_dir, "applied_file").write(records, hashlib.sha1(file_path.encode()).hexdigest())
 
@@ -123,6 +123,22 @@ def replay_to_topic(spark: SparkSession, files_pattern: str, topic: Topic) -> No
     publish(lines.withColumn("message_id", F.concat_ws(":", "path", F.col("line_no").cast("string"))), topic)
 
 
+def publish_store_profit(spark: SparkSession, source: Topic, topic: Topic, quarantine_dir: str,
+                         cities: Sequence[str] = sales.DEFAULT_CITIES, size: int = 30, slide: int = 10,
+                         overwrite: bool = False) -> None:
+    """Publish each store window's profit over all messages of ``source`` as one message of ``topic``.
+
+    Totals whose store id cannot be rendered go to ``quarantine_dir``.
+    """
+    totals = sales.sliding_store_profit(read_topic(spark, source), cities, size, slide).persist()
+    try:
+        _write(sales.unrenderable_totals(totals), quarantine_dir, overwrite)
+        window_id = F.concat_ws("|", "store_id", F.col("window_start").cast("string"))
+        publish(sales.store_profit_messages(totals).select(window_id.alias("message_id"), F.col("message").alias("payload")), topic)
+    finally:
+        totals.unpersist()
+
+
 def backfill_missing_sales(spark: SparkSession, files_pattern: str, received: Topic, topic: Topic) -> None:
     """Publish to ``topic`` the sales of the export files that ``received`` lacks, one message per missing copy."""
     publish(missing_sales(read_whole_files(spark, files_pattern), read_topic(spark, received)), topic)

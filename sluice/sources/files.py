@@ -7,20 +7,41 @@ the ``landing_files`` table -- so every file operator accepts either.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sluice.operators.joins import broadcast_if_small
+from sluice.session import checkpoint_root
+
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the text files at ``path`` (a file, folder or glob): ``path, line``.
 
-    Lines end at LF, CR or CRLF; the end mark is not kept.  Line numbers are
-    not available from a split text scan, so none are returned.
+    Lines end at LF, CR or CRLF; the end mark is not kept.
     """
     return spark.read.text(path).select(F.col("_metadata.file_path").alias("path"),
                                         F.col("value").alias("line"))
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines as in :func:`read_text_lines`, numbered from 1 within their file: ``path, line_no, line``.
+
+    Several tasks may read one large file in blocks.  A first pass counts the
+    lines of each block, so that a line's number is the count of all blocks
+    before its own plus its place there.
+    """
+    checkpoint_root(spark)
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"), F.col("value").alias("line"))
+    blocks = lines.groupBy("path", "block").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("lines").over(earlier), F.lit(0))
+    starts = blocks.select("path", "block", (before + 1 - F.col("first")).alias("shift")).checkpoint()
+    return (lines.join(broadcast_if_small(starts), ["path", "block"])
+            .select("path", (F.col("row") + F.col("shift")).alias("line_no"), "line"))
+
+
 # A file is new until it has been read, however old its time stamp is.
 ANY_AGE = "36500d"
 

@@ -15,23 +15,22 @@ brokers that promise no redelivery beyond it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sluice.functions.text import render_pair
-from sluice.operators.sales import with_profit
+from sluice.operators.sales import FIELD_COUNT, INVALID_UTF8, stripped_bytes, with_location, with_profit
+from sluice.operators.windows import window_sum
 from sluice.plans.file_reports import classify_lines, line_messages
-from sluice.operators.sales import FIELD_COUNT, INVALID_UTF8, stripped_bytes, with_location
 from sluice.plans.sales_reports import (
     DEFAULT_CITIES,
     PARSED_COLUMNS,
     classify_messages,
     kept_city_sales,
+    unrenderable_totals,
 )
 from sluice.sources.files import ANY_AGE, watch_whole_files
 from sluice.sources.messages import Topic, publish, publish_stream, subscribe
@@ -132,11 +131,21 @@ def _rendered(totals: DataFrame) -> DataFrame:
         F.encode(render_pair("store_id", "profit"), "UTF-8").alias("payload"))
 
 
+def _publish_totals(totals: DataFrame, messages: DataFrame, sink: Topic, quarantine_path: str | None, batch_id: int) -> None:
+    """Publish the rendered ``messages`` of one micro-batch's ``totals``; those that cannot be rendered go to the quarantine."""
+    if sink.format == "parquet":
+        ChangeLog(sink.location).write(messages, batch_id)  # a replayed batch replaces its own messages
+    else:
+        publish(messages, sink)
+    if quarantine_path:
+        ChangeLog(quarantine_path).write(unrenderable_totals(totals), batch_id)
+
+
 def sliding_store_profit_stream(spark: SparkSession, source: Topic, sink: Topic, checkpoint: str,
                                 cities: Sequence[str] = DEFAULT_CITIES, size: int = 30, slide: int = 10,
                                 lateness: str = "0 seconds", max_ahead_s: int = 3600,
-                                trigger: dict | None = None,
-                                max_files_per_trigger: int | None = None) -> StreamingQuery:
+                                trigger: dict | None = None, max_files_per_trigger: int | None = None,
+                                quarantine_path: str | None = None) -> StreamingQuery:
     """Window totals emitted once, when the event-time watermark closes the window.
 
     The watermark is placed after the city and validity filters, so rejected
@@ -145,7 +154,8 @@ def sliding_store_profit_stream(spark: SparkSession, source: Topic, sink: Topic,
     the watermark into the future and close every window, so it is left out
     (see :func:`sluice.plans.sales_reports.implausible_event_times`).  Sales later than ``lateness``
     behind the end of a window are missing from it alone; windows that are still
-    open get them.  Redelivered copies count once.
+    open get them.  Redelivered copies count once.  Totals whose store id
+    cannot be rendered as a message go to ``quarantine_path``.
     """
     sales = city_sales_stream(subscribe(spark, source, max_files_per_trigger), cities)
     sales = sales.where(F.col("unix_ts") <= F.unix_seconds("publish_ts") + max_ahead_s)
@@ -155,19 +165,26 @@ def sliding_store_profit_stream(spark: SparkSession, source: Topic, sink: Topic,
             .agg(F.max("profit").alias("profit")))
     totals = (once.groupBy("window", "store_id").agg(F.sum("profit").alias("profit"))
               .select("store_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "profit"))
-    return publish_stream(_rendered(totals), sink, checkpoint, _trigger(trigger))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        _publish_totals(batch, _rendered(batch), sink, quarantine_path, batch_id)
+        batch.unpersist()
+
+    return _start(totals, checkpoint, trigger, fn=write)
 
 
 def store_profit_totals_stream(spark: SparkSession, source: Topic, table_path: str, checkpoint: str,
                                sink: Topic | None = None, cities: Sequence[str] = DEFAULT_CITIES,
                                size: int = 30, slide: int = 10, trigger: dict | None = None,
-                               dedup_delay: str | None = None,
-                               max_files_per_trigger: int | None = None) -> StreamingQuery:
+                               dedup_delay: str | None = None, max_files_per_trigger: int | None = None,
+                               unrenderable_path: str | None = None) -> StreamingQuery:
     """Running window totals that drop no late sale, upserted into ``table_path``.
 
     After each micro-batch every changed window's new total is merged into the
     table by (store_id, window_start) and, with ``sink``, published as a
-    rendered message.  Window state is kept for the whole run.
+    rendered message; totals whose store id cannot be rendered go to
+    ``unrenderable_path``.  Window state is kept for the whole run.
     """
     sales = city_sales_stream(subscribe(spark, source, max_files_per_trigger), cities)
     totals = _windowed(deduplicate(sales, dedup_delay), size, slide)
@@ -180,10 +197,7 @@ def store_profit_totals_stream(spark: SparkSession, source: Topic, table_path: s
         batch.persist()  # two outputs from one micro-batch
         table.write(batch, batch_id)
         rendered = _rendered(batch).withColumn("message_id", F.concat_ws("|", "message_id", F.lit(str(batch_id))))
-        if sink.format == "parquet":
-            ChangeLog(sink.location).write(rendered, batch_id)  # a replayed batch replaces its own messages
-        else:
-            publish(rendered, sink)
+        _publish_totals(batch, rendered, sink, unrenderable_path, batch_id)
         batch.unpersist()
 
     return _start(totals, checkpoint, trigger, output_mode="update", fn=write)
@@ -244,43 +258,39 @@ def read_increments(spark: SparkSession, log_path: str) -> DataFrame:
     return ChangeLog(log_path).read(spark)
 
 
-COUNT_STATE = "profit long, pending long"
-COUNT_OUTPUT = "store_id string, window_start long, window_end long, profit long, new_sales long"
+EMISSION = "store_id string, window_start timestamp, window_end timestamp, profit long, new_sales long, sales long"
 
 
-def count_triggered_profit(spark: SparkSession, source: Topic, sink_path: str, checkpoint: str,
+def count_triggered_profit(spark: SparkSession, source: Topic, log_path: str, checkpoint: str,
                            n: int = 2, cities: Sequence[str] = DEFAULT_CITIES, size: int = 30,
                            slide: int = 10, trigger: dict | None = None,
                            dedup_delay: str | None = None,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Emit a window's running profit once ``n`` new sales have arrived for it.
 
-    Per (store, window) state holds the running total and the sales since
-    the last emission; a window fires at most once per micro-batch.  Window
-    bounds travel as epoch seconds, so any 64-bit event time is handled.
+    The stream keeps each window's profit and number of sales.  Every
+    emission is logged with the number of sales behind it, so the sales since
+    a window's last emission are the difference.  A window fires at most once
+    per micro-batch, and a repeated micro-batch fires as it did before.
     """
     sales = deduplicate(city_sales_stream(subscribe(spark, source, max_files_per_trigger), cities), dedup_delay)
-    window = F.window("event_ts", f"{size} seconds", f"{slide} seconds")
-    keyed = sales.select("store_id", F.unix_seconds(window.start).alias("window_start"),
-                         F.unix_seconds(window.end).alias("window_end"), "profit")
-
-    def fire(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        profit, pending = state.get if state.exists else (0, 0)
-        for batch in batches:
-            profit += int(batch["profit"].sum())
-            pending += len(batch)
-        if pending >= n:
-            store_id, window_start, window_end = key
-            yield pd.DataFrame({"store_id": [store_id], "window_start": [window_start],
-                                "window_end": [window_end], "profit": [profit], "new_sales": [pending]})
-            pending = 0
-        state.update((profit, pending))
-
-    fired = keyed.groupBy("store_id", "window_start", "window_end").applyInPandasWithState(
-        fire, COUNT_OUTPUT, COUNT_STATE, "append", GroupStateTimeout.NoTimeout)
-    fired = fired.select("store_id", F.timestamp_seconds("window_start").alias("window_start"),
-                         F.timestamp_seconds("window_end").alias("window_end"), "profit", "new_sales")
-    return _start(fired, checkpoint, trigger, fmt="parquet", path=sink_path)
+    totals = window_sum(sales, "event_ts", ["store_id"], "profit", size, slide, extra={"sales": F.count(F.lit(1))})
+    log = ChangeLog(log_path)
+    log.create(spark, EMISSION)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        earlier = log.read(batch.sparkSession, f"{EMISSION}, batch_id long").where(F.col("batch_id") < batch_id)
+        emitted = earlier.groupBy(*WINDOW_KEYS).agg(F.max("sales").alias("emitted"))
+        new_sales = F.col("sales") - F.coalesce("emitted", F.lit(0))
+        log.write(batch.join(emitted, WINDOW_KEYS, "left").where(new_sales >= n)
+                  .select(*WINDOW_KEYS, "window_end", "profit", new_sales.alias("new_sales"), "sales"), batch_id)
+
+    return _start(totals, checkpoint, trigger, output_mode="update", fn=write)
+
+
+def read_emissions(spark: SparkSession, log_path: str) -> DataFrame:
+    """Emissions of :func:`count_triggered_profit`, with the micro-batch of each."""
+    return ChangeLog(log_path).read(spark, f"{EMISSION}, batch_id long")
 
 
 # ------------------------------------------------------------- folder jobs

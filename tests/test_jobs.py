@@ -6,6 +6,7 @@ import os
 
 from sluice import cli
 from sluice.plans import attendance_reports as A
+from sluice.sources.files import read_numbered_lines
 from tests.samples import ATTENDANCE_ODD, ATTENDANCE_SMALL
 
 
@@ -49,6 +50,26 @@ def test_attendance_to_table(spark, workdir):
     assert A.DEFAULT_DEPT == "Accounts"
 
 
+def test_text_lines_keep_their_numbers_in_split_files(spark, workdir):
+    os.makedirs(f"{workdir}/log")
+    want = {}
+    for name, count in (("a.csv", 400), ("b.csv", 3), ("c.csv", 0)):
+        lines = ["" if i % 7 == 3 else f"{name} {'x' * (i % 40)} {i}" for i in range(count)]
+        with open(f"{workdir}/log/{name}", "w") as out:
+            out.write("".join(line + "\n" for line in lines))
+        want |= {(name, i + 1): line for i, line in enumerate(lines)}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        numbered = read_numbered_lines(spark, f"{workdir}/log")
+        assert numbered.rdd.getNumPartitions() > 5
+        rows = numbered.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == len(want)
+    assert {(os.path.basename(r.path), r.line_no): r.line for r in rows} == want
+
+
 def test_presence_upsert_applies_files_once(spark, workdir):
     from sluice.plans.batch_jobs import read_presence
     day1, day3 = f"{workdir}/attendance/2026-01-05", f"{workdir}/attendance/2026-01-07"

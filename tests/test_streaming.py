@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.plans import file_reports as FR
+from sluice.plans.batch_jobs import publish_store_profit
 from sluice.plans import sales_reports as S
 from sluice.sources.messages import MESSAGE_SCHEMA, Topic, read_topic
 from sluice.sources.tables import SALE_MESSAGES, table_path
@@ -116,14 +117,22 @@ def test_count_trigger_last_emission_is_the_total(spark, chunks, batch_messages,
     sink = f"{workdir}/fired"
     _twice(chunks, lambda: jobs.count_triggered_profit(spark, chunks.topic, sink, f"{workdir}/cp", n=1, trigger=NOW,
                                                        max_files_per_trigger=1))
-    fired = spark.read.parquet(sink)
-    last = fired.groupBy("store_id", "window_start").agg(F.max_by("profit", "new_sales").alias("_"),
-                                                         F.sum("new_sales").alias("n"))
-    batch = S.sliding_store_profit(batch_messages)
-    assert last.count() == batch.count()
+    fired = jobs.read_emissions(spark, sink)
+    last = fired.groupBy("store_id", "window_start").agg(F.max_by("profit", "batch_id").alias("profit"))
+    assert _rows(last, _window_cols()) == _rows(S.sliding_store_profit(batch_messages), _window_cols())
     assert fired.where(F.col("new_sales") < 1).count() == 0
 
 
+def test_count_trigger_waits_for_enough_new_sales(spark, workdir):
+    source, log, start = Topic(f"{workdir}/in"), f"{workdir}/fired", 1_770_000_000
+    deliveries = [[_message(1, "STR_1", 5, start)], [_message(2, "STR_1", 7, start), _message(3, "STR_1", 1, start)],
+                  [_message(4, "STR_1", 2, start)], [_message(5, "STR_1", 3, start), _message(4, "STR_1", 2, start)]]
+    for rows in deliveries:
+        _deliver(spark, source.location, rows)
+        jobs.count_triggered_profit(spark, source, log, f"{workdir}/cp", n=2, size=10, slide=10, trigger=NOW).awaitTermination()
+    assert _rows(jobs.read_emissions(spark, log), ["profit", "new_sales"]) == [(13, 3), (18, 2)]
+
+
 def test_drop_late_stream_emits_closed_windows_once(spark, chunks, batch_messages, workdir):
     out = Topic(f"{workdir}/closed")
     _twice(chunks, lambda: jobs.sliding_store_profit_stream(spark, chunks.topic, out, f"{workdir}/cp", trigger=NOW,
@@ -223,6 +232,21 @@ def test_closing_windows_keep_on_time_sales(spark, workdir):
     assert len(both) == 2, got  # windows from 0 and 10 s hold both sales; the one from 20 s holds the first
 
 
+def test_totals_that_cannot_be_rendered_are_kept_aside(spark, workdir):
+    source, start = Topic(f"{workdir}/in"), 1_770_000_000
+    _deliver(spark, source.location, [_message(1, "STR_1", 5, start), _message(2, "O'Hara", 7, start)])
+    jobs.store_profit_totals_stream(spark, source, f"{workdir}/t", f"{workdir}/cp1", sink=Topic(f"{workdir}/out1"), trigger=NOW,
+                                    unrenderable_path=f"{workdir}/q1").awaitTermination()
+    publish_store_profit(spark, source, Topic(f"{workdir}/out2"), f"{workdir}/q2")
+    _deliver(spark, source.location, [_message(3, "STR_2", 1, start + 900)])
+    jobs.sliding_store_profit_stream(spark, source, Topic(f"{workdir}/out3"), f"{workdir}/cp3", trigger=NOW,
+                                     quarantine_path=f"{workdir}/q3").awaitTermination()
+    for k in (1, 2, 3):
+        texts = {bytes(r.payload).decode() for r in read_topic(spark, Topic(f"{workdir}/out{k}")).collect()}
+        assert texts == {"('STR_1', 5)"}
+        assert _rows(spark.read.parquet(f"{workdir}/q{k}"), ["store_id", "profit"]) == [("O'Hara", 7)] * 3
+
+
 def test_copies_after_a_long_pause_count_once(spark, workdir):
     source, out = Topic(f"{workdir}/in"), Topic(f"{workdir}/out")
     for _ in range(3):
