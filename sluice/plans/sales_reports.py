@@ -113,6 +113,20 @@ def city_sale_quarantine(messages: DataFrame, cities: Sequence[str] = DEFAULT_CI
     return one_per_message(early.unionByName(late))
 
 
+def quarantine_agreement(streamed: DataFrame, batch: DataFrame) -> DataFrame:
+    """Whether a stream job and a batch report reject the same messages for the same reasons.
+
+    Both inputs have ``message_id`` and ``reason``.  Columns: reason, messages
+    (rejected by the stream, each id once), unmatched (ids that only one side
+    lists under the reason).
+    """
+    sides = (streamed.select("message_id", "reason", F.lit(1).alias("streamed"), F.lit(0).alias("batch"))
+             .unionByName(batch.select("message_id", "reason", F.lit(0).alias("streamed"), F.lit(1).alias("batch"))))
+    return (sides.groupBy("message_id", "reason").agg(F.max("streamed").alias("streamed"), F.max("batch").alias("batch"))
+            .groupBy("reason").agg(F.sum("streamed").cast("long").alias("messages"),
+                                   F.count_if(F.col("streamed") != F.col("batch")).alias("unmatched")))
+
+
 def in_default_cities(record: Sequence[str]) -> bool:
     """Whether a sale's text fields name one of the default cities."""
     return record[1] in DEFAULT_CITIES

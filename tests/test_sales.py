@@ -105,3 +105,10 @@ def test_batch_windows_ignore_row_order_and_partitioning(spark, order, parts):
     got = sorted((r["store_id"], r["s"] - BASE, r["profit"]) for r in S.sliding_store_profit(msgs)
                  .select("store_id", F.unix_seconds("window_start").alias("s"), "profit").collect())
     assert got == sorted(SALES_SMALL_WINDOWS)
+
+
+def test_quarantine_agreement_counts_each_message_once(spark):
+    streamed = spark.createDataFrame([("1", "bad_number"), ("1", "bad_number"), ("2", "field_count")], "message_id string, reason string")
+    batch = spark.createDataFrame([("1", "bad_number"), ("2", "bad_number")], "message_id string, reason string")
+    got = sorted(tuple(r) for r in S.quarantine_agreement(streamed, batch).collect())
+    assert got == [("bad_number", 1, 1), ("field_count", 1, 1)]
