@@ -3,8 +3,10 @@
 Every language has a reference: how its text divides over classes of
 characters, and over its most common words.  A document is held against the
 reference that suits it best by the Jensen-Shannon distance, which is 0 for
-equal histograms and 1 for histograms with nothing in common.  Short texts vary
-by chance, so words are compared only from a minimum length on.
+equal histograms and 1 for histograms with nothing in common.  Common words are
+only a part of any text, so one without any of them is still at a distance far
+below 1; the limit for words is a part of that distance.  Short texts vary by
+chance, so words are compared only from a minimum length on.
 
 References are counted over all documents that pass the plain rules.
 """
@@ -30,7 +32,12 @@ WORD_BYTES = 5
 COMMON_WORDS = 40
 WORDS_TO_COMPARE = 100
 MOST_CHARACTER_DISTANCE = 0.17
-MOST_WORD_DISTANCE = 0.65
+# As a part of the distance that a text without any common word has.
+MOST_WORD_DISTANCE = 0.85
+# With fewer common words to be expected in a text, chance alone may bring it to the limit.
+LEAST_EXPECTED = 25
+# In fewer words, all references together, the most frequent ones are those of single texts rather than of a language.
+LEAST_COUNTED = 10_000
 
 _CLASSES = [" ", "\n\r\t", "aeiou", "bcdfghjklmnpqrstvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", ".,;:!?'\"()-", "#*$%&|<>"]
 CHARACTER_CLASS = np.full(256, len(_CLASSES) + 1, dtype=np.int64)
@@ -115,24 +122,30 @@ class Reference:
     word_counts: np.ndarray
 
     def distances(self, texts: Texts, characters: np.ndarray, words: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+        """Character distance, word distance, and the word distance from which on a text strays."""
         hashes, text, _ = words
         place = np.searchsorted(self.words, hashes)
         known = np.append(self.words, np.uint64(0))[place] == hashes
         columns = len(self.words) + 1
         place = np.where(known, place, columns - 1)
         counts = np.bincount(text * columns + place, minlength=len(texts) * columns).reshape(-1, columns)
-        return np.stack([distance(characters, self.characters), distance(counts, self.word_counts)], axis=1)
+        none_common = distance(np.eye(1, columns, columns - 1), self.word_counts)
+        expected = counts.sum(axis=1) * self.word_counts[:-1].sum() / max(self.word_counts.sum(), 1)
+        limit = np.where(expected >= LEAST_EXPECTED, MOST_WORD_DISTANCE * none_common, 1)
+        return np.stack([distance(characters, self.characters), distance(counts, self.word_counts), limit], axis=1)
 
 
 def _nearest(texts: Texts, references: list[Reference]) -> np.ndarray:
-    """Character and word distance of each text to the reference that suits it best."""
+    """Distances and word limit of each text for the reference that suits it best."""
     characters, words = character_histograms(texts), _letter_words(texts)
-    each = np.stack([r.distances(texts, characters, words) for r in references] or [np.zeros((len(texts), 2))])
-    return each[each.sum(axis=2).argmin(axis=0), np.arange(len(texts))]
+    each = np.stack([r.distances(texts, characters, words) for r in references] or [np.zeros((len(texts), 3))])
+    if sum(r.word_counts.sum() for r in references) < LEAST_COUNTED:
+        each[:, :, 2] = 1
+    return each[each[:, :, :2].sum(axis=2).argmin(axis=0), np.arange(len(texts))]
 
 
 def _strays(near: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    return (near[:, 0] > MOST_CHARACTER_DISTANCE) | ((n_words >= WORDS_TO_COMPARE) & (near[:, 1] > MOST_WORD_DISTANCE))
+    return (near[:, 0] > MOST_CHARACTER_DISTANCE) | ((n_words >= WORDS_TO_COMPARE) & (near[:, 1] > near[:, 2]))
 
 
 def language_references(docs: DataFrame, common_words: int = COMMON_WORDS) -> list[Reference]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm import chat_format, mixing, packing, quality_classifier, quality_rules, secret_scan, toxicity
 from sluice.llm.chat_template import Template, TemplateError, parse
-from tests.llm.samples import documents, texts
+from tests.llm.samples import documents, prose, texts
 
 
 def test_packing_restores_every_document(spark):
@@ -88,6 +88,19 @@ def test_quality_rules(spark):
     assert rows[50].kept
 
 
+def test_long_texts_without_common_words_are_not_kept(spark):
+    # Made-up sentences: a third of their words are common; the last text has none of those.
+    random_ = random.Random(5)
+    common, rare = prose(6, 30), prose(7, 4000)
+
+    def text(words: int, part: float) -> str:
+        return " ".join(random_.choice(common if random_.random() < part else rare) for _ in range(words))
+    rows = [(i, text(300, 0.35), "en") for i in range(60)] + [(100, text(400, 0), "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.kept for r in quality_rules.judge_quality(docs, quality_rules.language_references(docs)).collect()}
+    assert kept == {**dict.fromkeys(range(60), True), 100: False}
+
+
 def test_secrets_by_ownership(spark):
     # Made-up credentials: one copied everywhere, one of a single owner, and one bare token.
     common, own, bare = "password=exampleexample1", "password=q8w7e6r5t4y3u2", "Zx9Yw8Vu7Ts6Rq5Po4Nm3"
