@@ -8,6 +8,7 @@ returns where each piece of text lies in the packed sequences.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluice.llm import exact_dedup, mixing, ngram_join, packing, quality_classifier
 from sluice.operators.joins import broadcast_if_small
@@ -34,9 +35,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated or left out so that domains reach their target shares of tokens."""
+    """Documents repeated or left out so that languages reach their target shares of tokens.
+
+    Poor text is gone by now, so the languages share its target.
+    """
     labels = mixing.domain_labels(docs, quality_classifier.training_labels(spark, sf_dir, "quality"))
-    return mixing.apply_mix(docs, mixing.fit_mix(docs, labels))
+    return mixing.apply_mix(docs, mixing.fit_mix(docs, labels.where(F.col("label") != mixing.LOW_QUALITY)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

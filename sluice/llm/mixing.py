@@ -4,7 +4,10 @@ A classifier learnt from a labelled table gives every document a probability
 for each domain, so a text may count partly to several.  Each document then
 gets a rate, the number of times it is expected to be used.  Rates are never
 negative and minimise the squared distance between the expected tokens of each
-domain and its target; among equal fits they stay close to one use each.
+domain and its target, relative to what the domain has, so that scarce domains
+count as much as large ones; among equal fits they stay close to one use each.
+Documents of a scarce domain are used as often as its target needs, unless the
+caller sets a limit.
 
 The fit is projected gradient descent.  A step needs only one sum per domain
 over all documents, and a document's rate follows from its own probabilities
@@ -34,9 +37,7 @@ LOW_QUALITY = "low quality"
 # Shares of all tokens wanted from each language and from text marked as poor.
 TARGETS = {"en": 0.45, "fr": 0.2, "de": 0.2, "es": 0.13, LOW_QUALITY: 0.02}
 STEPS = 40
-CLOSENESS = 0.002
-# How often one document is repeated at most.
-MOST = 4.0
+CLOSENESS = 1e-4
 
 
 def word_features(_: pa.RecordBatch | None, texts: Texts) -> SparseRows:
@@ -91,13 +92,13 @@ def _matrix(batch: pa.RecordBatch, domains: int) -> np.ndarray:
 
 
 def fit_errors(shares: DataFrame, targets: list[float], steps: int = STEPS, closeness: float = CLOSENESS,
-               most: float = MOST) -> list[np.ndarray]:
-    """Run the descent over rows of ``tokens, shares`` and return each step's error per domain.
+               most: float = np.inf) -> list[np.ndarray]:
+    """Run the descent over rows of ``tokens, shares`` and return each step's error per domain, relative to the domain's own share.
 
-    ``targets`` are parts of the input's tokens, in the order of ``shares``.
+    ``targets`` are parts of the input's tokens, in the order of ``shares``; NaN leaves a domain free.
     """
     total = shares.agg(F.sum("tokens")).first()[0] or 0
-    wanted, errors = np.asarray(targets, float), []
+    wanted, errors, own = np.asarray(targets, float), [], None
     names = [f"d{k}" for k in range(len(wanted))]
     for _ in range(steps if total else 0):
         past = list(errors)
@@ -110,8 +111,12 @@ def fit_errors(shares: DataFrame, targets: list[float], steps: int = STEPS, clos
             yield pa.RecordBatch.from_pydict({name: pa.array([value]) for name, value in zip(names, added, strict=True)})
         expected = (shares.mapInArrow(sums, ", ".join(f"{name} double" for name in names))
                     .agg(*(F.sum(name) for name in names)).first())
-        errors.append(np.array(expected, float) / total - wanted)
-        if np.abs(errors[-1]).max() < 1e-5:
+        reached = np.array(expected, float) / total
+        if own is None:
+            own = np.maximum(reached, 1e-12)  # every rate is still 1
+        error = np.nan_to_num(reached - wanted)
+        errors.append(error / own)
+        if np.abs(error).max() < 1e-5:
             break
     return errors
 
@@ -123,7 +128,7 @@ class Mix:
     model: DomainClassifier
     errors: list[np.ndarray]
     closeness: float = CLOSENESS
-    most: float = MOST
+    most: float = np.inf
 
     def rate(self, ids: pa.Array, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Domain shares, rate, and whole copies: the rate rounded up as often as its fraction says, by a hash of the id."""
@@ -134,10 +139,12 @@ class Mix:
         return shares, rate, (np.floor(rate) + (chance < rate % 1)).astype(np.int32)
 
 
-def fit_mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS) -> Mix:
+def fit_mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS, most: float = np.inf) -> Mix:
     """Learn domains from ``labels`` (``doc_id`` and the domain's name as ``label``), then fit rates over all ``docs``.
 
-    Names outside ``targets`` are not used.
+    Names outside ``targets`` are not used.  A domain without labelled documents cannot be
+    told from the others, which share its target.  ``most`` limits how often a document is
+    used; domains too scarce for that limit then miss their targets.
     """
     checkpoint_root(docs.sparkSession)
     domains = list(targets)
@@ -149,7 +156,9 @@ def fit_mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = T
         for _, texts in text_slices(batches):
             yield pa.RecordBatch.from_pydict(_share_columns(texts, model(word_features(None, texts))))
     shares = docs.mapInArrow(read, "tokens long, shares array<double>").checkpoint()
-    return Mix(model, fit_errors(shares, [targets[d] for d in domains]))
+    wanted = np.array([targets[d] if d in set(names) else np.nan for d in domains])
+    wanted *= sum(targets.values()) / max(np.nansum(wanted), 1e-12)
+    return Mix(model, fit_errors(shares, wanted.tolist(), most=most), most=most)
 
 
 def mixed_rates(docs: DataFrame, fitted: Mix) -> DataFrame:

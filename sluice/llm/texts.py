@@ -152,8 +152,12 @@ def choose_rows(df: DataFrame, choose: Callable[[pa.RecordBatch, Texts], np.ndar
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches):
-            chosen = batch.take(pa.array(choose(batch, texts), pa.int64()))
-            yield pa.RecordBatch.from_arrays([chosen.column(name) for name in own], names=[field.name for field in schema])
+            numbers = np.asarray(choose(batch, texts), dtype=np.int64)
+            # Rows taken many times go out in several batches.
+            part = np.cumsum(np.diff(texts.bounds)[numbers] + 64) // (4 * SLICE_BYTES)
+            for some in np.split(numbers, np.flatnonzero(np.diff(part)) + 1):
+                chosen = batch.take(pa.array(some))
+                yield pa.RecordBatch.from_arrays([chosen.column(name) for name in own], names=[field.name for field in schema])
     return rows.mapInArrow(take, schema)
 
 

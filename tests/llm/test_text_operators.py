@@ -78,6 +78,20 @@ def test_mix_reaches_its_targets(spark):
     assert len(rates) == 201 and mixing.apply_mix(docs, fitted).count() == sum(r.copies for r in rates)
 
 
+def test_mix_reaches_the_target_of_a_scarce_domain(spark):
+    rows = [(i, ("alpha beta gamma " if i % 100 else "uno dos tres ") * 2000) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    labels = docs.select("doc_id", F.when(F.col("doc_id") % 100 > 0, "a").otherwise("b").alias("label"))
+    # No document shows "c", so the others share its target.
+    fitted = mixing.fit_mix(docs, labels, {"a": 0.6, "b": 0.2, "c": 0.2})
+    rates = mixing.mixed_rates(docs, fitted).collect()
+    total = sum(r.tokens for r in rates)
+    reached = [sum(r.tokens * r.rate * r.shares[domain] for r in rates) / total for domain in (0, 1)]
+    assert reached == pytest.approx([0.75, 0.25], abs=0.01)
+    assert mixing.apply_mix(docs, fitted).count() == sum(r.copies for r in rates)
+    assert max(r.rate for r in mixing.mixed_rates(docs, mixing.fit_mix(docs, labels, {"a": 0.7, "b": 0.3}, most=4)).collect()) <= 4
+
+
 def test_quality_rules(spark):
     docs = documents(spark)
     rows = {r.doc_id: r for r in quality_rules.judge_quality(docs, quality_rules.language_references(docs)).collect()}
