@@ -27,9 +27,8 @@ from sluice.sources.tables import read_table
 LEAST_WORDS = 50
 MOST_REPEATED = 50  # per cent of words
 WINDOW = 3
-# Common words are short in every language, which bounds the words to be counted.
-WORD_BYTES = 5
 COMMON_WORDS = 40
+WORD_PARTS = 256
 WORDS_TO_COMPARE = 100
 MOST_CHARACTER_DISTANCE = 0.17
 # As a part of the distance that a text without any common word has.
@@ -95,11 +94,11 @@ def character_histograms(texts: Texts) -> np.ndarray:
     return np.bincount(text * N_CLASSES + CHARACTER_CLASS[texts.data], minlength=len(texts) * N_CLASSES).reshape(-1, N_CLASSES)
 
 
-def _letter_words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, text and start of each lower-case word of letters, in order."""
+def _letter_words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and text of each lower-case word of letters, in order."""
     words = find_words(texts, NOT_LETTERS)
     hashes = mix(RollingHash(LOWER[texts.data])(words.start, words.end) + (words.end - words.start).astype(np.uint64))
-    return hashes, words.text, words.end - words.start
+    return hashes, words.text
 
 
 def distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -121,9 +120,9 @@ class Reference:
     words: np.ndarray
     word_counts: np.ndarray
 
-    def distances(self, texts: Texts, characters: np.ndarray, words: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+    def distances(self, texts: Texts, characters: np.ndarray, words: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
         """Character distance, word distance, and the word distance from which on a text strays."""
-        hashes, text, _ = words
+        hashes, text = words
         place = np.searchsorted(self.words, hashes)
         known = np.append(self.words, np.uint64(0))[place] == hashes
         columns = len(self.words) + 1
@@ -165,21 +164,29 @@ def _count_references(docs: DataFrame, trusted: list[Reference], common_words: i
             good = ~base_failed(counts) & ~_strays(_nearest(texts, trusted), counts["n_words"])
             characters = np.zeros((len(langs), N_CLASSES), dtype=np.int64)
             np.add.at(characters, lang[good], character_histograms(texts)[good])
-            hashes, text, length = _letter_words(texts)
+            hashes, text = _letter_words(texts)
             wanted = good[text]
-            short = wanted & (length <= WORD_BYTES)
-            words, times = np.unique(np.stack([lang[text[short]].astype(np.uint64), hashes[short]]), axis=1, return_counts=True)
-            total = np.bincount(lang[text[wanted]], minlength=len(langs))
-            kinds = [np.tile(np.arange(N_CLASSES), len(langs)), np.full(words.shape[1], -1), np.full(len(langs), -2)]
-            owner = [np.repeat(np.arange(len(langs)), N_CLASSES), words[0].astype(np.int64), np.arange(len(langs))]
+            hashes, speaks = hashes[wanted], lang[text[wanted]]
+            total = np.bincount(speaks, minlength=len(langs))
+            order = np.lexsort((hashes, speaks))
+            hashes, speaks = hashes[order], speaks[order]
+            new = np.ones(len(hashes), dtype=bool)
+            new[1:] = (hashes[1:] != hashes[:-1]) | (speaks[1:] != speaks[:-1])
+            first = np.flatnonzero(new)
+            times = np.diff(np.append(first, len(hashes)))
+            kinds = [np.tile(np.arange(N_CLASSES), len(langs)), np.full(len(first), -1), np.full(len(langs), -2)]
+            owner = [np.repeat(np.arange(len(langs)), N_CLASSES), speaks[first], np.arange(len(langs))]
             yield pa.RecordBatch.from_pydict({
                 "lang": pa.array(langs[np.concatenate(owner)], pa.string()), "kind": pa.array(np.concatenate(kinds).astype(np.int32)),
-                "word": pa.array(np.concatenate([np.zeros(len(kinds[0]), np.int64), words[1].view(np.int64), np.zeros(len(langs), np.int64)])),
+                "word": pa.array(np.concatenate([np.zeros(len(kinds[0]), np.int64), hashes[first].view(np.int64), np.zeros(len(langs), np.int64)])),
                 "times": pa.array(np.concatenate([characters.ravel(), times, total]).astype(np.int64))})
     rows = documents(docs, lang=F.col("lang").cast("string")).where("lang is not null")
     counts = rows.mapInArrow(count, "lang string, kind int, word long, times long").groupBy("lang", "kind", "word").agg(F.sum("times").alias("times"))
+    # The most common words of a language are among those of each part of its words, so no task ranks them all.
+    part = F.pmod("word", F.lit(WORD_PARTS))
+    within = F.row_number().over(Window.partitionBy("lang", "kind", part).orderBy(F.desc("times"), "word"))
     place = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("times"), "word"))
-    table = counts.withColumn("place", place).where((F.col("place") <= common_words) | (F.col("kind") >= 0)).toPandas()
+    table = counts.withColumn("within", within).where(F.col("within") <= max(common_words, 1)).withColumn("place", place).where((F.col("place") <= common_words) | (F.col("kind") >= 0)).toPandas()
     references = []
     for _, own in table.groupby("lang"):
         characters = np.zeros(N_CLASSES)

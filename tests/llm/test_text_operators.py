@@ -102,10 +102,11 @@ def test_quality_rules(spark):
     assert rows[50].kept
 
 
-def test_long_texts_without_common_words_are_not_kept(spark):
+@pytest.mark.parametrize("ending", ["", "ностью"])
+def test_long_texts_without_common_words_are_not_kept(spark, ending):
     # Made-up sentences: a third of their words are common; the last text has none of those.
     random_ = random.Random(5)
-    common, rare = prose(6, 30), prose(7, 4000)
+    common, rare = ([word + ending for word in words] for words in (prose(6, 30), prose(7, 4000)))
 
     def text(words: int, part: float) -> str:
         return " ".join(random_.choice(common if random_.random() < part else rare) for _ in range(words))
