@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.texts import SLICE_BYTES, RollingHash, Texts, documents, lists_of, mix, text_slices
+from sluice.llm.texts import SLICE_BYTES, RollingHash, Texts, documents, lists_of, mix, smallest_ahead, text_slices
 from sluice.operators.joins import broadcast_if_small
 from sluice.session import checkpoint_root, scratch_path, tidy_phases
 from sluice.sources.tables import read_table
@@ -36,18 +36,6 @@ _RUN_SCHEMA = "bucket int, anchor array<long>, run array<long>, doc array<long>,
 _FOUND = "doc long, start int, size int, anchor long, offset int"
 
 
-def _smallest_ahead(values: np.ndarray, span: int) -> np.ndarray:
-    """Position of the first smallest value among the ``span`` from each position on."""
-    place, width = np.arange(len(values)), 1
-    while width < span:
-        step = min(width, span - width)
-        value = values[place]
-        later = value[step:] < value[:-step]
-        place = np.where(later, place[step:], place[:-step])
-        width += step
-    return place
-
-
 def find_runs(texts: Texts, ids: np.ndarray) -> dict[str, np.ndarray]:
     """Runs of windows with a common anchor, in order; ``start`` counts from the text's first byte."""
     data = texts.data
@@ -56,7 +44,7 @@ def find_runs(texts: Texts, ids: np.ndarray) -> dict[str, np.ndarray]:
     rolling = RollingHash(data)
     first = np.arange(len(data) - ANCHOR + 1)
     grams = mix(rolling(first, first + ANCHOR))
-    anchors = _smallest_ahead(grams, _SPAN)
+    anchors = smallest_ahead(grams, _SPAN)
     sizes = np.diff(texts.bounds)
     text = np.repeat(np.arange(len(texts)), sizes)[:len(anchors)]
     whole = np.arange(len(anchors)) + LENGTH <= texts.bounds[text + 1]

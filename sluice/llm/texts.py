@@ -119,6 +119,18 @@ def find_words(texts: Texts, separators: np.ndarray = SPACES) -> Words:
     return Words(start, end, np.repeat(np.arange(len(texts)), counts), counts)
 
 
+def smallest_ahead(values: np.ndarray, span: int) -> np.ndarray:
+    """Position of the first smallest value among the ``span`` from each position on."""
+    place, width = np.arange(len(values)), 1
+    while width < span:
+        step = min(width, span - width)
+        value = values[place]
+        later = value[step:] < value[:-step]
+        place = np.where(later, place[step:], place[:-step])
+        width += step
+    return place
+
+
 def segment_sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Sum of each run of ``counts[i]`` consecutive values."""
     total = np.concatenate([[0], np.cumsum(values)])
@@ -141,6 +153,12 @@ def documents(df: DataFrame, **more: Column) -> DataFrame:
                      *(value.alias(name) for name, value in more.items()))
 
 
+def count_groups(docs: DataFrame, group_bytes: int) -> int:
+    """How many groups hold about ``group_bytes`` of text each, and at least one for each shuffle partition."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // group_bytes)
+
+
 def choose_rows(df: DataFrame, choose: Callable[[pa.RecordBatch, Texts], np.ndarray], **more: Column) -> DataFrame:
     """The rows of ``df`` whose numbers ``choose`` returns for each batch, any number of times, with all their columns.
 
