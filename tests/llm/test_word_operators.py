@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
 import pytest
 
-from sluice.llm import repeated_windows, spelling
+from sluice.llm import phrases, repeated_windows, spelling
 from tests.llm.samples import documents, texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -72,6 +73,38 @@ def test_spelling_variants(spark):
     assert root("chainedxyz") == "chained" and form["tieword"] == "tieworda"
 
 
-@pytest.mark.parametrize("operator", [repeated_windows.cut_repeated_windows, spelling.spelling_variants])
+def test_collocations(spark, monkeypatch):
+    """Small shards make counts add up across them; the ranking is cut off in the middle of ties."""
+    monkeypatch.setattr(phrases, "SHARD", 4000)
+    random_ = random.Random(5)
+    pieces = ["new york city", "New York", "in the", "the", "cité\tde  la musique", "a b c d e", "x\n", "b. c, d", "!!", "new york city hall"]
+    rows = [(i, random_.choice(["en", "fr", None]), random_.choice(["", " ", ". "]).join(random_.choices(pieces, k=30))) for i in range(150)]
+    rows += [(900, "en", None), (901, "en", ""), (902, None, " . ")]
+    words, counts = Counter(), Counter()
+    for _, lang, text in rows:
+        for piece in re.split("[.,;:!?\x0A-\x0D]", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")):
+            own = re.findall("[^\x20\x09]+", piece)
+            words[lang or "und"] += len(own)
+            counts.update((lang or "und", tuple(own[i:i + n])) for n in range(1, 5) for i in range(len(own) - n + 1))
+    want = []
+    frequent = {key: n for key, n in counts.items() if n >= 30 and len(key[1]) > 1}
+    around = Counter()
+    for (lang, phrase), n in frequent.items():
+        for i in range(len(phrase)):
+            for j in range(i + 1, len(phrase) + 1):
+                if j - i < len(phrase):
+                    around[lang, phrase[i:j]] = max(around[lang, phrase[i:j]], n)
+    for (lang, phrase), a in frequent.items():
+        score, _, left, right = min((2_000_000 * a // (counts[lang, phrase[:k]] + counts[lang, phrase[k:]]), k, counts[lang, phrase[:k]], counts[lang, phrase[k:]])
+                                    for k in range(1, len(phrase)))
+        if 100 * around[lang, phrase] < 80 * a:
+            want.append((lang, -score, -a, " ".join(phrase).encode(), left, right))
+    ranked = [(lang, rank, *row) for lang in words for rank, row in enumerate(sorted(row[1:] for row in want if row[0] == lang)[:6], 1)]
+    got = phrases.collocations(spark.createDataFrame(rows, "doc_id long, lang string, text string").repartition(3), top=6).collect()
+    assert {(r.lang, r["rank"], -r.score, -r.a, r.phrase.encode(), r.l, r.r) for r in got} == set(ranked)
+    assert {r.n for r in got if r.lang == "und"} == {words["und"]} and len(got) == 18
+
+
+@pytest.mark.parametrize("operator", [phrases.collocations, repeated_windows.cut_repeated_windows, spelling.spelling_variants])
 def test_empty_table(spark, operator):
     assert operator(documents(spark).where("doc_id < 0")).count() == 0
