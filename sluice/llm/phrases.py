@@ -36,7 +36,7 @@ MIN_COUNT = 30
 TOP = 2000
 # A phrase is dropped if one longer phrase around it makes up this percentage of its occurrences.
 MOSTLY = 80
-SHARD = 12 << 20
+SHARD = 6 << 20
 NO_LANGUAGE = "und"
 _BREAKS = np.zeros(256, dtype=bool)
 _BREAKS[[*b".,;:!?", *range(10, 14)]] = True
