@@ -109,7 +109,7 @@ def presence_upsert(spark: SparkSession, table_dir: str, file_path: str, input_f
     """
     lines = load_lines(spark, file_path, input_format, numbered=True)
     records = attendance_records(lines).select(*PRESENCE_COLUMNS)
-    ChangeLog(table_dir, "applied_file").write(records, hashlib.sha1(file_path.encode()).hexdigest())
+    ChangeLog(table_dir, ["applied_file"]).replace(records, hashlib.sha1(file_path.encode()).hexdigest())
 
 
 def read_presence(spark: SparkSession, table_dir: str) -> DataFrame:

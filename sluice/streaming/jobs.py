@@ -6,7 +6,8 @@ de-duplication state and window state live in the checkpoint, so a job
 stopped at any point and restarted on the same checkpoint neither loses nor
 repeats input.  Outputs are exactly-once: the Parquet file sink commits each
 batch's files in its log, and ``foreachBatch`` outputs overwrite their own
-``batch_id`` partition.
+partition, named by the checkpoint's stream id and the batch.  Jobs with
+checkpoints of their own can therefore write to one table or topic.
 
 De-duplication remembers every message id, on disk, so a copy is recognised
 after any pause and in any order.  ``dedup_delay`` bounds that memory for
@@ -34,7 +35,7 @@ from sluice.plans.sales_reports import (
 )
 from sluice.sources.files import ANY_AGE, watch_whole_files
 from sluice.sources.messages import Topic, publish, publish_stream, subscribe
-from sluice.streaming.sinks import ChangeLog, UpsertTable
+from sluice.streaming.sinks import StreamLog, UpsertTable, current_stream
 
 WINDOW_KEYS = ["store_id", "window_start"]
 
@@ -91,7 +92,7 @@ def sales_to_table(spark: SparkSession, source: Topic, table_path: str, quaranti
     classified = classify_messages(subscribe(spark, source, max_files_per_trigger))
     classified = classified.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
     once = deduplicate(with_profit(classified), dedup_delay)
-    table, quarantine = ChangeLog(table_path), ChangeLog(quarantine_path)
+    table, quarantine = StreamLog(table_path), StreamLog(quarantine_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -105,7 +106,7 @@ def sales_to_table(spark: SparkSession, source: Topic, table_path: str, quaranti
 
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:
     """Rows written by :func:`sales_to_table` (without the batch column)."""
-    return ChangeLog(table_path).read(spark).drop("batch_id")
+    return StreamLog(table_path).rows(spark)
 
 
 # ------------------------------------------------------------ window totals
@@ -134,11 +135,11 @@ def _rendered(totals: DataFrame) -> DataFrame:
 def _publish_totals(totals: DataFrame, messages: DataFrame, sink: Topic, quarantine_path: str | None, batch_id: int) -> None:
     """Publish the rendered ``messages`` of one micro-batch's ``totals``; those that cannot be rendered go to the quarantine."""
     if sink.format == "parquet":
-        ChangeLog(sink.location).write(messages, batch_id)  # a replayed batch replaces its own messages
+        StreamLog(sink.location).write(messages, batch_id)  # a replayed batch replaces its own messages
     else:
         publish(messages, sink)
     if quarantine_path:
-        ChangeLog(quarantine_path).write(unrenderable_totals(totals), batch_id)
+        StreamLog(quarantine_path).write(unrenderable_totals(totals), batch_id)
 
 
 def sliding_store_profit_stream(spark: SparkSession, source: Topic, sink: Topic, checkpoint: str,
@@ -245,7 +246,7 @@ def store_profit_increments(spark: SparkSession, source: Topic, log_path: str, c
     emission, because de-duplicated sales reach exactly one batch.
     """
     sales = deduplicate(city_sales_stream(subscribe(spark, source, max_files_per_trigger), cities), dedup_delay)
-    log = ChangeLog(log_path)
+    log = StreamLog(log_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         increments = _windowed(batch, size, slide).withColumnRenamed("profit", "increment")
@@ -255,9 +256,10 @@ def store_profit_increments(spark: SparkSession, source: Topic, log_path: str, c
 
 
 def read_increments(spark: SparkSession, log_path: str) -> DataFrame:
-    return ChangeLog(log_path).read(spark)
+    return StreamLog(log_path).rows(spark)
 
 
+LOG_COLUMNS = "stream_id string, batch_id long"
 EMISSION = "store_id string, window_start timestamp, window_end timestamp, profit long, new_sales long, sales long"
 
 
@@ -275,11 +277,12 @@ def count_triggered_profit(spark: SparkSession, source: Topic, log_path: str, ch
     """
     sales = deduplicate(city_sales_stream(subscribe(spark, source, max_files_per_trigger), cities), dedup_delay)
     totals = window_sum(sales, "event_ts", ["store_id"], "profit", size, slide, extra={"sales": F.count(F.lit(1))})
-    log = ChangeLog(log_path)
+    log = StreamLog(log_path)
     log.create(spark, EMISSION)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        earlier = log.read(batch.sparkSession, f"{EMISSION}, batch_id long").where(F.col("batch_id") < batch_id)
+        earlier = (log.read(batch.sparkSession, f"{EMISSION}, {LOG_COLUMNS}")
+                   .where((F.col("stream_id") == current_stream(batch.sparkSession)) & (F.col("batch_id") < batch_id)))
         emitted = earlier.groupBy(*WINDOW_KEYS).agg(F.max("sales").alias("emitted"))
         new_sales = F.col("sales") - F.coalesce("emitted", F.lit(0))
         log.write(batch.join(emitted, WINDOW_KEYS, "left").where(new_sales >= n)
@@ -290,7 +293,7 @@ def count_triggered_profit(spark: SparkSession, source: Topic, log_path: str, ch
 
 def read_emissions(spark: SparkSession, log_path: str) -> DataFrame:
     """Emissions of :func:`count_triggered_profit`, with the micro-batch of each."""
-    return ChangeLog(log_path).read(spark, f"{EMISSION}, batch_id long")
+    return StreamLog(log_path).read(spark, f"{EMISSION}, {LOG_COLUMNS}").drop("stream_id")
 
 
 # ------------------------------------------------------------- folder jobs

@@ -9,6 +9,7 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from sluice.plans import file_reports as FR
@@ -16,7 +17,7 @@ from sluice.plans.batch_jobs import publish_store_profit
 from sluice.plans import sales_reports as S
 from sluice.sources.messages import MESSAGE_SCHEMA, Topic, read_topic
 from sluice.sources.tables import SALE_MESSAGES, table_path
-from sluice.streaming import jobs
+from sluice.streaming import jobs, sinks
 from tests.test_files import FILES
 
 NOW = {"availableNow": True}
@@ -190,22 +191,41 @@ def test_sales_stream_into_a_catalog_table(spark, chunks, batch_messages, workdi
     spark.sql(f"DROP TABLE {name}")
 
 
-def test_upsert_table_compaction_keeps_the_latest_rows(spark, workdir):
-    from sluice.streaming.sinks import UpsertTable
-    table = UpsertTable(f"{workdir}/upsert", ["k"])
+def test_upsert_table_compaction_keeps_the_latest_rows(spark, workdir, monkeypatch):
+    monkeypatch.setattr(sinks, "current_stream", lambda spark: "one")
+    table = sinks.UpsertTable(f"{workdir}/upsert", ["k"])
+
+    def rows():
+        return sorted(tuple(r) for r in table.read(spark).collect())
     table.write(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v bigint"), 0)
     table.write(spark.createDataFrame([("a", 5)], "k string, v bigint"), 1)
-    before = sorted(tuple(r) for r in table.read(spark).collect())
+    assert rows() == [("a", 5), ("b", 2)]
     table.compact(spark)
-    assert sorted(tuple(r) for r in table.read(spark).collect()) == before == [("a", 5), ("b", 2)]
+    assert rows() == [("a", 5), ("b", 2)]
     # A stopped stream writes its last batch again: the snapshot stays whole.
     table.write(spark.createDataFrame([("a", 5)], "k string, v bigint"), 1)
-    assert sorted(tuple(r) for r in table.read(spark).collect()) == before
+    assert rows() == [("a", 5), ("b", 2)]
     table.write(spark.createDataFrame([("b", 7)], "k string, v bigint"), 2)
-    assert sorted(tuple(r) for r in table.read(spark).collect()) == [("a", 5), ("b", 7)]
     table.compact(spark)
     table.compact(spark)
-    assert sorted(tuple(r) for r in table.read(spark).collect()) == [("a", 5), ("b", 7)]
+    assert rows() == [("a", 5), ("b", 7)]
+
+
+def test_streams_with_own_checkpoints_share_a_table_and_a_topic(spark, workdir):
+    """Each adds its rows; none replaces another's, and the totals of one stream are closed to others."""
+    start, table, out = 1_770_000_000, f"{workdir}/table", Topic(f"{workdir}/out")
+    for k in (1, 2):
+        source = Topic(f"{workdir}/in{k}")
+        _deliver(spark, source.location, [_message(k, f"STR_{k}", k, start), _message(k + 2, f"STR_{k}", 1, start + 900)])
+        jobs.sales_to_table(spark, source, table, f"{workdir}/bad", f"{workdir}/cp{k}", NOW).awaitTermination()
+        jobs.sliding_store_profit_stream(spark, source, out, f"{workdir}/cp-out{k}", trigger=NOW).awaitTermination()
+    assert _rows(jobs.read_table(spark, table), ["message_id", "profit"]) == [("1", 1), ("2", 2), ("3", 1), ("4", 1)]
+    assert {bytes(r.payload).decode() for r in read_topic(spark, out).collect()} == {"('STR_1', 1)", "('STR_2', 2)"}
+    totals = f"{workdir}/totals"
+    jobs.store_profit_totals_stream(spark, Topic(f"{workdir}/in1"), totals, f"{workdir}/cp-a", trigger=NOW).awaitTermination()
+    with pytest.raises(StreamingQueryException, match="holds the totals of stream"):
+        jobs.store_profit_totals_stream(spark, Topic(f"{workdir}/in2"), totals, f"{workdir}/cp-b", trigger=NOW).awaitTermination()
+    assert {r.store_id for r in jobs.read_totals(spark, totals).collect()} == {"STR_1"}
 
 
 def _message(number: int, store: str, profit: int, event: int) -> tuple:
