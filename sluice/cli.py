@@ -20,6 +20,7 @@ from sluice.session import build_session
 from sluice.sources.files import ANY_AGE
 from sluice.sources.messages import Topic
 from sluice.streaming import jobs
+from sluice.streaming.archive import archive_topic
 from sluice.streaming.sinks import UpsertTable
 
 
@@ -107,12 +108,20 @@ def parser() -> argparse.ArgumentParser:
         p = sub.add_parser(name)
         _stream_common(p)
         p.add_argument("--output-topic", required=True)
+    p = sub.add_parser("topic-to-files", help="archive a topic as text files, which replay-to-topic can publish again")
+    _stream_common(p)
+    p.add_argument("--output", required=True, help="folder for the text files")
+    p.add_argument("--index", required=True, help="table that says where each message lies")
+    p.add_argument("--quarantine", required=True)
     p = sub.add_parser("sliding-store-profit-stream")
     _stream_common(p)
     _window_options(p)
     p.add_argument("--output-topic", required=True)
     p.add_argument("--quarantine", required=True, help="folder for totals that cannot be rendered")
     p.add_argument("--lateness", default="0 seconds", help="how long a window stays open after its end")
+    p.add_argument("--missed", help="folder for the sales that no window counts, or not every one")
+    p.add_argument("--max-ahead", type=int, default=3600, help="seconds that a sale may be stamped after its publish time")
+    p.add_argument("--heartbeats", action="store_true", help="let messages that hold no record close the windows of an idle topic")
     p = sub.add_parser("sales-to-table")
     _stream_common(p)
     p.add_argument("--table", required=True)
@@ -185,10 +194,14 @@ def _start_stream(spark, args):
         run = jobs.message_dedup if job == "message-dedup" else jobs.topic_relay
         return run(spark, _topic(args, source), _topic(args, args.output_topic), args.checkpoint,
                    _trigger(args, "10 seconds"), **common)
+    if job == "topic-to-files":
+        return archive_topic(spark, _topic(args, source), args.output, args.index, args.quarantine, args.checkpoint,
+                             _trigger(args, "600 seconds"), **common)
     if job == "sliding-store-profit-stream":
         return jobs.sliding_store_profit_stream(spark, _topic(args, source), _topic(args, args.output_topic),
                                                 args.checkpoint, lateness=args.lateness, trigger=_trigger(args, "10 seconds"),
-                                                quarantine_path=args.quarantine, **_windows(args), **common)
+                                                quarantine_path=args.quarantine, missed_path=args.missed, max_ahead_s=args.max_ahead,
+                                                heartbeats=args.heartbeats, **_windows(args), **common)
     if job == "sales-to-table":
         return jobs.sales_to_table(spark, _topic(args, source), args.table, args.quarantine, args.checkpoint,
                                    _trigger(args, "10 seconds"), **common)

@@ -118,8 +118,8 @@ def read_presence(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def replay_to_topic(spark: SparkSession, files_pattern: str, topic: Topic) -> None:
-    """Publish one message per data line of the export files matching ``files_pattern``."""
-    lines = replay_lines(read_whole_files(spark, files_pattern))
+    """Publish one message per data line of the export or archive files matching ``files_pattern``."""
+    lines = replay_lines(read_whole_files(spark, files_pattern), (".csv", ".txt"))
     publish(lines.withColumn("message_id", F.concat_ws(":", "path", F.col("line_no").cast("string"))), topic)
 
 

@@ -71,9 +71,9 @@ def first_versions(files: DataFrame) -> DataFrame:
     return _pick_versions(files, F.min)
 
 
-def current_exports(files: DataFrame) -> DataFrame:
-    """Latest version of every path ending in ``.csv`` (partial uploads excluded)."""
-    return latest_versions(files.where(F.col("path").endswith(".csv")))
+def current_exports(files: DataFrame, endings: Sequence[str] = (".csv",)) -> DataFrame:
+    """Latest version of every path with one of the ``endings`` (partial uploads excluded)."""
+    return latest_versions(files.where(F.regexp_extract("path", r"\.[^./]*$", 0).isin(list(endings))))
 
 
 def file_lines(files: DataFrame) -> DataFrame:
@@ -169,13 +169,13 @@ def missing_sales(files: DataFrame, messages: DataFrame) -> DataFrame:
                          "payload")
 
 
-def replay_lines(files: DataFrame) -> DataFrame:
+def replay_lines(files: DataFrame, endings: Sequence[str] = (".csv",)) -> DataFrame:
     """Backfill messages from the current exports: every line but each file's first.
 
     Lines are cut after every LF and keep their end bytes; the payload is the
     undecoded bytes.  Columns: path, line_no, payload.
     """
-    exports = current_exports(files)
+    exports = current_exports(files, endings)
     pieces = exports.select("path", F.posexplode(cut_lines_keep_ends(bytes_to_latin1("content"))).alias("_pos", "_p"))
     return (pieces.where(F.col("_pos") >= 1)
             .select("path", (F.col("_pos") + 1).cast("bigint").alias("line_no"),

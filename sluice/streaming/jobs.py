@@ -17,6 +17,7 @@ brokers that promise no redelivery beyond it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ from sluice.sources.files import ANY_AGE, watch_whole_files
 from sluice.sources.messages import Topic, publish, publish_stream, subscribe
 from sluice.streaming.sinks import StreamLog, UpsertTable, current_stream
 
+LATE, AHEAD = "late", "ahead_of_publish"
 WINDOW_KEYS = ["store_id", "window_start"]
 
 
@@ -142,37 +144,86 @@ def _publish_totals(totals: DataFrame, messages: DataFrame, sink: Topic, quarant
         StreamLog(quarantine_path).write(unrenderable_totals(totals), batch_id)
 
 
+def _late_before(spark: SparkSession, checkpoint: str, batch_id: int) -> datetime:
+    """The watermark behind which a micro-batch ignores rows: that of the batch before, as its checkpoint records it."""
+    if batch_id == 0:
+        return datetime.fromtimestamp(0, UTC)
+    entry = spark.read.text(f"{checkpoint.rstrip('/')}/offsets/{batch_id - 1}")
+    found = entry.select(F.get_json_object("value", "$.batchWatermarkMs").cast("long").alias("ms")).where("ms is not null").first()
+    return datetime.fromtimestamp(found.ms / 1000, UTC)
+
+
+def _missed_sales(sales: DataFrame, late_before: datetime, size: int, slide: int) -> DataFrame:
+    """One row for each sale of a micro-batch and window that does not count it."""
+    window = F.window("event_ts", f"{size} seconds", f"{slide} seconds")
+    return (sales.select("*", window.alias("window"), F.lit(late_before).alias("watermark"))
+            .where(F.col("ahead") | (F.col("window.end") <= F.col("watermark")))
+            .select("message_id", "publish_ts", "store_id", "event_ts", F.col("window.start").alias("window_start"),
+                    F.col("window.end").alias("window_end"), "profit", F.when(F.col("ahead"), AHEAD).otherwise(LATE).alias("reason"), "watermark"))
+
+
 def sliding_store_profit_stream(spark: SparkSession, source: Topic, sink: Topic, checkpoint: str,
                                 cities: Sequence[str] = DEFAULT_CITIES, size: int = 30, slide: int = 10,
                                 lateness: str = "0 seconds", max_ahead_s: int = 3600,
                                 trigger: dict | None = None, max_files_per_trigger: int | None = None,
-                                quarantine_path: str | None = None) -> StreamingQuery:
+                                quarantine_path: str | None = None, missed_path: str | None = None,
+                                heartbeats: bool = False) -> StreamingQuery:
     """Window totals emitted once, when the event-time watermark closes the window.
 
     The watermark is placed after the city and validity filters, so rejected
     messages cannot advance it.  A sale stamped more than ``max_ahead_s``
     after its own publish time (e.g. milliseconds read as seconds) would move
-    the watermark into the future and close every window, so it is left out
+    the watermark into the future and close every window, so no window counts it
     (see :func:`sluice.plans.sales_reports.implausible_event_times`).  Sales later than ``lateness``
     behind the end of a window are missing from it alone; windows that are still
     open get them.  Redelivered copies count once.  Totals whose store id
     cannot be rendered as a message go to ``quarantine_path``.
+
+    ``missed_path`` gets every sale and window that did not come together, so that
+    emitted and missed profit add up to all profit (:func:`read_missed_sales`).  A copy
+    that arrives after its window has closed is listed too, so let
+    :func:`message_dedup` clean the topic first.  With ``heartbeats``, messages without any comma
+    move the watermark to their publish time, which closes the last windows of an idle topic.
     """
-    sales = city_sales_stream(subscribe(spark, source, max_files_per_trigger), cities)
-    sales = sales.where(F.col("unix_ts") <= F.unix_seconds("publish_ts") + max_ahead_s)
+    messages = subscribe(spark, source, max_files_per_trigger)
+    ahead = F.col("unix_ts") > F.unix_seconds("publish_ts") + max_ahead_s
+    every = city_sales_stream(messages, cities).withColumn("ahead", ahead)
+    sales = every.where(~F.col("ahead")).select("message_id", "store_id", "event_ts", "profit")
+    if heartbeats:
+        # They fall into windows of no store, which are never published.
+        beats = messages.where(~F.contains(F.col("payload"), F.lit(b",")))
+        sales = sales.unionByName(beats.select("message_id", F.lit(None).cast("string").alias("store_id"), F.col("publish_ts").alias("event_ts"),
+                                               F.lit(0).cast("long").alias("profit")))
     # Copies fall into the same windows, so each window removes its own.
     window = F.window("event_ts", f"{size} seconds", f"{slide} seconds")
     once = (sales.withWatermark("event_ts", lateness).groupBy(window.alias("window"), "store_id", "message_id")
             .agg(F.max("profit").alias("profit")))
     totals = (once.groupBy("window", "store_id").agg(F.sum("profit").alias("profit"))
               .select("store_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "profit"))
+    rows = totals.unionByName(every.drop("unix_ts"), allowMissingColumns=True) if missed_path else totals
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        _publish_totals(batch, _rendered(batch), sink, quarantine_path, batch_id)
+        closed = batch.where("window_end is not null and store_id is not null").select("store_id", "window_start", "window_end", "profit")
+        _publish_totals(closed, _rendered(closed), sink, quarantine_path, batch_id)
+        if missed_path:
+            seen = batch.where("window_end is null").drop("window_start", "window_end")
+            StreamLog(missed_path).write(_missed_sales(seen, _late_before(spark, checkpoint, batch_id), size, slide), batch_id)
         batch.unpersist()
 
-    return _start(totals, checkpoint, trigger, fn=write)
+    return _start(rows, checkpoint, trigger, fn=write)
+
+
+def read_missed_sales(spark: SparkSession, missed_path: str) -> DataFrame:
+    """Sales that windows of :func:`sliding_store_profit_stream` missed, with the micro-batch that brought them.
+
+    ``behind_s`` is how far a late sale was behind the watermark, and ``missed_profit`` sums its profit over
+    the ``missed_windows`` that had closed; windows still open then have counted it.
+    """
+    return (StreamLog(missed_path).read(spark)
+            .groupBy("stream_id", "batch_id", "message_id", "publish_ts", "store_id", "event_ts", "reason", "watermark")
+            .agg(F.count("*").alias("missed_windows"), F.sum("profit").alias("missed_profit"))
+            .withColumn("behind_s", F.when(F.col("reason") == LATE, (F.unix_millis("watermark") - F.unix_millis("event_ts")) / 1000)))
 
 
 def store_profit_totals_stream(spark: SparkSession, source: Topic, table_path: str, checkpoint: str,

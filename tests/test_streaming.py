@@ -247,9 +247,39 @@ def test_closing_windows_keep_on_time_sales(spark, workdir):
     for rows in deliveries:
         _deliver(spark, source.location, rows)
         jobs.sliding_store_profit_stream(spark, source, out, f"{workdir}/cp", trigger=NOW).awaitTermination()
-    got = {r.message_id.split("|")[1]: bytes(r.payload).decode() for r in read_topic(spark, out).collect()}
-    both = [text for text in got.values() if text == "('STR_1', 12)"]
-    assert len(both) == 2, got  # windows from 0 and 10 s hold both sales; the one from 20 s holds the first
+    got = {int(dt.datetime.fromisoformat(r.message_id.split("|")[1] + "+00:00").timestamp()) - start: bytes(r.payload).decode()
+           for r in read_topic(spark, out).collect()}
+    one, five, twelve = "('STR_1', 1)", "('STR_1', 5)", "('STR_1', 12)"
+    # The window from -10 s had ended when the second sale arrived.
+    assert got == {0: twelve, 10: twelve, 20: five, 980: one, 990: one, 1000: one}
+
+
+def test_emitted_and_missed_profit_add_up(spark, data_root, batch_messages, workdir):
+    """Window by window, on the whole message table at default settings; a heartbeat closes the last windows."""
+    chunks = Chunks(data_root, f"{workdir}/topic", n=4)
+    clean, out, missed = Topic(f"{workdir}/clean"), Topic(f"{workdir}/out"), f"{workdir}/missed"
+
+    def run():
+        jobs.message_dedup(spark, chunks.topic, clean, f"{workdir}/cp1", NOW, max_files_per_trigger=1).awaitTermination()
+        jobs.sliding_store_profit_stream(spark, clean, out, f"{workdir}/cp2", trigger=NOW, max_files_per_trigger=3, missed_path=missed,
+                                         heartbeats=True).awaitTermination()
+    chunks.land(0, 2)
+    run()
+    chunks.land(2, 4)
+    run()
+    os.makedirs(f"{workdir}/topic/chunk=9")
+    _deliver(spark, f"{workdir}/topic/chunk=9", [("beat", dt.datetime(2026, 3, 1, tzinfo=dt.UTC), bytearray(b"ping"))])
+    run()
+    emitted = read_topic(spark, out).select(
+        F.split("message_id", r"\|")[0].alias("store_id"), F.split("message_id", r"\|")[1].cast("timestamp").alias("window_start"),
+        F.regexp_extract(F.col("payload").cast("string"), r"(-?\d+)\)$", 1).cast("long").alias("profit"))
+    assert emitted.count() == emitted.select("store_id", "window_start").distinct().count() > 0
+    late = spark.read.parquet(missed)
+    both = emitted.unionByName(late.select("store_id", "window_start", "profit")).groupBy("store_id", "window_start").agg(F.sum("profit").alias("profit"))
+    assert _rows(both, _window_cols()) == _rows(S.sliding_store_profit(batch_messages), _window_cols())
+    report = jobs.read_missed_sales(spark, missed)
+    assert {r.reason for r in report.select("reason").distinct().collect()} == {jobs.LATE, jobs.AHEAD}
+    assert report.where("reason = 'late' and (behind_s <= 0 or missed_windows not between 1 and 3)").isEmpty()
 
 
 def test_totals_that_cannot_be_rendered_are_kept_aside(spark, workdir):
