@@ -134,12 +134,17 @@ def _rendered(totals: DataFrame) -> DataFrame:
         F.encode(render_pair("store_id", "profit"), "UTF-8").alias("payload"))
 
 
-def _publish_totals(totals: DataFrame, messages: DataFrame, sink: Topic, quarantine_path: str | None, batch_id: int) -> None:
-    """Publish the rendered ``messages`` of one micro-batch's ``totals``; those that cannot be rendered go to the quarantine."""
+def publish_batch(messages: DataFrame, sink: Topic, batch_id: int) -> None:
+    """Publish one micro-batch; in a Parquet topic, a replayed batch replaces its own messages."""
     if sink.format == "parquet":
-        StreamLog(sink.location).write(messages, batch_id)  # a replayed batch replaces its own messages
+        StreamLog(sink.location).write(messages, batch_id)
     else:
         publish(messages, sink)
+
+
+def _publish_totals(totals: DataFrame, messages: DataFrame, sink: Topic, quarantine_path: str | None, batch_id: int) -> None:
+    """Publish the rendered ``messages`` of one micro-batch's ``totals``; those that cannot be rendered go to the quarantine."""
+    publish_batch(messages, sink, batch_id)
     if quarantine_path:
         StreamLog(quarantine_path).write(unrenderable_totals(totals), batch_id)
 
