@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.quality_classifier import training_labels
+from sluice.llm.quality_classifier import STRUCTURE, structure, training_labels
 from sluice.llm.sparse import SparseRows, adagrad, labelled_rows
 from sluice.llm.texts import Texts, bag_of_words, choose_rows, documents, find_words, lists_of, mix, segment_sums, text_slices
 from sluice.session import checkpoint_root
@@ -37,15 +37,25 @@ LOW_QUALITY = "low quality"
 # Shares of all tokens wanted from each language and from text marked as poor.
 TARGETS = {"en": 0.45, "fr": 0.2, "de": 0.2, "es": 0.13, LOW_QUALITY: 0.02}
 STEPS = 40
-CLOSENESS = 1e-4
+NEAR_ENOUGH = 1e-4
+CLOSENESS = 1e-3
+# Steps of each structure statistic, which tell poor text from good.
+LEVELS = 12
+# One labelled row in so many is not learnt from: it shows how sure the classifier may be.
+CALIBRATION = 5
 
 
-def word_features(_: pa.RecordBatch | None, texts: Texts) -> SparseRows:
-    """Hashed words with damped counts, each text scaled to length one."""
+def domain_features(_: pa.RecordBatch | None, texts: Texts) -> SparseRows:
+    """Hashed words with damped counts, each text scaled to length one, then one step for each structure statistic."""
     buckets, occurrences, different = bag_of_words(texts, WORD_BUCKETS)
     value = np.log1p(occurrences)
     norm = np.sqrt(np.maximum(segment_sums(value * value, different), 1e-9))
-    return SparseRows(buckets, value / np.repeat(norm, different), different)
+    steps = np.floor(np.sqrt(structure(texts, buckets, occurrences, different)) * (LEVELS - 1)).astype(np.int64)
+    steps += WORD_BUCKETS + LEVELS * np.arange(len(STRUCTURE))
+    text = np.concatenate([np.repeat(np.arange(len(texts)), different), np.repeat(np.arange(len(texts)), len(STRUCTURE))])
+    order = np.argsort(text, kind="stable")
+    return SparseRows(np.concatenate([buckets, steps.ravel()])[order], np.concatenate([value / np.repeat(norm, different), np.ones(steps.size)])[order],
+                      different + len(STRUCTURE))
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -54,22 +64,33 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 
 class DomainClassifier:
-    """Multinomial logistic regression over hashed words."""
+    """Multinomial logistic regression over words and structure, calibrated on labelled rows that it did not learn from."""
 
-    def __init__(self, rows: SparseRows, labels: np.ndarray, domains: list[str], epochs: int = 6, decay: float = 1e-4):
+    def __init__(self, rows: SparseRows, labels: np.ndarray, domains: list[str], epochs: int = 10, decay: float = 1e-5):
         self.domains = domains
+        self.sharpness = 1.0
         self._bias = np.zeros(len(domains))
-        self._weights = np.zeros((WORD_BUCKETS, len(domains)))
+        self._weights = np.zeros((WORD_BUCKETS + LEVELS * len(STRUCTURE), len(domains)))
         wanted = np.array([[label == domain for domain in domains] for label in labels], dtype=float).reshape(-1, len(domains))
+        kept_out = np.arange(len(rows)) % CALIBRATION == 0
+        learnt, checked = np.flatnonzero(~kept_out), np.flatnonzero(kept_out)
 
         def gradients(batch: np.ndarray) -> list[np.ndarray]:
-            own = rows.take(batch)
-            error = (self(own) - wanted[batch]) / len(batch)
-            return [error.sum(axis=0), own.spread(error, WORD_BUCKETS) + decay * self._weights]
-        adagrad([self._bias, self._weights], gradients, len(rows), epochs, rate=0.2)
+            own = rows.take(learnt[batch])
+            error = (self(own) - wanted[learnt[batch]]) / len(batch)
+            return [error.sum(axis=0), own.spread(error, len(self._weights)) + decay * self._weights]
+        adagrad([self._bias, self._weights], gradients, len(learnt), epochs, rate=0.2)
+        if len(checked):
+            scores = self._scores(rows.take(checked))
+            right = wanted[checked] > 0
+            self.sharpness = min((2.0 ** (k / 2) for k in range(-4, 9)),
+                                 key=lambda factor: -np.log(np.maximum(_softmax(factor * scores)[right], 1e-12)).sum())
+
+    def _scores(self, rows: SparseRows) -> np.ndarray:
+        return rows.dot(self._weights) + self._bias
 
     def __call__(self, rows: SparseRows) -> np.ndarray:
-        return _softmax(rows.dot(self._weights) + self._bias)
+        return _softmax(self.sharpness * self._scores(rows))
 
 
 def _share_columns(texts: Texts, shares: np.ndarray) -> dict[str, pa.Array]:
@@ -87,38 +108,40 @@ def _rates(shares: np.ndarray, errors: list[np.ndarray], closeness: float, most:
     return rate, ahead
 
 
-def _matrix(batch: pa.RecordBatch, domains: int) -> np.ndarray:
-    return batch.column("shares").flatten().to_numpy(zero_copy_only=False).reshape(-1, domains)
-
-
 def fit_errors(shares: DataFrame, targets: list[float], steps: int = STEPS, closeness: float = CLOSENESS,
-               most: float = np.inf) -> list[np.ndarray]:
-    """Run the descent over rows of ``tokens, shares`` and return each step's error per domain, relative to the domain's own share.
+               most: float = np.inf) -> tuple[list[np.ndarray], np.ndarray]:
+    """Run the descent over rows of ``tokens, shares``.
 
-    ``targets`` are parts of the input's tokens, in the order of ``shares``; NaN leaves a domain free.
+    Returns each step's error per domain, relative to the domain's own share, and the share of all tokens
+    that each domain has reached in the end.  ``targets`` are parts of the input's tokens, in the order of
+    ``shares``; NaN leaves a domain free.
     """
     total = shares.agg(F.sum("tokens")).first()[0] or 0
-    wanted, errors, own = np.asarray(targets, float), [], None
+    wanted, errors = np.asarray(targets, float), []
     names = [f"d{k}" for k in range(len(wanted))]
-    for _ in range(steps if total else 0):
+
+    def reached(point: int) -> np.ndarray:
+        """Expected share of each domain at the rates after the last step (0) or ahead of them (1)."""
         past = list(errors)
 
-        def sums(batches: Iterator[pa.RecordBatch], past: list[np.ndarray] = past) -> Iterator[pa.RecordBatch]:
+        def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             added = np.zeros(len(wanted))
             for batch in batches:
                 p = batch.column("shares").flatten().to_numpy(zero_copy_only=False).reshape(-1, len(wanted))
-                added += (batch.column("tokens").to_numpy() * _rates(p, past, closeness, most)[1]) @ p
+                added += (batch.column("tokens").to_numpy() * _rates(p, past, closeness, most)[point]) @ p
             yield pa.RecordBatch.from_pydict({name: pa.array([value]) for name, value in zip(names, added, strict=True)})
         expected = (shares.mapInArrow(sums, ", ".join(f"{name} double" for name in names))
                     .agg(*(F.sum(name) for name in names)).first())
-        reached = np.array(expected, float) / total
-        if own is None:
-            own = np.maximum(reached, 1e-12)  # every rate is still 1
-        error = np.nan_to_num(reached - wanted)
+        return np.array(expected, float) / total
+    if not total:
+        return errors, np.zeros(len(wanted))
+    own = np.maximum(reached(1), 1e-12)  # every rate is still 1
+    for _ in range(steps):
+        error = np.nan_to_num(reached(1) - wanted)
         errors.append(error / own)
-        if np.abs(error).max() < 1e-5:
+        if np.abs(error).max() < NEAR_ENOUGH:
             break
-    return errors
+    return errors, reached(0)
 
 
 @dataclass
@@ -127,12 +150,14 @@ class Mix:
 
     model: DomainClassifier
     errors: list[np.ndarray]
+    targets: dict[str, float]
+    reached: dict[str, float]
     closeness: float = CLOSENESS
     most: float = np.inf
 
     def rate(self, ids: pa.Array, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Domain shares, rate, and whole copies: the rate rounded up as often as its fraction says, by a hash of the id."""
-        shares = self.model(word_features(None, texts))
+        shares = self.model(domain_features(None, texts))
         rate, _ = _rates(shares, self.errors, self.closeness, self.most)
         keys = pc.fill_null(ids, 0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
         chance = (mix(keys + np.uint64(1)) >> np.uint64(11)) / 2.0**53
@@ -143,22 +168,25 @@ def fit_mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = T
     """Learn domains from ``labels`` (``doc_id`` and the domain's name as ``label``), then fit rates over all ``docs``.
 
     Names outside ``targets`` are not used.  A domain without labelled documents cannot be
-    told from the others, which share its target.  ``most`` limits how often a document is
+    told from the others, which share its target.  The result names each domain's share of the tokens
+    as ``reached``, beside ``targets``.  ``most`` limits how often a document is
     used; domains too scarce for that limit then miss their targets.
     """
     checkpoint_root(docs.sparkSession)
     domains = list(targets)
     docs = documents(docs)
-    rows, names = labelled_rows(docs, labels.where(F.col("label").isin(domains)), word_features)
+    rows, names = labelled_rows(docs, labels.where(F.col("label").isin(domains)), domain_features)
     model = DomainClassifier(rows, names, domains)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_slices(batches):
-            yield pa.RecordBatch.from_pydict(_share_columns(texts, model(word_features(None, texts))))
+            yield pa.RecordBatch.from_pydict(_share_columns(texts, model(domain_features(None, texts))))
     shares = docs.mapInArrow(read, "tokens long, shares array<double>").checkpoint()
     wanted = np.array([targets[d] if d in set(names) else np.nan for d in domains])
     wanted *= sum(targets.values()) / max(np.nansum(wanted), 1e-12)
-    return Mix(model, fit_errors(shares, wanted.tolist(), most=most), most=most)
+    errors, reached = fit_errors(shares, wanted.tolist(), most=most)
+    total = max(reached.sum(), 1e-12)
+    return Mix(model, errors, dict(targets), dict(zip(domains, (reached / total).tolist(), strict=True)), most=most)
 
 
 def mixed_rates(docs: DataFrame, fitted: Mix) -> DataFrame:
@@ -191,4 +219,7 @@ def mixed_documents_from_tables(spark: SparkSession, base_dir: str) -> DataFrame
     """How often to use each document so that domains reach their target shares of all tokens."""
     docs = read_table(spark, base_dir, "documents")
     fitted = fit_mix(docs, domain_labels(docs, training_labels(spark, base_dir, "quality")))
-    return mixed_rates(docs, fitted).select("doc_id", "tokens", F.map_from_arrays(F.array(*map(F.lit, TARGETS)), "shares").alias("domains"), "rate", "copies")
+    names = F.array(*map(F.lit, TARGETS))
+    outcome = F.map_from_arrays(names, F.array(*(F.struct(F.lit(fitted.targets[name]).alias("target"), F.lit(fitted.reached[name]).alias("reached"))
+                                                 for name in TARGETS)))
+    return mixed_rates(docs, fitted).select("doc_id", "tokens", F.map_from_arrays(names, "shares").alias("domains"), "rate", "copies", outcome.alias("outcome"))
