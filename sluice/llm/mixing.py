@@ -72,7 +72,9 @@ class DomainClassifier:
         self._bias = np.zeros(len(domains))
         self._weights = np.zeros((WORD_BUCKETS + LEVELS * len(STRUCTURE), len(domains)))
         wanted = np.array([[label == domain for domain in domains] for label in labels], dtype=float).reshape(-1, len(domains))
-        kept_out = np.arange(len(rows)) % CALIBRATION == 0
+        # Counted within each domain, so that a scarce one has rows to learn from.
+        number = np.cumsum(wanted, axis=0)[wanted > 0]
+        kept_out = number % CALIBRATION == 0 if len(number) else np.zeros(0, dtype=bool)
         learnt, checked = np.flatnonzero(~kept_out), np.flatnonzero(kept_out)
 
         def gradients(batch: np.ndarray) -> list[np.ndarray]:
@@ -93,11 +95,6 @@ class DomainClassifier:
         return _softmax(self.sharpness * self._scores(rows))
 
 
-def _share_columns(texts: Texts, shares: np.ndarray) -> dict[str, pa.Array]:
-    return {"tokens": pa.array(find_words(texts).counts.astype(np.int64)),
-            "shares": lists_of(shares.ravel(), np.full(len(texts), shares.shape[1]))}
-
-
 def _rates(shares: np.ndarray, errors: list[np.ndarray], closeness: float, most: float) -> tuple[np.ndarray, np.ndarray]:
     """Each document's rate after one projected step for each past error, and the point ahead of it that momentum reaches."""
     rate = ahead = np.ones(len(shares))
@@ -155,22 +152,26 @@ class Mix:
     closeness: float = CLOSENESS
     most: float = np.inf
 
-    def rate(self, ids: pa.Array, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Domain shares, rate, and whole copies: the rate rounded up as often as its fraction says, by a hash of the id."""
-        shares = self.model(domain_features(None, texts))
+    def rates(self, ids: pa.Array, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rate and whole copies: the rate rounded up as often as its fraction says, by a hash of the id."""
         rate, _ = _rates(shares, self.errors, self.closeness, self.most)
         keys = pc.fill_null(ids, 0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
         chance = (mix(keys + np.uint64(1)) >> np.uint64(11)) / 2.0**53
-        return shares, rate, (np.floor(rate) + (chance < rate % 1)).astype(np.int32)
+        return rate, (np.floor(rate) + (chance < rate % 1)).astype(np.int32)
 
 
-def fit_mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS, most: float = np.inf) -> Mix:
+def fit_rates(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS, most: float = np.inf) -> tuple[Mix, DataFrame]:
     """Learn domains from ``labels`` (``doc_id`` and the domain's name as ``label``), then fit rates over all ``docs``.
 
+    Returns the mix, and ``doc_id, tokens, shares, rate, copies`` for every row of ``docs``.
+
     Names outside ``targets`` are not used.  A domain without labelled documents cannot be
-    told from the others, which share its target.  The result names each domain's share of the tokens
-    as ``reached``, beside ``targets``.  ``most`` limits how often a document is
-    used; domains too scarce for that limit then miss their targets.
+    told from the others, which share its target.  The mix names each domain's share of the tokens
+    as ``reached``, beside ``targets``.  ``most`` limits how often a document is used; domains too
+    scarce for that limit then miss their targets.
+
+    Null and empty texts have no tokens: they follow the domains' base rates and change no total.
+    Repeated rows are rated alike, and an empty table gives no rows.
     """
     checkpoint_root(docs.sparkSession)
     domains = list(targets)
@@ -178,34 +179,35 @@ def fit_mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = T
     rows, names = labelled_rows(docs, labels.where(F.col("label").isin(domains)), domain_features)
     model = DomainClassifier(rows, names, domains)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_slices(batches):
-            yield pa.RecordBatch.from_pydict(_share_columns(texts, model(domain_features(None, texts))))
-    shares = docs.mapInArrow(read, "tokens long, shares array<double>").checkpoint()
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in text_slices(batches):
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": rows.column("doc_id"), "tokens": pa.array(find_words(texts).counts.astype(np.int64)),
+                "shares": lists_of(model(domain_features(None, texts)).ravel(), np.full(len(texts), len(domains)))})
+    classified = docs.mapInArrow(classify, "doc_id long, tokens long, shares array<double>").checkpoint()
     wanted = np.array([targets[d] if d in set(names) else np.nan for d in domains])
     wanted *= sum(targets.values()) / max(np.nansum(wanted), 1e-12)
-    errors, reached = fit_errors(shares, wanted.tolist(), most=most)
-    total = max(reached.sum(), 1e-12)
-    return Mix(model, errors, dict(targets), dict(zip(domains, (reached / total).tolist(), strict=True)), most=most)
+    errors, reached = fit_errors(classified.select("tokens", "shares"), wanted.tolist(), most=most)
+    reached /= max(reached.sum(), 1e-12)
+    fitted = Mix(model, errors, dict(targets), dict(zip(domains, reached.tolist(), strict=True)), most=most)
 
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shares = batch.column("shares").flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, fitted.rates(batch.column("doc_id"), shares))],
+                                             names=[*batch.schema.names, "rate", "copies"])
+    return fitted, classified.mapInArrow(rate, "doc_id long, tokens long, shares array<double>, rate double, copies int")
 
-def mixed_rates(docs: DataFrame, fitted: Mix) -> DataFrame:
-    """``doc_id, tokens, shares, rate, copies`` for every row of ``docs``.
 
-    Null and empty texts have no tokens: they follow the domains' base rates and change no total.
-    """
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches):
-            shares, rate, copies = fitted.rate(rows.column("doc_id"), texts)
-            yield pa.RecordBatch.from_pydict({"doc_id": rows.column("doc_id"), **_share_columns(texts, shares),
-                                              "rate": pa.array(rate), "copies": pa.array(copies)})
-    return documents(docs).mapInArrow(read, "doc_id long, tokens long, shares array<double>, rate double, copies int")
+def fit_mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS, most: float = np.inf) -> Mix:
+    """The mix that :func:`fit_rates` finds, for use on any documents."""
+    return fit_rates(docs, labels, targets, most)[0]
 
 
 def apply_mix(docs: DataFrame, fitted: Mix) -> DataFrame:
     """``docs`` with each row as often as its copies say, all columns kept; rows at zero go."""
     def repeat(rows: pa.RecordBatch, texts: Texts) -> np.ndarray:
-        return np.repeat(np.arange(len(texts)), fitted.rate(rows.column("doc_id"), texts)[2])
+        return np.repeat(np.arange(len(texts)), fitted.rates(rows.column("doc_id"), fitted.model(domain_features(None, texts)))[1])
     return choose_rows(docs, repeat)
 
 
@@ -218,8 +220,8 @@ def domain_labels(docs: DataFrame, quality: DataFrame) -> DataFrame:
 def mixed_documents_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often to use each document so that domains reach their target shares of all tokens."""
     docs = read_table(spark, base_dir, "documents")
-    fitted = fit_mix(docs, domain_labels(docs, training_labels(spark, base_dir, "quality")))
+    fitted, rates = fit_rates(docs, domain_labels(docs, training_labels(spark, base_dir, "quality")))
     names = F.array(*map(F.lit, TARGETS))
     outcome = F.map_from_arrays(names, F.array(*(F.struct(F.lit(fitted.targets[name]).alias("target"), F.lit(fitted.reached[name]).alias("reached"))
                                                  for name in TARGETS)))
-    return mixed_rates(docs, fitted).select("doc_id", "tokens", F.map_from_arrays(names, "shares").alias("domains"), "rate", "copies", outcome.alias("outcome"))
+    return rates.select("doc_id", "tokens", F.map_from_arrays(names, "shares").alias("domains"), "rate", "copies", outcome.alias("outcome"))

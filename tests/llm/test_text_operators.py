@@ -70,8 +70,8 @@ def test_mix_reaches_its_targets(spark):
     rows = [(i, ("alpha beta gamma " if i % 4 else "uno dos tres ") * 30) for i in range(200)] + [(500, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     labels = docs.where("doc_id < 200").select("doc_id", F.when(F.col("doc_id") % 4 > 0, "a").otherwise("b").alias("label"))
-    fitted = mixing.fit_mix(docs, labels, {"a": 0.5, "b": 0.5})
-    rates = mixing.mixed_rates(docs, fitted).collect()
+    fitted, rates = mixing.fit_rates(docs, labels, {"a": 0.5, "b": 0.5})
+    rates = rates.collect()
     total = sum(r.tokens for r in rates)
     for domain in (0, 1):
         assert sum(r.tokens * r.rate * r.shares[domain] for r in rates) / total == pytest.approx(0.5, abs=0.02)
@@ -83,13 +83,14 @@ def test_mix_reaches_the_target_of_a_scarce_domain(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     labels = docs.select("doc_id", F.when(F.col("doc_id") % 100 > 0, "a").otherwise("b").alias("label"))
     # No document shows "c", so the others share its target.
-    fitted = mixing.fit_mix(docs, labels, {"a": 0.6, "b": 0.2, "c": 0.2})
-    rates = mixing.mixed_rates(docs, fitted).collect()
+    fitted, rates = mixing.fit_rates(docs, labels, {"a": 0.6, "b": 0.2, "c": 0.2})
+    rates = rates.collect()
     total = sum(r.tokens for r in rates)
     reached = [sum(r.tokens * r.rate * r.shares[domain] for r in rates) / total for domain in (0, 1)]
     assert reached == pytest.approx([0.75, 0.25], abs=0.01)
+    assert [fitted.reached[domain] for domain in ("a", "b")] == pytest.approx(reached, abs=0.01)
     assert mixing.apply_mix(docs, fitted).count() == sum(r.copies for r in rates)
-    assert max(r.rate for r in mixing.mixed_rates(docs, mixing.fit_mix(docs, labels, {"a": 0.7, "b": 0.3}, most=4)).collect()) <= 4
+    assert max(r.rate for r in mixing.fit_rates(docs, labels, {"a": 0.7, "b": 0.3}, most=4)[1].collect()) <= 4
 
 
 def test_quality_rules(spark):
