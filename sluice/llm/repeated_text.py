@@ -23,13 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.texts import SLICE_BYTES, RollingHash, Texts, documents, lists_of, mix, smallest_ahead, text_slices
-from sluice.operators.joins import broadcast_if_small
+from sluice.llm.texts import SLICE_BYTES, RollingHash, Texts, count_groups, documents, lists_of, mix, smallest_ahead, text_slices
 from sluice.session import checkpoint_root, scratch_path, tidy_phases
 from sluice.sources.tables import read_table
 
 LENGTH = 50
 ANCHOR = 20
+# Text behind one bucket of runs, which one task holds at a time.
+BUCKET = 8 << 20
 _SPAN = LENGTH - ANCHOR + 1
 _RUN = ["anchor", "run", "doc", "start", "size", "offset"]
 _RUN_SCHEMA = "bucket int, anchor array<long>, run array<long>, doc array<long>, start array<int>, size array<int>, offset array<int>"
@@ -254,8 +255,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, spans``: stretches to remove (``start``, ``size`` in bytes) of each document that has any."""
     spark = docs.sparkSession
     checkpoint_root(spark)
-    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = documents(docs).where("doc_id is not null")
+    buckets = count_groups(docs, BUCKET)
     with tidy_phases(spark):
         settled = scratch_path(spark, "repeated-text")
         _anchored_runs(docs, buckets).groupBy("bucket").applyInArrow(_settle_bucket, _FOUND).write.parquet(settled)
@@ -293,7 +294,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
             names = ["doc_id", "n_bytes", "n_removed", "n_spans", "content"]
             kinds = [pa.int64()] * 4 + [pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)], names=names)
-    return (documents(docs).where("doc_id is not null").join(broadcast_if_small(spans), "doc_id", "left").select("doc_id", "text", "spans")
+    return (documents(docs).where("doc_id is not null").join(spans, "doc_id", "left").select("doc_id", "text", "spans")
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, content binary"))
 
 
