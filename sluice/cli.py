@@ -134,10 +134,11 @@ def parser() -> argparse.ArgumentParser:
         p.add_argument("--output-topic")
         p.add_argument("--quarantine")
         p.add_argument("--unrenderable", help="folder for totals that cannot be rendered as messages")
-    p = sub.add_parser("store-profit-increments")
-    _stream_common(p)
-    _window_options(p)
-    p.add_argument("--output", required=True)
+    for name in ("store-profit-increments", "merged-store-profit"):
+        p = sub.add_parser(name)
+        _stream_common(p)
+        _window_options(p)
+        p.add_argument("--output", required=True)
     p = sub.add_parser("count-triggered-profit")
     _stream_common(p)
     _window_options(p)
@@ -216,9 +217,9 @@ def _start_stream(spark, args):
                                                        f"{args.checkpoint}/quarantine", cities=args.cities.split(","),
                                                        trigger=_trigger(args, default), **common))
         return queries
-    if job == "store-profit-increments":
-        return jobs.store_profit_increments(spark, _topic(args, source), args.output, args.checkpoint,
-                                            trigger=_trigger(args, "10 seconds"), **_windows(args), **common)
+    if job in ("store-profit-increments", "merged-store-profit"):
+        run = jobs.store_profit_increments if job == "store-profit-increments" else jobs.merged_store_profit
+        return run(spark, _topic(args, source), args.output, args.checkpoint, trigger=_trigger(args, "10 seconds"), **_windows(args), **common)
     if job == "count-triggered-profit":
         return jobs.count_triggered_profit(spark, _topic(args, source), args.output, args.checkpoint, n=args.count,
                                            trigger=_trigger(args, "10 seconds"), **_windows(args), **common)

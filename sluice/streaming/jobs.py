@@ -11,7 +11,8 @@ checkpoints of their own can therefore write to one table or topic.
 
 De-duplication remembers every message id, on disk, so a copy is recognised
 after any pause and in any order.  ``dedup_delay`` bounds that memory for
-brokers that promise no redelivery beyond it.
+brokers that promise no redelivery beyond it.  Jobs with ``memory_s`` need no
+such promise: they look old messages up among the ids of their publish day.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ from sluice.plans.sales_reports import (
 from sluice.sources.files import ANY_AGE, watch_whole_files
 from sluice.sources.messages import Topic, publish, publish_stream, subscribe
 from sluice.streaming.sinks import StreamLog, UpsertTable, current_stream
+from sluice.streaming.tiers import SeenIds, TieredLog
 
 LATE, AHEAD = "late", "ahead_of_publish"
 WINDOW_KEYS = ["store_id", "window_start"]
@@ -81,10 +83,21 @@ def message_dedup(spark: SparkSession, source: Topic, sink: Topic, checkpoint: s
 
 
 def topic_relay(spark: SparkSession, source: Topic, sink: Topic, checkpoint: str,
-                trigger: dict | None = None, dedup_delay: str | None = None,
+                trigger: dict | None = None, memory_s: int = 86_400,
                 max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Relay every message once; the output message id is the source message id."""
-    return message_dedup(spark, source, sink, checkpoint, trigger, dedup_delay, max_files_per_trigger)
+    """Relay every message once; the output message id is the source message id.
+
+    Ids stay in the stream's state for ``memory_s`` seconds and, by publish day, in the checkpoint
+    folder's ``seen-ids`` for good, so copies are recognised after any pause (:class:`SeenIds`).
+    """
+    ids = SeenIds(f"{checkpoint.rstrip('/')}/seen-ids", memory_s)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        publish_batch(ids.first_deliveries(batch, batch_id), sink, batch_id)
+        batch.unpersist()
+
+    return _start(ids.recent(subscribe(spark, source, max_files_per_trigger)), checkpoint, trigger, fn=write)
 
 
 def sales_to_table(spark: SparkSession, source: Topic, table_path: str, quarantine_path: str,
@@ -260,6 +273,41 @@ def store_profit_totals_stream(spark: SparkSession, source: Topic, table_path: s
     return _start(totals, checkpoint, trigger, output_mode="update", fn=write)
 
 
+def _merged_totals(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*WINDOW_KEYS, "window_end").agg(F.sum("profit").alias("profit"))
+
+
+def _profit_log(path: str) -> TieredLog:
+    return TieredLog(path, "store_id string, window_start timestamp, window_end timestamp, profit long", _merged_totals)
+
+
+def merged_store_profit(spark: SparkSession, source: Topic, log_path: str, checkpoint: str,
+                        cities: Sequence[str] = DEFAULT_CITIES, size: int = 30, slide: int = 10,
+                        trigger: dict | None = None, memory_s: int = 86_400,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Running window totals that drop no late sale and keep no window in the stream's state.
+
+    Each micro-batch adds its own profit per window to ``log_path``, where batches are merged as the
+    stream runs; :func:`read_merged_profit` adds up the few parts that are left.  Copies are told
+    as in :func:`topic_relay`.
+    """
+    ids, log = SeenIds(f"{checkpoint.rstrip('/')}/seen-ids", memory_s), _profit_log(log_path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        added = _windowed(ids.first_deliveries(batch, batch_id), size, slide).persist()
+        log.write(added, batch_id)
+        added.unpersist()
+        batch.unpersist()
+
+    return _start(ids.recent(city_sales_stream(subscribe(spark, source, max_files_per_trigger), cities)), checkpoint, trigger, fn=write)
+
+
+def read_merged_profit(spark: SparkSession, log_path: str) -> DataFrame:
+    """Current window totals of :func:`merged_store_profit`."""
+    return _profit_log(log_path).rows(spark)
+
+
 def city_quarantine_stream(spark: SparkSession, source: Topic, quarantine_path: str, checkpoint: str,
                            cities: Sequence[str] = DEFAULT_CITIES, trigger: dict | None = None,
                            dedup_delay: str | None = None,
