@@ -37,8 +37,8 @@ from sluice.plans.sales_reports import (
 )
 from sluice.sources.files import ANY_AGE, watch_whole_files
 from sluice.sources.messages import Topic, publish, publish_stream, subscribe
-from sluice.streaming.sinks import StreamLog, UpsertTable, current_stream
-from sluice.streaming.tiers import SeenIds, TieredLog
+from sluice.streaming.sinks import StreamLog, UpsertTable
+from sluice.streaming.tiers import SeenIds, TieredLog, day_number, numbers
 
 LATE, AHEAD = "late", "ahead_of_publish"
 WINDOW_KEYS = ["store_id", "window_start"]
@@ -363,41 +363,53 @@ def read_increments(spark: SparkSession, log_path: str) -> DataFrame:
     return StreamLog(log_path).rows(spark)
 
 
-LOG_COLUMNS = "stream_id string, batch_id long"
 EMISSION = "store_id string, window_start timestamp, window_end timestamp, profit long, new_sales long, sales long"
 
 
+def _merged_counts(windows: DataFrame) -> DataFrame:
+    return (windows.groupBy("day", *WINDOW_KEYS).agg(F.sum("profit").alias("profit"), F.sum("sales").alias("sales"), F.max("emitted").alias("emitted"))
+            .sortWithinPartitions("day"))
+
+
 def count_triggered_profit(spark: SparkSession, source: Topic, log_path: str, checkpoint: str,
                            n: int = 2, cities: Sequence[str] = DEFAULT_CITIES, size: int = 30,
-                           slide: int = 10, trigger: dict | None = None,
-                           dedup_delay: str | None = None,
+                           slide: int = 10, trigger: dict | None = None, memory_s: int = 86_400,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Emit a window's running profit once ``n`` new sales have arrived for it.
 
-    The stream keeps each window's profit and number of sales.  Every
-    emission is logged with the number of sales behind it, so the sales since
-    a window's last emission are the difference.  A window fires at most once
-    per micro-batch, and a repeated micro-batch fires as it did before.
+    Each window's profit, number of sales and number at its last emission lie by day in the
+    checkpoint folder's ``windows``.  A micro-batch reads the days that its sales fall into, so neither
+    old windows nor earlier emissions cost it anything.  A window fires at most once per micro-batch,
+    and a repeated micro-batch fires as it did before.  Copies are told as in :func:`topic_relay`.
     """
-    sales = deduplicate(city_sales_stream(subscribe(spark, source, max_files_per_trigger), cities), dedup_delay)
-    totals = window_sum(sales, "event_ts", ["store_id"], "profit", size, slide, extra={"sales": F.count(F.lit(1))})
+    folder = checkpoint.rstrip("/")
+    ids = SeenIds(f"{folder}/seen-ids", memory_s)
+    windows = TieredLog(f"{folder}/windows", "day long, store_id string, window_start timestamp, profit long, sales long, emitted long", _merged_counts)
     log = StreamLog(log_path)
     log.create(spark, EMISSION)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        earlier = (log.read(batch.sparkSession, f"{EMISSION}, {LOG_COLUMNS}")
-                   .where((F.col("stream_id") == current_stream(batch.sparkSession)) & (F.col("batch_id") < batch_id)))
-        emitted = earlier.groupBy(*WINDOW_KEYS).agg(F.max("sales").alias("emitted"))
-        new_sales = F.col("sales") - F.coalesce("emitted", F.lit(0))
-        log.write(batch.join(emitted, WINDOW_KEYS, "left").where(new_sales >= n)
-                  .select(*WINDOW_KEYS, "window_end", "profit", new_sales.alias("new_sales"), "sales"), batch_id)
+        batch.persist()
+        added = (window_sum(ids.first_deliveries(batch, batch_id), "event_ts", ["store_id"], "profit", size, slide, extra={"sales": F.count(F.lit(1))})
+                 .withColumn("day", day_number(F.col("window_start"))).persist())
+        earlier = windows.before(batch.sparkSession, batch_id).where(F.col("day").isin(numbers(added.select("day"))))
+        known = _merged_counts(earlier).withColumnsRenamed({"profit": "profit_before", "sales": "sales_before"})
+        now = added.join(known, ["day", *WINDOW_KEYS], "left").na.fill(0, ["profit_before", "sales_before", "emitted"])
+        total, new_sales = F.col("sales") + F.col("sales_before"), F.col("sales") + F.col("sales_before") - F.col("emitted")
+        fired = now.withColumns({"total": total, "new_sales": new_sales}).persist()
+        log.write(fired.where(F.col("new_sales") >= n).select(*WINDOW_KEYS, "window_end", (F.col("profit") + F.col("profit_before")).alias("profit"),
+                                                              "new_sales", F.col("total").alias("sales")), batch_id)
+        windows.write(fired.select("day", *WINDOW_KEYS, "profit", "sales", F.when(F.col("new_sales") >= n, F.col("total")).otherwise(F.col("emitted")).alias("emitted")),
+                      batch_id)
+        for rows in (fired, added, batch):
+            rows.unpersist()
 
-    return _start(totals, checkpoint, trigger, output_mode="update", fn=write)
+    return _start(ids.recent(city_sales_stream(subscribe(spark, source, max_files_per_trigger), cities)), checkpoint, trigger, fn=write)
 
 
 def read_emissions(spark: SparkSession, log_path: str) -> DataFrame:
     """Emissions of :func:`count_triggered_profit`, with the micro-batch of each."""
-    return StreamLog(log_path).read(spark, f"{EMISSION}, {LOG_COLUMNS}").drop("stream_id")
+    return StreamLog(log_path).read(spark, f"{EMISSION}, stream_id string, batch_id long").drop("stream_id")
 
 
 # ------------------------------------------------------------- folder jobs

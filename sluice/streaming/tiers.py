@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.streaming.sinks import BATCH_COLUMN, STREAM_COLUMN, ChangeLog, current_stream
@@ -51,7 +51,7 @@ class TieredLog(ChangeLog):
         self.replace(df, stream, 0, batch_id)
 
     def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """What the running stream added before ``batch_id``."""
+        """What the running stream added before ``batch_id``, merged only as far as its parts are."""
         return self._parts(spark, current_stream(spark), self.cover(batch_id))
 
     def rows(self, spark: SparkSession) -> DataFrame:
@@ -91,6 +91,16 @@ class TieredLog(ChangeLog):
         return spark.createDataFrame([], self.schema).drop(*self.columns)
 
 
+def day_number(moment: Column) -> Column:
+    """Days since 1970 in UTC, 0 if there is no moment.  Logs sorted by it are read only where a day lies."""
+    return F.coalesce(F.floor(F.unix_seconds(moment) / 86_400), F.lit(0)).cast("long")
+
+
+def numbers(days: DataFrame) -> list[int]:
+    """The different values of a column of day numbers: as many as there are days, whatever the number of rows."""
+    return [number for number, in days.distinct().collect()]
+
+
 SEEN_AT = "_seen_at"
 # A message may carry a publish time this far ahead of the clock that saw it.
 CLOCK_SKEW_S = 3600
@@ -106,7 +116,7 @@ class SeenIds:
     """
 
     def __init__(self, path: str, memory_s: int = 86_400):
-        self.log = TieredLog(path, "day date, message_id string", lambda ids: ids.distinct().sortWithinPartitions("day"))
+        self.log = TieredLog(path, "day long, message_id string", lambda ids: ids.distinct().sortWithinPartitions("day"))
         self.memory_s = memory_s
 
     def recent(self, messages: DataFrame) -> DataFrame:
@@ -116,14 +126,13 @@ class SeenIds:
 
     def first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The messages of a micro-batch that no earlier batch had.  All its ids are stored before this returns."""
-        day = F.coalesce(F.to_date("publish_ts"), F.lit("1970-01-01").cast("date"))
-        dated = batch.withColumn("_day", day)
+        dated = batch.withColumn("_day", day_number(F.col("publish_ts")))
         self.log.write(dated.select(F.col("_day").alias("day"), "message_id"), batch_id)
         remembered = F.unix_seconds("publish_ts") + self.memory_s - CLOCK_SKEW_S > F.unix_seconds(SEEN_AT)
         old = ~F.coalesce(remembered, F.lit(False))
-        days = [row.day for row in dated.where(old).select(F.col("_day").alias("day")).distinct().collect()]
+        days = numbers(dated.where(old).select("_day"))
         if not days:
             return batch.drop(SEEN_AT)
         earlier = self.log.before(batch.sparkSession, batch_id).where(F.col("day").isin(days)).withColumnRenamed("message_id", "_id")
-        looked_up = dated.where(old).join(earlier, F.col("_day").eqNullSafe(F.col("day")) & F.col("message_id").eqNullSafe(F.col("_id")), "left_anti")
+        looked_up = dated.where(old).join(earlier, (F.col("_day") == F.col("day")) & F.col("message_id").eqNullSafe(F.col("_id")), "left_anti")
         return dated.where(~old).unionByName(looked_up).drop("_day", SEEN_AT)

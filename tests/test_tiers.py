@@ -84,3 +84,15 @@ def test_merged_profit_is_the_batch_total(spark, data_root, workdir):
     columns = ["store_id", "window_start", "window_end", "profit"]
     found, expected = jobs.read_merged_profit(spark, f"{workdir}/profit").select(columns), S.sliding_store_profit(messages).select(columns)
     assert found.exceptAll(expected).count() == 0 and expected.exceptAll(found).count() == 0
+
+
+def test_counters_of_other_days_are_not_read(spark, workdir):
+    """A window fires on its second new sale, although its sales come in different runs and other days lie between."""
+    source, log = Topic(f"{workdir}/in"), f"{workdir}/fired"
+    day = 86_400
+    for i, at in enumerate([0, day, 0, 5 * day, day, 0]):
+        payload = f"STR_1,Mumbai,PR_1,Cat,1,10,15,{1_770_000_000 + at}".encode()  # made up
+        _deliver(spark, source.location, [(str(i), dt.datetime(2026, 2, 2), payload)])
+        jobs.count_triggered_profit(spark, source, log, f"{workdir}/cp", n=2, size=10, slide=10, trigger=NOW).awaitTermination()
+    fired = jobs.read_emissions(spark, log).select(F.unix_seconds("window_start") - 1_770_000_000, "profit", "new_sales", "sales").collect()
+    assert sorted(map(tuple, fired)) == [(0, 10, 2, 2), (day, 10, 2, 2)]
