@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -115,18 +116,23 @@ def _grouped(marks: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each different text, all columns kept.
 
-    Rows without ``doc_id`` cannot be told apart, so all of them stay.
+    Rows that share a ``doc_id`` are told apart by their texts.  Rows without ``doc_id``
+    cannot be named, so all of them stay.  An empty table stays empty.
     """
     with tidy_phases(docs.sparkSession):
         groups = exact_groups(docs).where("doc_id is not null")
-        dropped = groups.where("not kept").select("doc_id").distinct().checkpoint()
-        repeated = groups.where("kept and group_size > 1").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
-        again = repeated.limit(1).count() > 0
-    rows = docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(*docs.columns)
+        ids = (groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"), F.count_if("kept").alias("stay"))
+               .where("stay = 0 or rows > 1").checkpoint())
+        shared = ids.where("stay > 0").select("doc_id")
+        again = shared.limit(1).count() > 0
+    rows = docs.join(broadcast_if_small(ids.select("doc_id")), "doc_id", "left_anti").select(*docs.columns)
     if not again:
         return rows
-    once = rows.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
-    return rows.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
+    small = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), ascii_uppercase, ascii_lowercase)
+    kept = groups.where("kept").select("doc_id", F.col("digest").alias("_digest")).join(shared, "doc_id", "left_semi")
+    once = (docs.join(shared, "doc_id", "left_semi").withColumn("_digest", F.unhex(F.sha2(small, 256)))
+            .join(kept, ["doc_id", "_digest"], "left_semi").dropDuplicates(["doc_id", "_digest"]))
+    return rows.unionByName(once.select(*docs.columns))
 
 
 def exact_duplicates_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:

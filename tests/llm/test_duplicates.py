@@ -57,6 +57,13 @@ def test_dropping_copies_keeps_columns_and_one_of_repeated_rows(spark):
     assert left.count() == len({(t or "").translate(LOWER) for t in texts().values()})
 
 
+def test_different_texts_under_one_id_are_all_kept(spark):
+    rows = [(1, "A b"), (1, "B"), (2, "a b"), (2, "a B"), (2, "c"), (3, "b"), (3, "b"), (4, "D"), (4, None), (5, "d"), (None, "e")]
+    left = exact_dedup.drop_exact_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text or "").lower() for r in left) == ["", "a b", "b", "c", "d", "e"]
+    assert {r.text: r.doc_id for r in left if r.text in ("b", "c", "d")} == {"b": 3, "c": 2, "d": 5}
+
+
 def test_repeated_text(spark):
     seen: set[bytes] = set()
     want = {}
