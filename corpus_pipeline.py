@@ -29,8 +29,12 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
-    later = ngram_join.ngram_components(docs).where("doc_id != component_id").select("doc_id").distinct()
+    """One document of each group of near-duplicates: the one with the smallest id.
+
+    Where rows with different texts share an id, all of them stay if one of them does, so no text is lost.
+    """
+    leader = F.max("component_id").alias("leader")
+    later = ngram_join.ngram_components(docs).groupBy("doc_id").agg(leader).where("doc_id != leader").select("doc_id")
     return docs.join(broadcast_if_small(later.checkpoint()), "doc_id", "left_anti").select(*docs.columns)
 
 
