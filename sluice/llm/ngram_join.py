@@ -166,7 +166,8 @@ class PrefixTree:
         ``holds[rank, probe]`` says which probe holds which n-gram.
         """
         above, below = threshold.numerator, threshold.numerator + threshold.denominator
-        remaining = holds.sum(axis=0, dtype=np.int64) - np.cumsum(holds, axis=0, dtype=np.int32)
+        remaining = np.cumsum(holds, axis=0, dtype=np.int32)
+        np.subtract(holds.sum(axis=0, dtype=np.int32), remaining, out=remaining)
         stack = [(self.root, np.zeros(len(probe_sizes), np.int64))]
         while stack:
             node, overlap = stack.pop()

@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
 # Bytes of text handled at once: bounds the working memory of a task and keeps
 # its arrays in cache.  A longer text is handled alone, never cut.
@@ -165,8 +166,10 @@ def choose_rows(df: DataFrame, choose: Callable[[pa.RecordBatch, Texts], np.ndar
     ``choose`` reads ``doc_id``, ``text`` and the columns in ``more``.
     """
     schema = df.schema
-    own = [f"_own{i}" for i in range(len(schema))]
-    rows = documents(df, **more, **{name: df[field.name] for name, field in zip(own, schema, strict=True)})
+    # Columns that are read as they are travel once.
+    read = {"doc_id": LongType(), "text": StringType()}
+    own = [field.name if read.get(field.name) == field.dataType else f"_own{i}" for i, field in enumerate(schema)]
+    rows = documents(df, **more, **{name: df[field.name] for name, field in zip(own, schema, strict=True) if name not in read})
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches):
