@@ -7,6 +7,7 @@ a caller writes in Python.  All of them exchange Arrow batches with Python
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import Any
@@ -16,6 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Groups in which the accumulators of one key are merged before they meet.
+MERGE_GROUPS = 256
+
 
 def map_values(fn: Callable[[Any], Any], return_type: str) -> Callable[[Column], Column]:
     """Wrap a per-value Python function as a vectorised column function."""
@@ -57,11 +61,12 @@ def flat_map_records(df: DataFrame, record_fn: Callable[[Any], Iterable[tuple]],
 
 @dataclass(frozen=True)
 class Combiner:
-    """A per-key combine written as user code, in two stages.
+    """A per-key combine written as user code, in stages.
 
     ``partial`` folds the values of one batch into an accumulator; ``merge``
-    folds accumulators into one; ``extract`` turns the final accumulator into
-    the result.  Accumulators and results are numbers of ``result_type``.
+    folds two or more accumulators into one; ``extract`` turns the final
+    accumulator into a result of ``result_type``.  Accumulators may be any
+    objects that ``pickle`` can carry: numbers, lists, dictionaries, sketches.
     """
 
     partial: Callable[[pd.Series], Any]
@@ -70,40 +75,51 @@ class Combiner:
     result_type: str = "bigint"
 
 
+def _per_key(values: pd.Series, fn: Callable[[pd.Series], Any]) -> pd.Series:
+    """``fn`` of the values under each index entry; results may be of any type."""
+    found = [(key, fn(group)) for key, group in values.groupby(level=0, sort=False, dropna=False)]
+    return pd.Series([result for _, result in found], pd.Index([key for key, _ in found], dtype=object), dtype=object)
+
+
 def combine_per_key(df: DataFrame, key: str, value: str, combiner: Combiner, out: str) -> DataFrame:
     """Combine ``value`` per ``key`` with a user :class:`Combiner`.
 
-    Stage one folds each partition into one accumulator per key, so a hot key
-    is split over every partition holding it; stage two merges the
-    accumulators of a key (at most one per partition) after the shuffle.
+    Accumulators are merged in a tree.  Each partition is folded into one per
+    key, so a hot key is split over every partition that holds it.  These meet
+    in up to ``MERGE_GROUPS`` groups per key, and only the groups' results meet
+    in one task.  A task holds one accumulator for each of its keys, besides
+    those it has just read.
     """
-    partial_schema = f"{key} string, _acc {combiner.result_type}"
     # Plain callables only: the closures below are shipped to Python workers.
     partial_fn, merge_fn, extract_fn = combiner.partial, combiner.merge, combiner.extract
 
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        done, waiting = None, []
-        for batch in batches:
-            if batch.empty:
-                continue
-            waiting.append(batch.groupby(key, sort=False, dropna=False)[value].agg(partial_fn))
-            # Merging only once as much has come in as was merged before keeps the work linear.
-            if done is None or sum(map(len, waiting)) >= len(done):
-                done, waiting = merged([done, *waiting]), []
-        if done is not None:
-            done = merged([done, *waiting])
-            yield pd.DataFrame({key: done.index, "_acc": done.to_numpy()})
-
-    def merged(parts: list[pd.Series | None]) -> pd.Series:
-        parts = [part for part in parts if part is not None]
-        return parts[0] if len(parts) == 1 else pd.concat(parts).groupby(level=0, sort=False, dropna=False).agg(merge_fn)
-
-    @F.pandas_udf(combiner.result_type)
-    def merge(accs: pd.Series) -> Any:
-        return extract_fn(merge_fn(accs))
-
-    partials = df.select(key, value).mapInPandas(fold, partial_schema)
-    return partials.groupBy(key).agg(merge(F.col("_acc")).alias(out))
+    def merged(parts: list[pd.Series]) -> pd.Series:
+        return _per_key(pd.concat(parts), lambda accs: merge_fn(accs) if len(accs) > 1 else accs.iloc[0])
+
+    def fold(read: Callable[[pd.Series], pd.Series], write: Callable[[Any], Any]):
+        def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            done, waiting = [], []
+            for batch in batches:
+                if batch.empty:
+                    continue
+                waiting.append(read(batch.set_index("key")["value"]))
+                # Merging only once as much has come in as was merged before keeps the work linear.
+                if sum(map(len, waiting)) >= sum(map(len, done)):
+                    done, waiting = [merged(done + waiting)], []
+            if done:
+                result = merged(done + waiting)
+                yield pd.DataFrame({"key": result.index, "value": pd.Series(map(write, result), dtype=object)})
+        return apply
+
+    def unpacked(accs: pd.Series) -> pd.Series:
+        return accs.map(pickle.loads).astype(object)
+
+    rows = df.select(F.col(key).alias("key"), F.col(value).alias("value"))
+    packed, result = (StructType([rows.schema["key"], *StructType.fromDDL(f"value {kind}")]) for kind in ("binary", combiner.result_type))
+    partials = rows.mapInPandas(fold(lambda values: _per_key(values, partial_fn), pickle.dumps), packed)
+    groups = partials.withColumn("group", F.spark_partition_id() % MERGE_GROUPS).repartition("key", "group").drop("group")
+    return (groups.mapInPandas(fold(unpacked, pickle.dumps), packed).repartition("key")
+            .mapInPandas(fold(unpacked, extract_fn), result).toDF(key, out))
 
 
 # Counting rows: one per value, partial counts added up.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -28,6 +29,33 @@ def test_flat_map_and_combine(spark):
     assert sums == {"hot": sum(range(0, 5000, 3)), "cold": sum(range(5000)) - sum(range(0, 5000, 3))}
 
 
+def test_combine_with_accumulators_of_any_type(spark):
+    """The three largest values of each key with their number of occurrences, kept in a dictionary."""
+    def largest(counts: Counter) -> dict:
+        return {value: counts[value] for value in sorted(counts, reverse=True)[:3]}
+
+    top = Combiner(partial=lambda values: largest(Counter(values.tolist())),
+                   merge=lambda accs: largest(sum(map(Counter, accs), Counter())),
+                   extract=lambda acc: [{"value": value, "times": times} for value, times in acc.items()],
+                   result_type="array<struct<value: bigint, times: bigint>>")
+    # Four in five rows belong to one key; keys may be null and values repeat.
+    rows = [(None if i % 50 == 0 else "hot" if i % 5 else f"k{i % 7}", i * i % 997) for i in range(6000)]
+    want = {}
+    for key, value in rows:
+        want.setdefault(key, Counter())[value] += 1
+    df = spark.createDataFrame(rows, "k string, v bigint").repartition(11)
+    found = combine_per_key(df, "k", "v", top, "top")
+    assert found.columns == ["k", "top"]
+    result = {row.k: {v.value: v.times for v in row.top} for row in found.collect()}
+    assert result == {key: largest(counts) for key, counts in want.items()}
+    assert combine_per_key(df.where("v < 0"), "k", "v", top, "top").count() == 0
+
+
+def test_combine_keeps_the_type_of_its_key(spark):
+    df = spark.range(100).select((F.col("id") % 3).alias("k"), "id")
+    assert {tuple(row) for row in combine_per_key(df, "k", "id", COUNT, "n").collect()} == {(0, 34), (1, 33), (2, 33)}
+
+
 def test_payload_views(spark):
     df = spark.createDataFrame([("1", dt.datetime(2026, 1, 1), bytearray(b"ok\xff"))],
                                "message_id string, publish_ts timestamp, payload binary")
