@@ -8,16 +8,20 @@ Names, departments and ids are compared byte for byte.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.functions.text import render_list
+from sluice.functions.text import render_list, strip_ascii_space
 from sluice.operators.attendance import (
     attendance_quarantine,
     attendance_records,
     classify_attendance,
+    field_columns,
     report_fields,
     short_line_quarantine,
+    split_attendance,
 )
 from sluice.operators.graph import connected_components
 from sluice.operators.udfs import COUNT, combine_per_key, flat_map_records
@@ -97,6 +101,26 @@ def department_headcount(lines: DataFrame) -> DataFrame:
                                     F.count(F.lit(1)).alias("rows"))
 
 
+def department_members(lines: DataFrame) -> DataFrame:
+    """Lines per department, employee and name, which rosters and headcounts follow from.
+
+    It grows with the staff, not with the log.  Columns: dept, employee_id, name, is_header, rows.
+    """
+    return (split_attendance(lines).where(~F.col("short")).select(*field_columns(), "is_header")
+            .groupBy("dept", "employee_id", "name", "is_header").agg(F.count(F.lit(1)).alias("rows")))
+
+
+def roster_of_members(members: DataFrame, dept: str = DEFAULT_DEPT) -> DataFrame:
+    """:func:`department_roster` from :func:`department_members`."""
+    return members.where(F.col("dept") == F.lit(dept)).select("name").distinct()
+
+
+def headcount_of_members(members: DataFrame) -> DataFrame:
+    """:func:`department_headcount` from :func:`department_members`."""
+    return (members.where(~F.col("is_header")).groupBy("dept")
+            .agg(F.count_distinct("employee_id").alias("employees"), F.count_distinct("name").alias("names"), F.sum("rows").alias("rows")))
+
+
 def rows_per_name(lines: DataFrame, dept: str = DEFAULT_DEPT) -> DataFrame:
     """Lines per name within ``dept``. Columns: name, rows."""
     kept = report_fields(lines, skip_header=False).where(F.col("dept") == F.lit(dept))
@@ -205,6 +229,30 @@ def employee_name_variants(records: DataFrame) -> DataFrame:
             .select("employee_id", "names", "name_count", "lines"))
 
 
+def employee_directory(records: DataFrame) -> DataFrame:
+    """One agreed name and department for each employee, whose records may spell them in several ways.
+
+    Ids count as equal regardless of the case of a to z and of white space around them.
+    The most frequent name wins, and so does the most frequent pair of department code and
+    name; ties go to the latest day, then to the smallest value.  Both votes are counted in
+    one pass, combined per partition before they are shuffled.
+    Columns: employee_id, name, dept_id, dept, records, name_records, dept_records.
+    """
+    ids = F.translate(strip_ascii_space("employee_id"), ascii_lowercase, ascii_uppercase)
+    spelt = records.select(ids.alias("employee_id"), strip_ascii_space("name").alias("name"), "dept_id",
+                           strip_ascii_space("dept").alias("dept"), "day")
+    votes = (spelt.groupingSets([["employee_id", "name"], ["employee_id", "dept_id", "dept"]], "employee_id", "name", "dept_id", "dept")
+             .agg(F.grouping("dept").alias("for_name"), F.count(F.lit(1)).alias("votes"), F.max("day").alias("latest")))
+    rank = [(-F.col("votes")).alias("votes"), (-F.unix_date("latest")).alias("latest")]
+    for_name = F.col("for_name") == 1
+    return (votes.groupBy("employee_id")
+            .agg(F.min(F.when(for_name, F.struct(*rank, "name"))).alias("name"),
+                 F.min(F.when(~for_name, F.struct(*rank, "dept_id", "dept"))).alias("dept"),
+                 F.sum(F.when(for_name, F.col("votes"))).alias("records"))
+            .select("employee_id", "name.name", "dept.dept_id", "dept.dept", "records",
+                    (-F.col("name.votes")).alias("name_records"), (-F.col("dept.votes")).alias("dept_records")))
+
+
 def dept_code_conflicts(records: DataFrame) -> DataFrame:
     """(dept_id, dept) pairs whose code or name also occurs in another pair.
 
@@ -417,6 +465,10 @@ def employee_name_variants_from_tables(spark: SparkSession, tables_dir: str) ->
     return employee_name_variants(_records(spark, tables_dir))
 
 
+def employee_directory_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return employee_directory(_records(spark, tables_dir))
+
+
 def dept_code_conflicts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dept_code_conflicts(_records(spark, tables_dir))
 
@@ -554,6 +606,23 @@ SELECT employee_id, list_sort(list(DISTINCT name)) AS names, count(DISTINCT name
        count(*) AS lines
 FROM records GROUP BY 1 HAVING count(DISTINCT name) >= 2"""
 
+EMPLOYEE_DIRECTORY_SQL = _RECORDS_SQL + """,
+spelt AS (
+  SELECT translate(trim(employee_id, space), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS employee_id,
+         trim(name, space) AS name, dept_id, trim(dept, space) AS dept, day
+  FROM records, (SELECT ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12) AS space)),
+names AS (
+  SELECT employee_id, name, count(*) AS n,
+         row_number() OVER (PARTITION BY employee_id ORDER BY count(*) DESC, max(day) DESC, encode(name)) AS place
+  FROM spelt GROUP BY 1, 2),
+depts AS (
+  SELECT employee_id, dept_id, dept, count(*) AS n,
+         row_number() OVER (PARTITION BY employee_id ORDER BY count(*) DESC, max(day) DESC, dept_id, encode(dept)) AS place
+  FROM spelt GROUP BY 1, 2, 3)
+SELECT a.employee_id, a.name, b.dept_id, b.dept, (SELECT count(*) FROM spelt s WHERE s.employee_id = a.employee_id) AS records,
+       a.n AS name_records, b.n AS dept_records
+FROM names a JOIN depts b USING (employee_id) WHERE a.place = 1 AND b.place = 1"""
+
 DEPT_CODE_CONFLICTS_SQL = _RECORDS_SQL + """,
 pairs AS (SELECT dept_id, dept, count(*) AS lines FROM records GROUP BY 1, 2)
 SELECT dept_id, dept, lines FROM pairs p

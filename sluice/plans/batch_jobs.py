@@ -9,7 +9,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +16,7 @@ from sluice.operators.attendance import attendance_quarantine, attendance_record
 from sluice.plans import attendance_reports as reports
 from sluice.plans import sales_reports as sales
 from sluice.plans.file_reports import missing_sales, replay_lines
+from sluice.session import checkpoint_root
 from sluice.sources.files import read_numbered_lines, read_text_lines, read_whole_files, write_text_lines
 from sluice.sources.messages import Topic, publish, read_topic
 from sluice.streaming.sinks import ChangeLog
@@ -72,22 +72,18 @@ def column_export(spark: SparkSession, input_path: str, output_dir: str, quarant
 def department_report(spark: SparkSession, input_path: str, roster_dir: str, headcount_dir: str,
                       quarantine_dir: str | None = None, dept: str = reports.DEFAULT_DEPT,
                       input_format: str = "text", overwrite: bool = False) -> None:
-    """Read the log once; write the roster of ``dept`` and the headcounts of all departments.
+    """Write the roster of ``dept`` and the headcounts of all departments from one pass over the log.
 
-    The split lines are persisted (memory, then disk) so both outputs share
-    one scan; a lost executor recomputes only its partitions.
+    Both follow from the lines per department, employee and name, which are kept in the
+    checkpoint folder.  The quarantine, if asked for, takes a second pass.
     """
     lines = load_lines(spark, input_path, input_format)
-    shared = lines.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_text_lines(reports.department_roster(shared, dept), "name", roster_dir, overwrite)
-        counts = reports.department_headcount(shared)
-        write_text_lines(counts.select(F.concat_ws(",", "dept", *[F.col(c).cast("string") for c in
-                                                                  ("employees", "names", "rows")]).alias("v")),
-                         "v", headcount_dir, overwrite)
-        _quarantine(short_line_quarantine(shared), quarantine_dir, overwrite)
-    finally:
-        shared.unpersist()
+    checkpoint_root(spark)
+    members = reports.department_members(lines).checkpoint()
+    write_text_lines(reports.roster_of_members(members, dept), "name", roster_dir, overwrite)
+    counts = [F.col(c).cast("string") for c in ("employees", "names", "rows")]
+    write_text_lines(reports.headcount_of_members(members).select(F.concat_ws(",", "dept", *counts).alias("v")), "v", headcount_dir, overwrite)
+    _quarantine(short_line_quarantine(lines), quarantine_dir, overwrite)
 
 
 def attendance_to_table(spark: SparkSession, input_path: str, table_dir: str, quarantine_dir: str,

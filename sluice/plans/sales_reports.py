@@ -13,6 +13,8 @@ totals and by :mod:`sluice.operators.ordered` for order-dependent results.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -401,6 +403,30 @@ def heavy_hitter_products(sales: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.where(F.col("sales_estimate") >= F.lit(share) * total).select("product_id", "sales_estimate")
 
 
+def sale_outliers(sales: DataFrame, factor: int = 10) -> DataFrame:
+    """Sales whose pieces or prices are more than ``factor`` times what is usual for the product.
+
+    Usual is the median without signs: the smallest value that at least half of the product's
+    sales do not exceed.  It is read off the counts of each value, which are combined per
+    partition first, so a product with very many sales is no larger than any other.
+    Columns: message_id, store_id, product_id, pieces, buy_rate, sell_price, usual_pieces,
+    usual_buy_rate, usual_sell_price, profit.
+    """
+    measures = ["pieces", "buy_rate", "sell_price"]
+    # The smallest 64-bit integer has no positive counterpart of that type.
+    size = {m: F.abs(F.col(m).cast("decimal(20,0)")) for m in measures}
+    values = sales.select("product_id", F.inline(F.array(*(F.struct(F.lit(m).alias("measure"), size[m].alias("size")) for m in measures))))
+    counts = values.groupBy("product_id", "measure", "size").agg(F.count(F.lit(1)).alias("sales"))
+    product = Window.partitionBy("product_id", "measure")
+    usual = (counts.withColumns({"reached": F.sum("sales").over(product.orderBy("size")), "total": F.sum("sales").over(product)})
+             .where("2 * reached >= total").groupBy("product_id")
+             .agg(*(F.min(F.when(F.col("measure") == m, F.col("size"))).alias(f"usual_{m}") for m in measures)))
+    far = reduce(or_, (size[m] > factor * F.col(f"usual_{m}") for m in measures))
+    return (sales.join(usual, "product_id").where(far)
+            .select("message_id", "store_id", "product_id", *measures,
+                    *(F.col(f"usual_{m}").try_cast("bigint").alias(f"usual_{m}") for m in measures), "profit"))
+
+
 # ------------------------------------------------------------ table entry points
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -512,6 +538,10 @@ def implausible_event_times_from_tables(spark: SparkSession, tables_dir: str) ->
     return implausible_event_times(_sales(spark, tables_dir, "store_id", "publish_ts", "unix_ts"))
 
 
+def sale_outliers_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sale_outliers(_sales(spark, tables_dir, "store_id", "product_id", "pieces", "buy_rate", "sell_price", "profit"))
+
+
 def heavy_hitter_products_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return heavy_hitter_products(_sales(spark, tables_dir, "product_id"))
 
@@ -689,6 +719,15 @@ counts AS (SELECT product_id, count(*) AS sales_estimate FROM sales GROUP BY 1)
 SELECT product_id, sales_estimate FROM counts
 WHERE sales_estimate >= 0.01 * (SELECT count(*) FROM sales)"""
 
+SALE_OUTLIERS_SQL = _MESSAGES_SQL + """,
+sizes AS (
+  SELECT *, abs(CAST(pieces AS HUGEINT)) AS p, abs(CAST(buy_rate AS HUGEINT)) AS b, abs(CAST(sell_price AS HUGEINT)) AS s FROM sales),
+usual AS (
+  SELECT product_id, quantile_disc(p, 0.5) AS up, quantile_disc(b, 0.5) AS ub, quantile_disc(s, 0.5) AS us FROM sizes GROUP BY 1)
+SELECT message_id, store_id, product_id, pieces, buy_rate, sell_price, CAST(up AS BIGINT) AS usual_pieces,
+       CAST(ub AS BIGINT) AS usual_buy_rate, CAST(us AS BIGINT) AS usual_sell_price, profit
+FROM sizes JOIN usual USING (product_id) WHERE p > 10 * up OR b > 10 * ub OR s > 10 * us"""
+
 MESSAGE_DEDUP_SQL = """
 SELECT message_id, any_value(publish_ts) AS publish_ts, any_value(payload) AS payload
 FROM sale_messages GROUP BY message_id"""

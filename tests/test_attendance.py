@@ -103,3 +103,24 @@ def test_namesake_groups_brute_force(spark):
               for r in A.namesake_groups(attendance_records(attendance_lines(spark, lines))).collect()}
     assert groups == {"A1": ("A1", 3, 2), "A2": ("A1", 3, 2), "A3": ("A1", 3, 2),
                       "A4": ("A4", 1, 1), "A5": ("A5", 1, 1)}
+
+
+def test_department_members_give_roster_and_headcount(spark):
+    log = attendance_lines(spark, (ATTENDANCE_SMALL + ATTENDANCE_ODD) * 2)
+    members = A.department_members(log)
+    for dept in ("Accounts", "accounts", "dept", "none"):
+        assert _set(A.roster_of_members(members, dept), "name") == _set(A.department_roster(log, dept), "name")
+    assert sorted(A.headcount_of_members(members).collect()) == sorted(A.department_headcount(log).collect())
+
+
+def test_directory_agrees_on_one_name_and_department(spark):
+    # Made-up records of three employees, spelt in several ways.
+    log = attendance_lines(spark, [
+        "100001AA,Ada,10,Accounts,1-02-2021", " 100001aa ,Ada,20,HR,2-02-2021", "100001Aa,ADA ,20,HR ,3-02-2021",
+        "100002BB,Bo,10,Accounts,1-02-2021", "100002BB,Bob,10,Accounts,2-02-2021",
+        "100003CC,Cy,30,Finance,1-02-2021", "100003CC,CY,30,Accounts,1-02-2021",
+        "100004DD,no day,30,Finance,"])
+    assert sorted(tuple(row) for row in A.employee_directory(attendance_records(log)).collect()) == [
+        ("100001AA", "Ada", 20, "HR", 3, 2, 2), ("100002BB", "Bob", 10, "Accounts", 2, 1, 2),
+        ("100003CC", "CY", 30, "Accounts", 2, 1, 1)]
+    assert A.employee_directory(attendance_records(log.limit(0))).count() == 0

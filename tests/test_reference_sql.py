@@ -29,6 +29,7 @@ ATTENDANCE_CASES = [
     (A.namesakes_within_department_from_tables, A.NAMESAKES_WITHIN_DEPARTMENT_SQL),
     (A.names_across_departments_from_tables, A.NAMES_ACROSS_DEPARTMENTS_SQL),
     (A.employee_name_variants_from_tables, A.EMPLOYEE_NAME_VARIANTS_SQL),
+    (A.employee_directory_from_tables, A.EMPLOYEE_DIRECTORY_SQL),
     (A.dept_code_conflicts_from_tables, A.DEPT_CODE_CONFLICTS_SQL),
     (A.late_filed_attendance_from_tables, A.LATE_FILED_ATTENDANCE_SQL),
     (A.duplicate_clock_ins_from_tables, A.DUPLICATE_CLOCK_INS_SQL),
@@ -59,6 +60,7 @@ SALES_CASES = [
     (S.publish_lag_by_store_from_tables, S.PUBLISH_LAG_BY_STORE_SQL),
     (S.city_profit_share_from_tables, S.CITY_PROFIT_SHARE_SQL),
     (S.heavy_hitter_products_from_tables, S.HEAVY_HITTER_PRODUCTS_SQL),
+    (S.sale_outliers_from_tables, S.SALE_OUTLIERS_SQL),
     (S.implausible_event_times_from_tables, S.IMPLAUSIBLE_EVENT_TIMES_SQL),
 ]
 

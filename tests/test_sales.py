@@ -112,3 +112,16 @@ def test_quarantine_agreement_counts_each_message_once(spark):
     batch = spark.createDataFrame([("1", "bad_number"), ("2", "bad_number")], "message_id string, reason string")
     got = sorted(tuple(r) for r in S.quarantine_agreement(streamed, batch).collect())
     assert got == [("bad_number", 1, 1), ("field_count", 1, 1)]
+
+
+def test_outliers_are_judged_by_their_product(spark):
+    # Made-up sales: one usual product, one return of a huge quantity, and products sold once or twice.
+    usual = [f"STR_1,Pune,PR_1,Toys,{pieces},10,20,{BASE}" for pieces in (1, 2, 3, -2, 20)]
+    odd = [f"STR_2,Pune,PR_1,Toys,-21,10,20,{BASE}", f"STR_2,Pune,PR_1,Toys,1,10,201,{BASE}",
+           f"STR_3,Pune,PR_2,Toys,999999,10,20,{BASE}",
+           f"STR_4,Pune,PR_3,Toys,1,10,20,{BASE}", f"STR_4,Pune,PR_3,Toys,{-2**63},0,0,{BASE}"]
+    msgs = messages(spark, [line.encode() for line in usual + odd])
+    found = S.sale_outliers(S.parsed_sales(msgs.unionByName(msgs)))
+    columns = ["message_id", "pieces", "sell_price", "usual_pieces", "usual_buy_rate", "usual_sell_price"]
+    assert sorted((tuple(row) for row in found.select(*columns).collect()), key=lambda row: int(row[0])) == [
+        ("6", -21, 20, 2, 10, 20), ("7", 1, 201, 2, 10, 20), ("9", 1, 20, 1, 0, 0), ("10", -2**63, 0, 1, 0, 0)]
