@@ -21,6 +21,8 @@ from sluice.sources.files import read_numbered_lines, read_text_lines, read_whol
 from sluice.sources.messages import Topic, publish, read_topic
 from sluice.streaming.sinks import ChangeLog
 
+# Repaired messages carry this before the id of their source.
+REPAIRED = "repaired:"
 PRESENCE_COLUMNS = ["employee_id", "day", "name", "dept_id", "dept", "path", "line_no"]
 
 
@@ -138,3 +140,18 @@ def publish_store_profit(spark: SparkSession, source: Topic, topic: Topic, quara
 def backfill_missing_sales(spark: SparkSession, files_pattern: str, received: Topic, topic: Topic) -> None:
     """Publish to ``topic`` the sales of the export files that ``received`` lacks, one message per missing copy."""
     publish(missing_sales(read_whole_files(spark, files_pattern), read_topic(spark, received)), topic)
+
+
+def replay_quarantine(spark: SparkSession, topic: Topic, quarantine_dir: str, overwrite: bool = False) -> None:
+    """Publish the sales of ``topic`` that can be repaired to it again; the other bad messages go to ``quarantine_dir``.
+
+    A repaired message is named after its source, so a further run, also one after a
+    failure, publishes only what the topic still lacks.
+    """
+    checkpoint_root(spark)
+    messages = read_topic(spark, topic)
+    repaired = sales.repaired_sales(messages).withColumn("message_id", F.concat(F.lit(REPAIRED), "source_message_id")).checkpoint()
+    bad = sales.sale_quarantine(messages)
+    _write(bad.join(repaired, bad["message_id"] == repaired["source_message_id"], "left_anti"), quarantine_dir, overwrite)
+    present = messages.where(F.col("message_id").startswith(REPAIRED)).select("message_id")
+    publish(repaired.join(present, "message_id", "left_anti").checkpoint(), topic)

@@ -16,10 +16,10 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.functions.text import evaluate_once, render_pair, utc_day, utc_hour
+from sluice.functions.text import evaluate_once, render_pair, split_fields, strip_ascii_space, utc_day, utc_hour
 from sluice.operators.ordered import micro_levels, prefix_scan, time_levels
 from sluice.operators.sales import (
     FIELD_COUNT,
@@ -35,6 +35,9 @@ from sluice.operators.windows import moving_slot_average, sessions, window_sum
 from sluice.sources.tables import read_sale_messages
 
 DEFAULT_CITIES = ("Mumbai", "Bangalore")
+# Eight fields with nothing but commas after them, and a whole number written with a point and zeros.
+EMPTY_TAIL = r"^((?:[^,]*,){7}[^,]*),+\z"
+POINT_ZERO = r"^( *[+-]?[0-9]+)\.0+( *)\z"
 PARSED_COLUMNS = ["message_id", "publish_ts"] + SALE_COLUMNS
 
 
@@ -85,6 +88,23 @@ def sale_quarantine(messages: DataFrame) -> DataFrame:
     return one_per_message(bad.select("message_id", "publish_ts", "payload", "reason"))
 
 
+def repaired_sales(messages: DataFrame) -> DataFrame:
+    """Quarantined messages whose meaning is beyond doubt, with the payload put right.
+
+    Empty fields after the eighth go, and whole numbers lose a point with zeros (``39.00``).
+    Only messages that this turns into valid sales are returned.  Columns: source_message_id, payload.
+    """
+    bad = sale_quarantine(messages).where(F.col("reason") != INVALID_UTF8)
+    text = F.regexp_replace(strip_ascii_space(F.col("payload").cast("string")), EMPTY_TAIL, "$1")
+
+    def whole(field: Column, place: Column) -> Column:
+        return F.when(place.between(4, 7), F.regexp_replace(field, POINT_ZERO, "$1$2")).otherwise(field)
+    put_right = F.encode(F.array_join(F.transform(split_fields(text), whole), ","), "UTF-8")
+    repaired = evaluate_once(bad.select(F.col("message_id").alias("source_message_id"), "payload"), {"repaired": put_right})
+    return (parse_sale_text(repaired, "repaired").where(F.col("reason").isNull() & ~F.col("is_header"))
+            .select("source_message_id", F.col("repaired").alias("payload")))
+
+
 def kept_city_sales(messages: DataFrame, cities: Sequence[str] = DEFAULT_CITIES) -> DataFrame:
     """Messages whose second field is one of ``cities``, classified (not de-duplicated), without header lines.
 

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sluice.plans import sales_reports as S
+from sluice.plans.batch_jobs import REPAIRED, replay_quarantine
+from sluice.sources.messages import Topic, publish, read_topic
+from sluice.sources.tables import read_sale_messages
 from tests.samples import SALES_SMALL, SALES_SMALL_WINDOWS, messages
 
 BASE = 1_700_000_000
@@ -125,3 +130,34 @@ def test_outliers_are_judged_by_their_product(spark):
     columns = ["message_id", "pieces", "sell_price", "usual_pieces", "usual_buy_rate", "usual_sell_price"]
     assert sorted((tuple(row) for row in found.select(*columns).collect()), key=lambda row: int(row[0])) == [
         ("6", -21, 20, 2, 10, 20), ("7", 1, 201, 2, 10, 20), ("9", 1, 20, 1, 0, 0), ("10", -2**63, 0, 1, 0, 0)]
+
+
+def test_quarantined_sales_are_repaired_and_published_once(spark, workdir):
+    # Made-up messages: valid, repairable in one or both ways, and beyond repair.
+    good = f"STR_1,Pune,PR_1,Toys,2,10,20,{BASE}"
+    payloads = [good, good + ",,", f" STR_1,Pune,PR_1,Toys,2, +10.00 ,20.0,{BASE}.0,\r\n", f"STR_1,Pune,PR_1.0,Toys,-2.000,10,20,{BASE}",
+                good + ",,note", f"STR_1,Pune,PR_1,Toys,1.5,10,20,{BASE}", "STR_1,Pune,,,,,,,", "heartbeat", "", "Store_id,x,,,"]
+    msgs = messages(spark, [p.encode() for p in payloads] + [b"\xff" + good.encode() + b","])
+    topic = Topic(f"{workdir}/topic")
+    publish(msgs.unionByName(msgs.limit(3)), topic)
+    want = {"2": good, "3": f"STR_1,Pune,PR_1,Toys,2, +10 ,20,{BASE}", "4": f"STR_1,Pune,PR_1.0,Toys,-2,10,20,{BASE}"}
+    for run in (1, 2):
+        replay_quarantine(spark, topic, f"{workdir}/quarantine{run}")
+        sent = read_topic(spark, topic).where(F.col("message_id").startswith(REPAIRED)).collect()
+        assert sorted((row.message_id, bytes(row.payload).decode()) for row in sent) == sorted((REPAIRED + k, v) for k, v in want.items())
+        assert {row.message_id for row in spark.read.parquet(f"{workdir}/quarantine{run}").collect()} == {"5", "6", "7", "8", "9", "11"}
+    assert S.parsed_sales(read_topic(spark, topic)).count() == 4
+
+
+def test_repairs_match_plain_python_on_the_tables(spark, data_root):
+    msgs = read_sale_messages(spark, f"{data_root}/sf0.01")
+    want = {}
+    for row in S.sale_quarantine(msgs).where("reason <> 'invalid_utf8'").collect():
+        fields = bytes(row.payload).decode().strip(" \t\n\r\x0b\x0c").split(",")
+        while len(fields) > 8 and not fields[-1]:
+            fields.pop()
+        fields[4:8] = [re.sub(r"^( *[+-]?[0-9]+)[.]0+( *)$", r"\1\2", field) for field in fields[4:8]]
+        if len(fields) == 8 and all(re.fullmatch(" *[+-]?[0-9]{1,15} *", field.rstrip("\r\n\t")) for field in fields[4:]):
+            want[row.message_id] = ",".join(fields)
+    assert want
+    assert {row.source_message_id: bytes(row.payload).decode() for row in S.repaired_sales(msgs).collect()} == want
