@@ -8,9 +8,10 @@ The join is exact and runs in three steps:
    set holds cannot link.  One grouped aggregate over a fixed fraction of the
    n-gram space (the same for every document) proves that for most, and one
    over the whole sets of the rest for more.
-2. *Blocks.*  The n-grams of the others are ordered from rare to frequent.
-   Linked sets must meet in a short prefix of that order, so connected
-   components over prefixes give blocks that no link leaves.
+2. *Blocks.*  The n-grams of a large set are dealt into buckets by their hash.
+   Linked sets must have some bucket in common, so connected components over
+   buckets give blocks that no link leaves.  Small sets meet by their rarest
+   n-grams instead.
 3. *Prefix trees.*  A block is dealt into shards of bounded size.  Each shard's
    sets are stored in a trie, frequent n-grams first, and all probing sets walk
    it together: overlaps counted on a path serve every set below it, and a
@@ -22,6 +23,7 @@ Equal sets are joined once, through one representative.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from fractions import Fraction
@@ -47,6 +49,12 @@ PROBE_SHARE = 0.3
 SHARD_SETS = 256
 SHARD_NGRAMS = 100_000
 PIVOTS = 8
+# From this size on, and for thresholds from this one on, sets meet by buckets of
+# n-grams: enough buckets then hold something, but for odds like those of equal hashes.
+LARGE_SET = 160
+BUCKET_THRESHOLD = Fraction(4, 5)
+# N-grams that are dealt into buckets at once.
+SIGNED_NGRAMS = 1 << 19
 
 
 def ngram_sets(batch_texts, n: int = NGRAM) -> tuple[np.ndarray, np.ndarray]:
@@ -246,8 +254,57 @@ def _join_shards(rows: DataFrame, keys: list[str], threshold: Fraction) -> DataF
     return rows.groupBy(*keys).applyInPandas(join, "u long, v long")
 
 
-def _blocks(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """id, block: no link leaves a block.
+def bucket_signatures(grams: np.ndarray, counts: np.ndarray, threshold: Fraction = THRESHOLD) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of sets, one of which any two large linked sets have in common, and the number of each one's set.
+
+    A set is dealt into half as many buckets as it has n-grams, or more.  Linked sets differ in
+    ``(1 - threshold) / threshold`` of their n-grams at most, so further buckets are alike in both.  Each set
+    keeps as many as it takes to share one, fullest first: unrelated sets often share an n-gram by chance, but
+    hardly ever a whole bucket with several.
+    """
+    def level(size: np.ndarray) -> np.ndarray:
+        return np.ceil(np.log2(np.maximum(size, 1))).astype(np.int64) - 1
+    # The smaller of two linked sets says how many buckets both are dealt into.
+    own, lowest = level(counts), level(-(-counts * threshold.numerator // threshold.denominator))
+    owner = np.repeat(np.arange(len(counts)), counts)
+    spread, weight = mix(grams ^ np.uint64(3)), mix(grams ^ np.uint64(4))
+    signatures, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for down in range(int((own - lowest).max(initial=0)) + 1):
+        cells = np.flatnonzero((own - down >= lowest)[owner])
+        if not len(cells):
+            continue
+        depth = (own - down)[owner[cells]].astype(np.uint64)
+        bucket = spread[cells] & ((np.uint64(1) << depth) - np.uint64(1))
+        order = np.lexsort((bucket, owner[cells]))
+        cells, bucket, depth = cells[order], bucket[order], depth[order]
+        first = np.flatnonzero(np.concatenate([[True], (bucket[1:] != bucket[:-1]) | (owner[cells][1:] != owner[cells][:-1])]))
+        held = np.diff(np.append(first, len(cells)))
+        signature = mix(np.add.reduceat(weight[cells], first) + depth[first])
+        of = owner[cells[first]]
+        order = np.lexsort((signature, -held, of))
+        place = np.arange(len(of)) - np.searchsorted(of, of)
+        kept = place <= counts[of] * (threshold.denominator - threshold.numerator) // threshold.numerator
+        signatures.append(signature[order][kept])
+        owners.append(of[kept])
+    return np.concatenate(signatures), np.concatenate(owners)
+
+
+def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """``id, gram``: the bucket signatures of each set."""
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = np.cumsum(batch.column("grams").value_lengths().to_numpy(zero_copy_only=False).astype(np.int64))
+            part = ends // SIGNED_NGRAMS
+            for rows in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(part)) + 1):
+                some = batch.slice(rows[0], len(rows)) if len(rows) else batch
+                lists = some.column("grams")
+                found, owner = bucket_signatures(lists.flatten().to_numpy().view(np.uint64), lists.value_lengths().to_numpy().astype(np.int64), threshold)
+                yield pa.RecordBatch.from_pydict({"id": some.column("id").take(pa.array(owner)), "gram": pa.array(found.view(np.int64))})
+    return sets.select("id", "grams").mapInArrow(sign, "id long, gram long")
+
+
+def _rare_edges(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """``u, v``: sets and the first that holds one of their rarest n-grams.
 
     Linked sets share an n-gram within their first ``floor((1 - threshold) * size) + 1`` in any global order.
     """
@@ -258,9 +315,22 @@ def _blocks(sets: DataFrame, threshold: Fraction) -> DataFrame:
               .agg(F.sort_array(F.collect_list(F.struct("df", "gram", "first"))).alias("shared"))
               .join(sets.select("id", F.size("grams").alias("size")), "id")
               .withColumn("take", (allowed + 1 - F.col("size") + F.size("shared")).cast("int")).where("take > 0"))
-    edges = (shared.select("id", F.explode(F.slice("shared", F.lit(1), F.col("take"))).alias("s"))
-             .select(F.col("id").alias("u"), F.col("s.first").alias("v")).distinct())
-    return connected_components(edges).select(F.col("node").alias("id"), F.col("component").alias("block"))
+    return (shared.select("id", F.explode(F.slice("shared", F.lit(1), F.col("take"))).alias("s"))
+            .select(F.col("id").alias("u"), F.col("s.first").alias("v")))
+
+
+def _blocks(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """id, block: no link leaves a block."""
+    size = F.size("grams")
+    if threshold < BUCKET_THRESHOLD:
+        edges = _rare_edges(sets, threshold)
+    else:
+        # Sets near the limit go both ways, as a linked set may lie beyond it.
+        signed = _signatures(sets.where(size >= math.floor(LARGE_SET * threshold)), threshold)
+        shared = signed.groupBy("gram").agg(F.min("id").alias("v"), F.max("id").alias("last")).where("v < last")
+        edges = (signed.join(shared, "gram").select(F.col("id").alias("u"), "v")
+                 .unionByName(_rare_edges(sets.where(size < LARGE_SET), threshold)))
+    return connected_components(edges.distinct()).select(F.col("node").alias("id"), F.col("component").alias("block"))
 
 
 def _links(sets: DataFrame, threshold: Fraction) -> DataFrame:

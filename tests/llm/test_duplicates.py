@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from itertools import pairwise
 
+import numpy as np
 import pytest
 
 from sluice.llm import exact_dedup, ngram_join, repeated_text
@@ -39,6 +41,27 @@ def test_near_duplicates(spark, monkeypatch, shard):
     assert got == _components()
 
 
+def test_chance_ngrams_do_not_join_unrelated_sets(spark):
+    """Each set shares a few rare n-grams with the next; only the last two are alike."""
+    random = np.random.default_rng(5)
+    sets = [random.integers(-2**63, 2**63, 300) for _ in range(40)]
+    for one, following in pairwise(sets):
+        one[:8] = following[8:16]
+    sets.append(np.concatenate([sets[-1][30:], random.integers(-2**63, 2**63, 30)]))
+    rows = spark.createDataFrame([(i, grams.tolist()) for i, grams in enumerate(sets)], "id long, grams array<long>")
+    assert {tuple(r) for r in ngram_join._blocks(rows, ngram_join.THRESHOLD).collect()} == {(39, 39), (40, 39)}
+
+
+def test_linked_sets_share_a_bucket():
+    """Pairs at the very limit: n-grams replaced, missing or added."""
+    random = np.random.default_rng(6)
+    for size in range(ngram_join.LARGE_SET, 1200, 9):
+        one, new = (random.integers(0, 2**63, n).astype(np.uint64) for n in (size, size // 4))
+        for other in (np.concatenate([one[size // 9:], new[:size // 9]]), one[:-(-4 * size // 5)], np.concatenate([one, new])):
+            found, owner = ngram_join.bucket_signatures(np.concatenate([one, other]), np.array([size, len(other)]))
+            assert len(np.intersect1d(found[owner == 0], found[owner == 1]))
+
+
 @pytest.mark.parametrize("digest", [exact_dedup.sha256, lambda data: bytes([len(data) % 2])])
 def test_exact_duplicates(spark, digest):
     """A digest that tells almost nothing apart must not merge different texts."""
