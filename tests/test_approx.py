@@ -32,6 +32,15 @@ def test_distinct_products_per_store_day(spark, data_root):
         assert r["sales"] == sales_n and abs(r["products_estimate"] - n) <= math.ceil(0.05 * n)
 
 
+def test_product_sketches_are_small(spark):
+    """Few products make a small sketch, whatever the error allowed; a product without a name counts too."""
+    sales = spark.createDataFrame([("S1", "", 0), ("S1", "P", 5), ("S1", "P", 9), ("S2", "P", 86_400)], "store_id string, product_id string, unix_ts long")
+    got = S.approx_distinct_products_per_store_day(sales)
+    assert sorted((r.store_id, r.sales, r.products_estimate) for r in got.collect()) == [("S1", 3, 2), ("S2", 1, 1)]
+    # Buffers of a fixed size would hold all registers for each store and day.
+    assert "ObjectHashAggregate" in got._jdf.queryExecution().toString()
+
+
 def test_profit_quantile_ranks(spark, data_root):
     sales = S.parsed_sales_from_tables(spark, f"{data_root}/sf0.01")
     profits = {}
