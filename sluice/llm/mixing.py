@@ -28,7 +28,18 @@ from pyspark.sql import functions as F
 
 from sluice.llm.quality_classifier import STRUCTURE, structure, training_labels
 from sluice.llm.sparse import SparseRows, adagrad, labelled_rows
-from sluice.llm.texts import Texts, bag_of_words, choose_rows, documents, find_words, lists_of, mix, segment_sums, text_slices
+from sluice.llm.texts import (
+    FEATURE_BYTES,
+    Texts,
+    bag_of_words,
+    choose_rows,
+    documents,
+    find_words,
+    lists_of,
+    mix,
+    segment_sums,
+    text_slices,
+)
 from sluice.session import checkpoint_root
 from sluice.sources.tables import read_table
 
@@ -180,7 +191,7 @@ def fit_rates(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] =
     model = DomainClassifier(rows, names, domains)
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches):
+        for rows, texts in text_slices(batches, limit=FEATURE_BYTES):
             yield pa.RecordBatch.from_pydict({
                 "doc_id": rows.column("doc_id"), "tokens": pa.array(find_words(texts).counts.astype(np.int64)),
                 "shares": lists_of(model(domain_features(None, texts)).ravel(), np.full(len(texts), len(domains)))})

@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.texts import LOWER, RollingHash, documents, find_words, lists_of, mix, text_slices
+from sluice.llm.texts import FEATURE_BYTES, LOWER, RollingHash, documents, find_words, lists_of, mix, text_slices
 from sluice.operators.graph import connected_components
 from sluice.operators.joins import broadcast_if_small
 from sluice.session import checkpoint_root, tidy_phases
@@ -93,7 +93,7 @@ def _set_keys(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
 def _sketches(docs: DataFrame, n: int, share: float | None) -> DataFrame:
     """Per document its set's size and fingerprints; with ``share``, also the n-grams in that part of the hash space."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches):
+        for rows, texts in text_slices(batches, limit=FEATURE_BYTES):
             grams, counts = ngram_sets(texts, n)
             key, key2 = _set_keys(grams, counts)
             columns = {"doc_id": rows.column("doc_id"), "n_shingles": pa.array(counts.astype(np.int64)),
@@ -110,7 +110,7 @@ def _sketches(docs: DataFrame, n: int, share: float | None) -> DataFrame:
 def _sets(docs: DataFrame, n: int) -> DataFrame:
     """``id, grams``: each document's whole set under its first fingerprint."""
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_slices(batches):
+        for _, texts in text_slices(batches, limit=FEATURE_BYTES):
             grams, counts = ngram_sets(texts, n)
             yield pa.RecordBatch.from_pydict({"id": pa.array(_set_keys(grams, counts)[0]), "grams": lists_of(grams.view(np.int64), counts)})
     return docs.mapInArrow(full, "id long, grams array<long>")

@@ -84,15 +84,28 @@ class ChunkTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self._slots: dict[int, int] = {}
+        # Sorted hashes of the chunks with the place of each one's ids: arrays take a tenth of a dictionary's memory.
+        self._hashes = np.zeros(0, np.uint64)
+        self._slots = np.zeros(0, np.int64)
         self._offsets = np.zeros(1, np.int64)
         self._ids = np.zeros(0, np.uint32)
 
     def _add(self, hashes: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> None:
-        self._slots.update(zip(hashes.tolist(), range(len(self._slots), len(self._slots) + len(hashes)), strict=True))
+        """Remember new chunks, given by rising hash."""
+        place = np.searchsorted(self._hashes, hashes)
+        self._slots = np.insert(self._slots, place, np.arange(len(self._slots), len(self._slots) + len(hashes)))
+        self._hashes = np.insert(self._hashes, place, hashes)
         self._offsets = np.concatenate([self._offsets, self._offsets[-1] + np.cumsum(lengths, dtype=np.int64)])
         self._ids = np.concatenate([self._ids, ids.astype(np.uint32)])
 
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each chunk is or would be among those remembered, and whether it is."""
+        place = np.searchsorted(self._hashes, hashes)
+        known = np.zeros(len(hashes), dtype=bool)
+        within = place < len(self._hashes)
+        known[within] = self._hashes[place[within]] == hashes[within]
+        return place, known
+
     def _learn(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         spaces = np.concatenate([[0], np.cumsum(data <= 32)])
         plain = (data[starts] == 32) & (spaces[ends] - spaces[starts] == 1) & (ends - starts > 1) & (self._ranked is not None)
@@ -120,11 +133,10 @@ class ChunkTokenizer:
         ends = np.append(starts[1:], len(texts.data))
         hashes = mix(RollingHash(texts.data)(starts, ends) + (ends - starts).astype(np.uint64))
         different, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        keys = different.tolist()
-        new = first[[key not in self._slots for key in keys]]
+        new = first[~self._find(different)[1]]
         if len(new):
             self._learn(texts.data, hashes[new], starts[new], ends[new])
-        slots = np.fromiter((self._slots[key] for key in keys), np.int64, len(keys))[which]
+        slots = self._slots[self._find(different)[0]][which]
         lengths = self._offsets[slots + 1] - self._offsets[slots]
         before = np.cumsum(lengths) - lengths
         ids = self._ids[np.repeat(self._offsets[slots] - before, lengths) + np.arange(int(lengths.sum()))]

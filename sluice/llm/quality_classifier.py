@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.sparse import SparseRows, adagrad, labelled_rows, sigmoid
-from sluice.llm.texts import Texts, bag_of_words, choose_rows, documents, find_words, segment_sums, text_slices
+from sluice.llm.texts import FEATURE_BYTES, Texts, bag_of_words, choose_rows, documents, find_words, segment_sums, text_slices
 from sluice.sources.tables import read_table
 
 WORD_BUCKETS = 1 << 14
@@ -131,7 +131,7 @@ def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
     recorded length is a value of its own.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches):
+        for rows, texts in text_slices(batches, limit=FEATURE_BYTES):
             yield pa.RecordBatch.from_pydict({"doc_id": rows.column("doc_id"), "score": model.score(quality_features(rows, texts))})
     return _rows(docs).mapInArrow(score, "doc_id long, score double")
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.texts import Texts, lists_of, text_slices
+from sluice.llm.texts import FEATURE_BYTES, Texts, lists_of, text_slices
 
 # Labelled rows a model is fitted on at most: they are gathered on the driver.
 MAX_TRAINING_ROWS = 12_000
@@ -65,7 +65,7 @@ def labelled_rows(docs: DataFrame, labels: DataFrame, features: Features,
               .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_rows))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches):
+        for rows, texts in text_slices(batches, limit=FEATURE_BYTES):
             found = features(rows, texts)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": rows.column("doc_id"), "label": rows.column("label"),

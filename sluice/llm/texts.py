@@ -23,6 +23,8 @@ from pyspark.sql.types import LongType, StringType
 # Bytes of text handled at once: bounds the working memory of a task and keeps
 # its arrays in cache.  A longer text is handled alone, never cut.
 SLICE_BYTES = 1 << 20
+# The same for features of single texts, which need many arrays at a time and gain nothing from larger slices.
+FEATURE_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
@@ -79,7 +81,7 @@ class RollingHash:
     """Hashes of arbitrary stretches ``[start, end)`` of one byte array."""
 
     def __init__(self, data: np.ndarray, values: np.ndarray = BYTE_VALUES):
-        size = 1 << max(SLICE_BYTES.bit_length(), len(data).bit_length())
+        size = 1 << (max(SLICE_BYTES, len(data)) - 1).bit_length()
         power, self._inverse = _powers(size + 1)
         self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(values[data] * power[:len(data)], out=self._sums[1:])
@@ -92,7 +94,9 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """Cut batches into runs of whole rows with about ``limit`` bytes of text; null texts are empty."""
     for batch in batches:
-        filled = pc.fill_null(batch.column(column).cast(pa.large_string()), "")
+        filled = batch.column(column).cast(pa.large_string())
+        if filled.null_count:
+            filled = pc.fill_null(filled, "")
         offsets = np.frombuffer(filled.buffers()[1], dtype=np.int64)[filled.offset:filled.offset + len(filled) + 1]
         first = 0
         while first < len(filled):
@@ -172,7 +176,7 @@ def choose_rows(df: DataFrame, choose: Callable[[pa.RecordBatch, Texts], np.ndar
     rows = documents(df, **more, **{name: df[field.name] for name, field in zip(own, schema, strict=True) if name not in read})
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_slices(batches):
+        for batch, texts in text_slices(batches, limit=FEATURE_BYTES):
             numbers = np.asarray(choose(batch, texts), dtype=np.int64)
             # Rows taken many times go out in several batches.
             part = np.cumsum(np.diff(texts.bounds)[numbers] + 64) // (4 * SLICE_BYTES)

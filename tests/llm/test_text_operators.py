@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm import chat_format, mixing, packing, quality_classifier, quality_rules, secret_scan, toxicity
 from sluice.llm.chat_template import Template, TemplateError, parse
+from sluice.llm.texts import Texts, choose_rows
 from tests.llm.samples import documents, prose, texts
 
 
@@ -29,6 +31,25 @@ def test_packing_restores_every_document(spark):
     assert max(filled.values()) <= 64
 
 
+def test_remembered_chunks_take_little_memory():
+    encode = packing.ChunkTokenizer(packing.default_tokenizer())
+    words = 100_000
+    data = np.frombuffer(" ".join(f"w{i}" for i in range(words)).encode(), np.uint8)
+    encode(Texts(data[:10], np.array([0, 10])))  # tables that all texts share are made once
+    tracemalloc.start()
+    first = encode(Texts(data, np.array([0, len(data)])))[0].copy()
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 80 * words
+    assert (encode(Texts(data, np.array([0, len(data)])))[0] == first).all()
+
+
+def test_rows_are_judged_in_slices_of_bounded_size(spark):
+    docs = spark.createDataFrame([(i, "some words " * 1000) for i in range(200)], "doc_id long, text string").coalesce(1)
+    small = choose_rows(docs, lambda _, texts: np.arange(len(texts) if len(texts.data) < 300_000 else 0))
+    assert small.count() == 200
+
+
 def test_best_fit_takes_the_tightest_sequence():
     lengths = np.array(random.Random(3).choices(range(1, 101), k=500))
     sequences, offsets = packing.best_fit_decreasing(lengths, 100)
