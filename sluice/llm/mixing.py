@@ -40,7 +40,7 @@ from sluice.llm.texts import (
     segment_sums,
     text_slices,
 )
-from sluice.session import checkpoint_root
+from sluice.session import checkpoint_root, text_batches
 from sluice.sources.tables import read_table
 
 WORD_BUCKETS = 1 << 13
@@ -195,7 +195,8 @@ def fit_rates(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] =
             yield pa.RecordBatch.from_pydict({
                 "doc_id": rows.column("doc_id"), "tokens": pa.array(find_words(texts).counts.astype(np.int64)),
                 "shares": lists_of(model(domain_features(None, texts)).ravel(), np.full(len(texts), len(domains)))})
-    classified = docs.mapInArrow(classify, "doc_id long, tokens long, shares array<double>").checkpoint()
+    with text_batches(docs.sparkSession):
+        classified = docs.mapInArrow(classify, "doc_id long, tokens long, shares array<double>").checkpoint()
     wanted = np.array([targets[d] if d in set(names) else np.nan for d in domains])
     wanted *= sum(targets.values()) / max(np.nansum(wanted), 1e-12)
     errors, reached = fit_errors(classified.select("tokens", "shares"), wanted.tolist(), most=most)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluice.llm.texts import SLICE_BYTES, RollingHash, Texts, documents, mix, text_slices
-from sluice.session import checkpoint_root
+from sluice.session import checkpoint_root, text_batches
 from sluice.sources.tables import read_table
 
 CAPACITY = 2048
@@ -233,7 +233,8 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[
 def pack(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_PIECES) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with ``doc_id, piece, length``; other columns are kept."""
     checkpoint_root(pieces.sparkSession)
-    pieces = pieces.checkpoint()
+    with text_batches(pieces.sparkSession):
+        pieces = pieces.checkpoint()
     shards = max(1, -(-pieces.count() // shard_pieces))
     schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.texts import FEATURE_BYTES, Texts, lists_of, text_slices
+from sluice.session import text_batches
 
 # Labelled rows a model is fitted on at most: they are gathered on the driver.
 MAX_TRAINING_ROWS = 12_000
@@ -72,8 +73,9 @@ def labelled_rows(docs: DataFrame, labels: DataFrame, features: Features,
                 "index": lists_of(found.index.astype(np.int32), found.counts),
                 "value": lists_of(found.value.astype(np.float32), found.counts)})
     label = dict(labels.dtypes)["label"]
-    table = (docs.join(F.broadcast(sample), "doc_id")
-             .mapInArrow(read, f"doc_id long, label {label}, index array<int>, value array<float>").toArrow())
+    with text_batches(docs.sparkSession):
+        table = (docs.join(F.broadcast(sample), "doc_id")
+                 .mapInArrow(read, f"doc_id long, label {label}, index array<int>, value array<float>").toArrow())
     table = table.take(pa.compute.sort_indices(table, [("doc_id", "ascending")])) if len(table) else table
     counts = pa.compute.list_value_length(table["index"]).to_numpy().astype(np.int64)
     index, value = (np.concatenate([np.zeros(0, kind), *(part.flatten().to_numpy() for part in table[name].chunks)])

@@ -18,7 +18,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
 
 # Bytes of text handled at once: bounds the working memory of a task and keeps
 # its arrays in cache.  A longer text is handled alone, never cut.
@@ -167,23 +166,20 @@ def count_groups(docs: DataFrame, group_bytes: int) -> int:
 def choose_rows(df: DataFrame, choose: Callable[[pa.RecordBatch, Texts], np.ndarray], **more: Column) -> DataFrame:
     """The rows of ``df`` whose numbers ``choose`` returns for each batch, any number of times, with all their columns.
 
-    ``choose`` reads ``doc_id``, ``text`` and the columns in ``more``.
+    ``choose`` reads ``doc_id``, ``text`` and the columns in ``more``.  Only the number of times comes back
+    from Python, so the rows themselves travel one way at most.
     """
-    schema = df.schema
-    # Columns that are read as they are travel once.
-    read = {"doc_id": LongType(), "text": StringType()}
-    own = [field.name if read.get(field.name) == field.dataType else f"_own{i}" for i, field in enumerate(schema)]
-    rows = documents(df, **more, **{name: df[field.name] for name, field in zip(own, schema, strict=True) if name not in read})
-
-    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_slices(batches, limit=FEATURE_BYTES):
-            numbers = np.asarray(choose(batch, texts), dtype=np.int64)
-            # Rows taken many times go out in several batches.
-            part = np.cumsum(np.diff(texts.bounds)[numbers] + 64) // (4 * SLICE_BYTES)
-            for some in np.split(numbers, np.flatnonzero(np.diff(part)) + 1):
-                chosen = batch.take(pa.array(some))
-                yield pa.RecordBatch.from_arrays([chosen.column(name) for name in own], names=[field.name for field in schema])
-    return rows.mapInArrow(take, schema)
+    read = {"doc_id": df["doc_id"].cast("long"), "text": df["text"].cast("string"), **more}
+    names = list(read)
+
+    def count(*columns: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays(list(columns), names=names)
+        times = [np.bincount(np.asarray(choose(rows, texts), dtype=np.int64), minlength=len(texts))
+                 for rows, texts in text_slices([batch], limit=FEATURE_BYTES)]
+        return pa.array(np.concatenate([np.zeros(0, np.int64), *times]), pa.int32())
+    # Declared so that no filter made from it computes it once more.
+    times = F.arrow_udf(count, "int").asNondeterministic()
+    return df.select("*", F.explode(F.array_repeat(F.lit(True), times(*read.values()))).alias("_copy")).drop("_copy")
 
 
 def bag_of_words(texts: Texts, buckets: int, separators: np.ndarray = NOT_LETTERS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm import chat_format, mixing, packing, quality_classifier, quality_rules, secret_scan, toxicity
 from sluice.llm.chat_template import Template, TemplateError, parse
+from sluice.llm.sparse import SparseRows, labelled_rows
 from sluice.llm.texts import Texts, choose_rows
 from tests.llm.samples import documents, prose, texts
 
@@ -50,6 +51,23 @@ def test_rows_are_judged_in_slices_of_bounded_size(spark):
     assert small.count() == 200
 
 
+def test_chosen_rows_keep_columns_that_python_cannot_read(spark):
+    docs = spark.range(4).selectExpr("id as doc_id", "'words' as text", "make_interval(0, 0, 0, int(id)) as age").coalesce(1)
+    chosen = choose_rows(docs, lambda _, texts: np.repeat(np.arange(len(texts)), np.arange(len(texts))))
+    assert chosen.schema == docs.schema
+    found = chosen.selectExpr("doc_id", "string(age) as age").collect()
+    assert [tuple(row) for row in found] == [(1, "1 days"), (2, "2 days"), (2, "2 days"), (3, "3 days"), (3, "3 days"), (3, "3 days")]
+
+
+def test_training_texts_reach_python_a_thousand_at_a_time(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "'words' as text").coalesce(1)
+
+    def together(_, texts):
+        return SparseRows(np.zeros(len(texts), np.int64), np.full(len(texts), float(len(texts))), np.ones(len(texts), np.int64))
+    rows, labels = labelled_rows(docs, docs.selectExpr("doc_id", "1 as label"), together)
+    assert len(labels) == 3000 and rows.value.max() == 1000
+
+
 def test_best_fit_takes_the_tightest_sequence():
     lengths = np.array(random.Random(3).choices(range(1, 101), k=500))
     sequences, offsets = packing.best_fit_decreasing(lengths, 100)
