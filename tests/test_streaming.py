@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from sluice.plans import file_reports as FR
 from sluice.plans.batch_jobs import publish_store_profit
 from sluice.plans import sales_reports as S
+from sluice.session import DISK_STATE
 from sluice.sources.messages import MESSAGE_SCHEMA, Topic, read_topic
 from sluice.sources.tables import SALE_MESSAGES, table_path
-from sluice.streaming import jobs, sinks
+from sluice.streaming import jobs, sinks, triggers
 from tests.test_files import FILES
 
 NOW = {"availableNow": True}
@@ -317,3 +318,21 @@ def test_old_files_are_published_once(spark, workdir):
         os.utime(f"{workdir}/in/{name}", (stamp, stamp))
         jobs.files_to_topic(spark, f"{workdir}/in/*.csv", out, f"{workdir}/cp", trigger=NOW).awaitTermination()
     assert read_topic(spark, out).count() == 4
+
+
+@pytest.mark.parametrize("start", [
+    lambda spark, source, out, cp: jobs.early_store_profit(spark, source, out, cp, trigger=NOW),
+    lambda spark, source, out, cp: jobs.topic_relay(spark, source, Topic(out), cp, NOW),
+    lambda spark, source, out, cp: jobs.message_dedup(spark, source, Topic(out), cp, NOW),
+    lambda spark, source, out, cp: jobs.city_quarantine_stream(spark, source, out, cp, trigger=NOW),
+    lambda spark, source, out, cp: triggers.triggered_store_profit(spark, source, out, cp, trigger=NOW),
+], ids=["early", "relay", "dedup", "quarantine", "triggered"])
+def test_state_lies_on_disk_in_any_session(spark, chunks, workdir, start):
+    plain = spark.newSession()
+    for key in DISK_STATE:
+        plain.conf.unset(key)
+    chunks.land(0, 1)
+    start(plain, chunks.topic, f"{workdir}/out", f"{workdir}/cp").awaitTermination()
+    with open(f"{workdir}/cp/offsets/0") as log:
+        assert DISK_STATE["spark.sql.streaming.stateStore.providerClass"] in log.read()
+    assert all(plain.conf.get(key, None) is None for key in DISK_STATE)
