@@ -18,7 +18,7 @@ from sluice.plans import sales_reports as S
 from sluice.session import DISK_STATE
 from sluice.sources.messages import MESSAGE_SCHEMA, Topic, read_topic
 from sluice.sources.tables import SALE_MESSAGES, table_path
-from sluice.streaming import jobs, sinks, triggers
+from sluice.streaming import archive, jobs, sinks, triggers
 from tests.test_files import FILES
 
 NOW = {"availableNow": True}
@@ -326,7 +326,8 @@ def test_old_files_are_published_once(spark, workdir):
     lambda spark, source, out, cp: jobs.message_dedup(spark, source, Topic(out), cp, NOW),
     lambda spark, source, out, cp: jobs.city_quarantine_stream(spark, source, out, cp, trigger=NOW),
     lambda spark, source, out, cp: triggers.triggered_store_profit(spark, source, out, cp, trigger=NOW),
-], ids=["early", "relay", "dedup", "quarantine", "triggered"])
+    lambda spark, source, out, cp: archive.archive_topic(spark, source, out, f"{out}-index", f"{out}-bad", cp, NOW),
+], ids=["early", "relay", "dedup", "quarantine", "triggered", "archive"])
 def test_state_lies_on_disk_in_any_session(spark, chunks, workdir, start):
     plain = spark.newSession()
     for key in DISK_STATE:
